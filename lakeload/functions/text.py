@@ -113,3 +113,17 @@ def iso_offset_timestamp(text: Column) -> Column:
         F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
         F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
     )
+
+
+def whole_number(text: Column, dtype: DataType) -> tuple[Column, Column]:
+    """Integer text, optionally with a zero fraction ('3.0'), to ``dtype``.
+
+    White space at both ends is ignored and empty text gives NULL. Returns
+    (value, converts); other text does not convert.
+    """
+    s = strip_ws(text)
+    ok_shape = s.rlike(r"^[+-]?[0-9]+(\.0*)?$")
+    digits = F.regexp_extract(s, r"^([+-]?[0-9]+)", 1)
+    value = F.when(ok_shape, digits.try_cast(dtype))
+    empty = text.isNull() | (s == "")
+    return F.when(empty, F.lit(None).cast(dtype)).otherwise(value), empty | value.isNotNull()

@@ -288,3 +288,37 @@ def snapshot_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         "stage_volume_mb",
     )
 
+
+
+def run_from_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start the owner snapshot load from a scheduler's JSON parameter text."""
+    import json
+
+    from lakeload.plans.params import run_from_parameters as start
+
+    entity = entity_with_current(spark, read_current(spark, tables_dir))
+    run = run_context(2)
+    text = json.dumps(
+        {
+            "method": "snapshot_load",
+            "kwargs": {
+                "entity": {
+                    "name": entity.name,
+                    "current_path": entity.current_path,
+                    "history_path": entity.history_path,
+                    "stage_path": entity.stage_path,
+                    "quarantine_path": entity.quarantine_path,
+                    "keys": list(entity.keys),
+                },
+                "snapshot_path": f"{tables_dir}/owner_snapshot.parquet",
+                "run": {
+                    "executor_run_id": run.executor_run_id,
+                    "processor_run_id": run.processor_run_id,
+                    "processing_datetime": run.processing_datetime,
+                    "business_datetime": run.business_datetime,
+                    "load_id": run.load_id,
+                },
+            },
+        }
+    )
+    return start(spark, text)

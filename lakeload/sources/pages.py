@@ -143,31 +143,28 @@ def pages_in_sequence(parsed: DataFrame, stop: str = "total") -> DataFrame:
         # the first empty page is not read, nor anything after it
         stop_at = F.min(F.when(F.col("_empty"), F.col("page") - 1))
     present = meta.select(*meta_cols).distinct()
-    nxt = present.select(*req, (F.col("page") - 1).alias("page"), F.lit(True).alias("_has_next"))
-    a = present.alias("a")
-    b = nxt.alias("b")
-    with_next = a.join(
-        b, on=[F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in meta_cols], how="left"
-    ).select(*[F.col(f"a.{c}") for c in meta_cols], F.col("b._has_next"))
-    gap_limit = (
-        with_next.groupBy(*req)
-        .agg(
-            F.min(F.when(F.col("_has_next").isNull(), F.col("page"))).alias("_gap_last"),
-            F.min("page").alias("_first"),
-        )
+    nxt = present.select(*[F.col(c).alias("_n_" + c) for c in req], (F.col("page") - 1).alias("_n_page"))
+    with_next = present.join(
+        nxt, on=[F.col(c).eqNullSafe(F.col("_n_" + c)) for c in meta_cols], how="left"
+    ).select(*meta_cols, F.col("_n_page").isNotNull().alias("_has_next"))
+    # a request's last readable page before a gap: the first page whose successor is absent
+    gap_limit = with_next.groupBy(*req).agg(
+        F.min(F.when(~F.col("_has_next"), F.col("page"))).alias("_gap_last"),
+        F.min("page").alias("_first"),
     )
-    stop_limit = meta.groupBy(*req).agg(stop_at.alias("_stop_last"))
-    limits = gap_limit.join(stop_limit, on=[gap_limit[c].eqNullSafe(stop_limit[c]) for c in req]).select(
-        *[gap_limit[c] for c in req],
-        F.when(gap_limit["_first"] != 1, F.lit(0))
-        .otherwise(F.least(gap_limit["_gap_last"], F.coalesce(stop_limit["_stop_last"], gap_limit["_gap_last"])))
+    stop_limit = meta.groupBy(*req).agg(stop_at.alias("_stop_last")).select(
+        *[F.col(c).alias("_s_" + c) for c in req], "_stop_last"
+    )
+    limits = gap_limit.join(stop_limit, on=[F.col(c).eqNullSafe(F.col("_s_" + c)) for c in req]).select(
+        *[F.col(c).alias("_l_" + c) for c in req],
+        F.when(F.col("_first") != 1, F.lit(0))
+        .otherwise(F.least(F.col("_gap_last"), F.coalesce(F.col("_stop_last"), F.col("_gap_last"))))
         .alias("_limit"),
     )
-    out = checked.join(
-        limits,
-        on=[checked[c].eqNullSafe(limits[c]) for c in req],
-    ).where(checked["page"] <= limits["_limit"])
-    return out.select(*[checked[c] for c in checked.columns])
+    out = checked.join(limits, on=[F.col(c).eqNullSafe(F.col("_l_" + c)) for c in req]).where(
+        F.col("page") <= F.col("_limit")
+    )
+    return out.select(*checked.columns)
 
 
 def record_keys(rec: Column) -> Column:

@@ -31,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     _, jdst = _fs(spark, dst)
@@ -45,7 +50,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType | TableSpec |
         schema = schema.schema
     if schema is None:
         return spark.read.option("mergeSchema", "true").parquet(path)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    reader = spark.read.schema(schema)
+    if is_directory(spark, path):
+        reader = reader.option("basePath", path)
+    df = reader.parquet(path)
     return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
@@ -116,3 +124,17 @@ def stored_size_bytes(spark: SparkSession, path: str) -> int:
         return 0
     fs, jpath = _fs(spark, path)
     return int(fs.getContentSummary(jpath).getLength())
+
+
+def evolve_table(spark: SparkSession, path: str, newer: StructType) -> DataFrame:
+    """Read a table under a newer spec that only adds columns.
+
+    The stored columns must keep their types (a changed type or a dropped column
+    raises); added columns read as NULL from the existing files, which Parquet
+    resolves by name, so no data is rewritten.
+    """
+    from lakeload.operators.schema import evolve
+
+    stored = spark.read.parquet(path)
+    evolve(stored, newer)
+    return read_table(spark, path, newer)
