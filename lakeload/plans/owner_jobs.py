@@ -322,3 +322,80 @@ def run_from_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
         }
     )
     return start(spark, text)
+
+
+# -- reference SQL (DuckDB), over views named like the tables ------------------------
+
+_OWNER_BUSINESS = (
+    "id, marker, is_deleted, name, created_date, created_by_id, last_modified_date, last_modified_by_id, "
+    "system_modstamp, last_activity_date, product_ref, country, owner_ref, direction, current_marketing_cycle, division"
+)
+
+# The snapshot in the owner table's types, exact repeats once, NULL and
+# conflicting ids marked; shared by the change-capture statements below.
+_TYPED_SNAPSHOT_SQL = """
+WITH typed AS (
+  SELECT id, marker, CAST(is_deleted AS BOOLEAN) AS is_deleted, name,
+         strptime(created_date, '%Y-%m-%dT%H:%M:%S.%g%z') AS created_date, created_by_id,
+         strptime(last_modified_date, '%Y-%m-%dT%H:%M:%S.%g%z') AS last_modified_date, last_modified_by_id,
+         strptime(system_modstamp, '%Y-%m-%dT%H:%M:%S.%g%z') AS system_modstamp, last_activity_date, product_ref,
+         country, owner_ref, direction, CAST(current_marketing_cycle AS BOOLEAN) AS current_marketing_cycle, division
+  FROM owner_snapshot
+), dist AS (SELECT DISTINCT * FROM typed WHERE id IS NOT NULL),
+variants AS (SELECT id, count(*) AS n FROM dist GROUP BY id),
+clean AS (SELECT d.* FROM dist d JOIN variants v USING (id) WHERE v.n = 1),
+conflicted AS (SELECT id FROM variants WHERE n > 1)
+"""
+
+CHANGE_CLASSIFICATION_SQL = _TYPED_SNAPSHOT_SQL + """
+SELECT coalesce(c.id, s.id, q.id) AS id,
+       CASE WHEN q.id IS NOT NULL THEN 'Quarantined'
+            WHEN c.id IS NULL THEN 'Insert'
+            WHEN s.id IS NULL THEN 'Delete'
+            WHEN (c.marker, c.is_deleted, c.name, c.created_date, c.created_by_id, c.last_modified_date,
+                  c.last_modified_by_id, c.system_modstamp, c.last_activity_date, c.product_ref, c.country,
+                  c.owner_ref, c.direction, c.current_marketing_cycle, c.division)
+                 IS NOT DISTINCT FROM
+                 (s.marker, s.is_deleted, s.name, s.created_date, s.created_by_id, s.last_modified_date,
+                  s.last_modified_by_id, s.system_modstamp, s.last_activity_date, s.product_ref, s.country,
+                  s.owner_ref, s.direction, s.current_marketing_cycle, s.division) THEN 'Unchanged'
+            ELSE 'Update' END AS change
+FROM owner_current c
+FULL JOIN clean s ON c.id = s.id
+FULL JOIN conflicted q ON coalesce(c.id, s.id) = q.id
+"""
+
+CHANGES_BY_HASH_SQL = (
+    "SELECT id, change FROM (" + CHANGE_CLASSIFICATION_SQL + ") t "
+    "WHERE change IN ('Update', 'Delete') AND id IN (SELECT id FROM owner_current)"
+)
+
+CHANGES_BY_TRACKING_SQL = _TYPED_SNAPSHOT_SQL + """
+SELECT c.id, CASE WHEN s.id IS NULL THEN 'Delete' ELSE 'Update' END AS change
+FROM owner_current c
+LEFT JOIN clean s ON c.id = s.id
+WHERE c.id NOT IN (SELECT id FROM conflicted)
+  AND (s.id IS NULL OR c.last_modified_date IS DISTINCT FROM s.last_modified_date)
+"""
+
+SNAPSHOT_KEY_QUALITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM owner_snapshot)
+SELECT (SELECT count(*) FROM owner_snapshot) AS records,
+       (SELECT count(*) FROM owner_snapshot) - (SELECT count(*) FROM d) AS exact_repeats,
+       (SELECT count(*) FROM owner_snapshot WHERE id IS NULL) AS null_keys,
+       (SELECT count(*) FROM (SELECT id FROM d WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS conflicting_keys,
+       (SELECT count(DISTINCT id) FROM owner_snapshot) AS distinct_keys
+"""
+
+AUDIT_STRIP_SQL = f"SELECT {_OWNER_BUSINESS} FROM owner_current"
+
+SCOPE_FILTER_SQL = "SELECT * FROM owner_current WHERE country = 'Україна' AND is_deleted = false"
+
+ROW_FINGERPRINT_CONCAT_SQL = """
+SELECT id, sha256(concat_ws('', id, marker, CAST(is_deleted AS VARCHAR), name,
+       strftime(created_date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), created_by_id,
+       strftime(last_modified_date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), last_modified_by_id,
+       strftime(system_modstamp AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), last_activity_date, product_ref, country,
+       owner_ref, direction, CAST(current_marketing_cycle AS VARCHAR), division)) AS fingerprint
+FROM owner_current
+"""

@@ -90,3 +90,52 @@ def approx_recon_sample(spark: SparkSession, tables_dir: str, fraction: float =
     rec = distributor_recon(read_extract(spark, tables_dir), read_distributors(spark, tables_dir))
     return sampled_key_share(rec, fraction, seed)
 
+
+
+# -- reference SQL (DuckDB), over views named like the tables ------------------------
+
+_SELL_OUT_BUSINESS = "day, buyerid, outletref, docref, productid, doctypeid, empref, qty, sum"
+
+DUPLICATE_LINE_REPORT_SQL = f"""
+SELECT {_SELL_OUT_BUSINESS}, count(*) AS copies
+FROM sell_out
+GROUP BY {_SELL_OUT_BUSINESS}, tech_executor_run_id, tech_processor_run_id, tech_processing_datetime,
+         tech_business_datetime
+HAVING count(*) > 1
+"""
+
+DIMENSION_REF_CHECK_SQL = """
+SELECT 'docref' AS reference, count(*) FILTER (WHERE s.docref IS NULL) AS null_lines,
+       count(*) FILTER (WHERE s.docref IS NOT NULL AND s.docref NOT IN (SELECT docref FROM doc_headers)) AS missing_lines
+FROM sell_out s
+UNION ALL
+SELECT 'productid', count(*) FILTER (WHERE productid IS NULL),
+       count(*) FILTER (WHERE productid IS NOT NULL AND productid NOT IN (SELECT productid FROM products)) FROM sell_out
+UNION ALL
+SELECT 'buyerid', count(*) FILTER (WHERE buyerid IS NULL),
+       count(*) FILTER (WHERE buyerid IS NOT NULL AND buyerid NOT IN (SELECT buyerid FROM distributors)) FROM sell_out
+UNION ALL
+SELECT 'empref', count(*) FILTER (WHERE empref IS NULL),
+       count(*) FILTER (WHERE empref IS NOT NULL AND empref NOT IN (SELECT empref FROM sales_reps)) FROM sell_out
+UNION ALL
+SELECT 'outletref', count(*) FILTER (WHERE outletref IS NULL),
+       count(*) FILTER (WHERE outletref IS NOT NULL AND outletref NOT IN (SELECT outletref FROM outlets)) FROM sell_out
+"""
+
+TABLE_SCAN_SQL = """
+SELECT 'sell_out' AS "table", count(*) AS row_count, count(*) = 0 AS is_empty FROM sell_out
+UNION ALL SELECT 'stock_levels', count(*), count(*) = 0 FROM stock_levels
+UNION ALL SELECT 'doc_headers', count(*), count(*) = 0 FROM doc_headers
+UNION ALL SELECT 'sales_reps', count(*), count(*) = 0 FROM sales_reps
+UNION ALL SELECT 'distributors', count(*), count(*) = 0 FROM distributors
+UNION ALL SELECT 'outlets', count(*), count(*) = 0 FROM outlets
+UNION ALL SELECT 'products', count(*), count(*) = 0 FROM products
+UNION ALL SELECT 'owner_current', count(*), count(*) = 0 FROM owner_current
+"""
+
+AUDIT_STAMP_SQL = f"""
+SELECT 'run-0001' AS tech_executor_run_id, 'act-0001' AS tech_processor_run_id,
+       TIMESTAMPTZ '2026-01-01 06:00:00+00' AS tech_processing_datetime,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS tech_business_datetime, {_SELL_OUT_BUSINESS}
+FROM sell_out
+"""

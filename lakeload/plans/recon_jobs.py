@@ -153,3 +153,23 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     reps = audit.strip(tables.read_table(spark, f"{tables_dir}/sales_reps.parquet", SALES_REPS))
     write_csv(reps, folder)
     return read_csv_text(spark, folder)
+
+
+# -- reference SQL (DuckDB), over views named like the tables ------------------------
+
+# Strip white space at both ends, empty text as NULL; numbers as plain decimals.
+_SRC_KEY = "CAST(CAST(nullif(regexp_replace(buyerid, '^\\s+|\\s+$', '', 'g'), '') AS DECIMAL(38, 10)) AS BIGINT)"
+
+RECON_MISSING_KEYS_SQL = f"""
+WITH s AS (SELECT DISTINCT {_SRC_KEY} AS buyerid FROM distributor_extract),
+t AS (SELECT DISTINCT buyerid FROM distributors)
+SELECT buyerid, 'source' AS side FROM s WHERE buyerid IS NOT NULL AND buyerid NOT IN (SELECT buyerid FROM t)
+UNION ALL
+SELECT buyerid, 'target' FROM t WHERE buyerid NOT IN (SELECT buyerid FROM s WHERE buyerid IS NOT NULL)
+"""
+
+TABLE_EVOLVE_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS pricelist FROM distributors"
+
+CSV_EXPORT_SQL = """
+SELECT empref, CAST(buyerid AS VARCHAR) AS buyerid, salerepname, supervisorname, salereptype FROM sales_reps
+"""

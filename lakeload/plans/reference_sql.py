@@ -1,2 +1,28 @@
-"""Placeholder replaced below."""
-QUERIES: dict[str, str] = {}
+"""Reference SQL of the jobs that have one, gathered by job name.
+
+Each statement is DuckDB SQL over views named like the tables; it states what
+its job returns so that tests can compare the two on the same tables.
+"""
+
+from lakeload.plans import owner_jobs, quality_jobs, recon_jobs, report_jobs
+
+QUERIES: dict[str, str] = {
+    "change_classification": owner_jobs.CHANGE_CLASSIFICATION_SQL,
+    "changes_by_hash": owner_jobs.CHANGES_BY_HASH_SQL,
+    "changes_by_tracking": owner_jobs.CHANGES_BY_TRACKING_SQL,
+    "snapshot_key_quality": owner_jobs.SNAPSHOT_KEY_QUALITY_SQL,
+    "audit_strip": owner_jobs.AUDIT_STRIP_SQL,
+    "scope_filter": owner_jobs.SCOPE_FILTER_SQL,
+    "row_fingerprint_concat": owner_jobs.ROW_FINGERPRINT_CONCAT_SQL,
+    "duplicate_line_report": quality_jobs.DUPLICATE_LINE_REPORT_SQL,
+    "dimension_ref_check": quality_jobs.DIMENSION_REF_CHECK_SQL,
+    "table_scan": quality_jobs.TABLE_SCAN_SQL,
+    "audit_stamp": quality_jobs.AUDIT_STAMP_SQL,
+    "page_retry_dedup": report_jobs.PAGE_RETRY_DEDUP_SQL,
+    "multi_route_scan": report_jobs.MULTI_ROUTE_SCAN_SQL,
+    "backfill_window": report_jobs.BACKFILL_WINDOW_SQL,
+    "raw_page_landing": report_jobs.RAW_PAGE_LANDING_SQL,
+    "recon_missing_keys": recon_jobs.RECON_MISSING_KEYS_SQL,
+    "table_evolve": recon_jobs.TABLE_EVOLVE_SQL,
+    "csv_export": recon_jobs.CSV_EXPORT_SQL,
+}

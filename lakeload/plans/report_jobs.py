@@ -307,3 +307,39 @@ def inferred_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     recs = P.route_records(read_pages(spark, tables_dir), "sales")
     return infer_records(spark, recs, scratch_path(spark, "inferred"))
+
+
+# -- reference SQL (DuckDB), over views named like the tables ------------------------
+
+PAGE_RETRY_DEDUP_SQL = """
+WITH ids AS (SELECT DISTINCT page_id, tenant, route, dt_start, dt_end, page, http_status, fetched_at FROM report_pages)
+SELECT tenant, route, dt_start, dt_end, page,
+       arg_max(page_id, (fetched_at, page_id)) FILTER (WHERE http_status = 200) AS page_id,
+       count(*) AS attempts
+FROM ids
+GROUP BY tenant, route, dt_start, dt_end, page
+HAVING count(*) FILTER (WHERE http_status = 200) > 0
+"""
+
+MULTI_ROUTE_SCAN_SQL = """
+WITH p AS (SELECT DISTINCT page_id, tenant, route, page, body FROM report_pages WHERE http_status = 200),
+r AS (SELECT route, tenant, page,
+             CASE WHEN json_type(body::JSON) = 'ARRAY' THEN json_array_length(body::JSON)
+                  ELSE coalesce(json_array_length(body::JSON -> 'data'), 0) END AS n
+      FROM p WHERE route IN ('sales', 'stocks', 'docs', 'emp'))
+SELECT route, count(DISTINCT (tenant, page)) AS pages, sum(n)::BIGINT AS records FROM r GROUP BY route
+"""
+
+BACKFILL_WINDOW_SQL = """
+SELECT 'sales' AS route, count(*) = 0 AS target_empty,
+       CASE WHEN count(*) = 0 THEN '2020-01-01' ELSE '2025-12-22' END AS dt_start,
+       CASE WHEN count(*) = 0 THEN '2026-01-01' ELSE '2025-12-31' END AS dt_end FROM sell_out
+UNION ALL
+SELECT 'stocks', count(*) = 0, CASE WHEN count(*) = 0 THEN '2020-01-01' ELSE '2025-12-22' END,
+       CASE WHEN count(*) = 0 THEN '2026-01-01' ELSE '2025-12-31' END FROM stock_levels
+UNION ALL
+SELECT 'docs', count(*) = 0, CASE WHEN count(*) = 0 THEN '2020-01-01' ELSE '2025-12-22' END,
+       CASE WHEN count(*) = 0 THEN '2026-01-01' ELSE '2025-12-31' END FROM doc_headers
+"""
+
+RAW_PAGE_LANDING_SQL = "SELECT page_id, tenant, route, dt_start, dt_end, page, http_status, fetched_at, body FROM report_pages"
