@@ -22,6 +22,11 @@ QUERIES: dict[str, str] = {
     "multi_route_scan": report_jobs.MULTI_ROUTE_SCAN_SQL,
     "backfill_window": report_jobs.BACKFILL_WINDOW_SQL,
     "raw_page_landing": report_jobs.RAW_PAGE_LANDING_SQL,
+    "report_quarantine": report_jobs.REPORT_QUARANTINE_SQL,
+    "report_load_sales": report_jobs.REPORT_LOAD_SALES_SQL,
+    "report_load_stocks": report_jobs.REPORT_LOAD_STOCKS_SQL,
+    "report_load_docs": report_jobs.REPORT_LOAD_DOCS_SQL,
+    "report_load_rerun": report_jobs.REPORT_LOAD_RERUN_SQL,
     "recon_missing_keys": recon_jobs.RECON_MISSING_KEYS_SQL,
     "table_evolve": recon_jobs.TABLE_EVOLVE_SQL,
     "csv_export": recon_jobs.CSV_EXPORT_SQL,

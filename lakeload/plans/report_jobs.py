@@ -19,7 +19,7 @@ from lakeload.plans.stats import append_run_log, report_stats, stats_document
 from lakeload.session import scratch_path
 from lakeload.sources import pages as P
 from lakeload.sources import tables
-from lakeload.specs import DATED_ROUTES, LOADED_TABLES, ROUTE_TABLES, SELL_OUT, STOCK_LEVELS, RunContext
+from lakeload.specs import DATED_ROUTES, LOADED_TABLES, ROUTE_TABLES, SELL_OUT, STOCK_LEVELS, RunContext, ddl_fields
 
 # The run these pages came from: requested window and run date.
 REQUESTED_START, REQUESTED_END, RUN_DATE = "2025-12-22", "2025-12-31", "2026-01-01"
@@ -343,3 +343,81 @@ SELECT 'docs', count(*) = 0, CASE WHEN count(*) = 0 THEN '2020-01-01' ELSE '2025
 """
 
 RAW_PAGE_LANDING_SQL = "SELECT page_id, tenant, route, dt_start, dt_end, page, http_status, fetched_at, body FROM report_pages"
+
+
+def _value_check_sql(name: str, ddl_type: str) -> str:
+    """DuckDB test that a record's value converts exactly to the column type."""
+    v, t = f"rec->'{name}'", f"json_type(rec->'{name}')"
+    if ddl_type in ("int", "bigint"):
+        sql_type = "INTEGER" if ddl_type == "int" else "BIGINT"
+        return (
+            f"({t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT', 'VARCHAR') "
+            f"AND regexp_full_match({v}->>'$', '[+-]?[0-9]+') AND TRY_CAST({v}->>'$' AS {sql_type}) IS NOT NULL))"
+        )
+    if ddl_type.startswith("decimal"):
+        scale = int(ddl_type.split(",")[1].rstrip(")"))
+        return (
+            f"({t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') "
+            f"AND regexp_full_match({v}->>'$', '[+-]?[0-9]+(\\.[0-9]*)?') "
+            f"AND length(rtrim(regexp_extract({v}->>'$', '\\.([0-9]*)$', 1), '0')) <= {scale}))"
+        )
+    return f"({t} NOT IN ('OBJECT', 'ARRAY'))"
+
+
+def _route_records_sql(route: str) -> str:
+    """DuckDB CTEs ``recs`` (every record of the route's 200 responses, page_ids
+    once) and ``checked`` (with ``reason``) for a route's declared table."""
+    spec = ROUTE_TABLES[route]
+    cols = ddl_fields(spec.ddl)
+    names = [n for n, _ in cols]
+    keys = "[" + ", ".join(f"'{n}'" for n in names) + "]"
+    checks = " AND ".join(_value_check_sql(n, t) for n, t in cols)
+    not_null = " AND ".join(f"json_type(rec->'{n}') NOT IN ('NULL')" for n in spec.not_null) or "TRUE"
+    return f"""
+WITH pages AS (
+  SELECT DISTINCT page_id, tenant, route, dt_start, dt_end, page, body FROM report_pages
+  WHERE http_status = 200 AND route = '{route}'),
+arrays AS (
+  SELECT page_id, tenant, dt_start, dt_end, page,
+         CASE WHEN json_type(body::JSON) = 'ARRAY' THEN body::JSON ELSE body::JSON -> 'data' END AS arr
+  FROM pages),
+recs AS (
+  SELECT page_id, tenant, dt_start, dt_end, page, CAST(o AS INTEGER) AS ordinal, arr -> CAST(o AS INTEGER) AS rec
+  FROM arrays, unnest(range(CAST(json_array_length(arr) AS BIGINT))) t(o)),
+checked AS (
+  SELECT *, CASE WHEN NOT list_has_all(json_keys(rec), {keys}) THEN 'missing_key'
+                 WHEN NOT list_has_all({keys}, json_keys(rec)) THEN 'extra_key'
+                 WHEN NOT ({checks} AND {not_null}) THEN 'bad_value' END AS reason
+  FROM recs)
+"""
+
+
+def _converted_sql(route: str) -> str:
+    spec = ROUTE_TABLES[route]
+    out = []
+    for n, t in ddl_fields(spec.ddl):
+        out.append(f"CAST(rec->>'{n}' AS {t.upper().replace('INT', 'INTEGER') if t == 'int' else t.upper()}) AS {n}")
+    return ", ".join(out)
+
+
+def _load_sql(route: str) -> str:
+    spec = ROUTE_TABLES[route]
+    biz = ", ".join(spec.business_columns)
+    stamps = (
+        "'run-0001' AS tech_executor_run_id, 'act-0001' AS tech_processor_run_id, "
+        "TIMESTAMPTZ '2026-01-01 06:00:00+00' AS tech_processing_datetime, "
+        "TIMESTAMPTZ '2026-01-01 00:00:00+00' AS tech_business_datetime"
+    )
+    audit_cols = "tech_executor_run_id, tech_processor_run_id, tech_processing_datetime, tech_business_datetime"
+    return _route_records_sql(route) + f""", valid AS (SELECT {_converted_sql(route)} FROM checked WHERE reason IS NULL)
+SELECT {biz}, {audit_cols} FROM {spec.name} WHERE day NOT IN (SELECT day FROM valid)
+UNION ALL
+SELECT {biz}, {stamps} FROM valid
+"""
+
+
+REPORT_QUARANTINE_SQL = _route_records_sql("sales") + "SELECT page_id, ordinal, reason FROM checked WHERE reason IS NOT NULL"
+REPORT_LOAD_SALES_SQL = _load_sql("sales")
+REPORT_LOAD_STOCKS_SQL = _load_sql("stocks")
+REPORT_LOAD_DOCS_SQL = _load_sql("docs")
+REPORT_LOAD_RERUN_SQL = REPORT_LOAD_SALES_SQL

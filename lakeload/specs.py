@@ -71,6 +71,21 @@ class RunContext:
         ]
 
 
+def ddl_fields(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a flat column DDL such as 'a int, b decimal(38,3)'."""
+    fields, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            name, _, dtype = ddl[start:i].strip().partition(" ")
+            fields.append((name.strip("`"), dtype.strip()))
+            start = i + 1
+    return fields
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A declared table: business columns, key, partitioning and not-null columns."""
@@ -95,7 +110,7 @@ class TableSpec:
 
     @property
     def business_columns(self) -> list[str]:
-        return [f.name for f in self.business_schema.fields]
+        return [name for name, _ in ddl_fields(self.ddl)]
 
     @property
     def columns(self) -> list[str]:
