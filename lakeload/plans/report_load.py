@@ -91,10 +91,11 @@ def pages_for_window(pages: DataFrame, window: Window) -> DataFrame:
     return pages.where(inside)
 
 
-def pages_count(parsed: DataFrame) -> DataFrame:
+def pages_count(rows: DataFrame) -> DataFrame:
     """Pages a route spans: per tenant the largest totalPages of its envelope
-    bodies (its count of distinct pages when none has one), summed over tenants."""
-    per_tenant = parsed.groupBy("tenant").agg(
+    bodies (its count of distinct pages when none has one), summed over tenants.
+    ``rows`` has one row per page at least (records exploded with ``outer``)."""
+    per_tenant = rows.groupBy("tenant").agg(
         F.coalesce(F.max("total_pages"), F.countDistinct("page")).alias("n")
     )
     return per_tenant.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("pages"))
@@ -122,14 +123,17 @@ class ReportLoad:
     def target_is_empty(self) -> bool:
         return tables.is_empty(self.spark, self.route.target_path, self.route.spec)
 
-    def checked_records(self, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """(parsed pages, checked records) of this route's successful responses."""
+    def checked_records(self, pages: DataFrame) -> DataFrame:
+        """Checked records of this route's successful responses, one pass over the
+        bodies; pages without records keep one row with ``rec`` NULL."""
         parsed = P.parse_bodies(P.successful_pages(pages, [self.route.route]))
-        return parsed, P.validate_records(P.explode_records(parsed), self.route.spec)
+        return P.validate_records(P.explode_records(parsed, outer=True), self.route.spec)
 
     def stage(self, checked: DataFrame) -> DataFrame:
         """Stamp the valid records, replace the stage with them and read it back."""
-        valid = checked.where(F.col("reason").isNull()).select(*self.route.spec.business_columns)
+        valid = checked.where(F.col("rec").isNotNull() & F.col("reason").isNull()).select(
+            *self.route.spec.business_columns
+        )
         stamped = audit.stamp(valid, self.run_ctx, first=False)
         tables.overwrite(stamped, self.route.stage_path)
         return self.spark.read.parquet(self.route.stage_path)
@@ -151,21 +155,25 @@ class ReportLoad:
         started = datetime.now(timezone.utc)
         run_date = run_date or self.run_ctx.processing_ts().date()
         window = choose_window(self.target_is_empty(), self.route.route, requested_start, requested_end, run_date)
-        parsed, checked = self.checked_records(pages_for_window(pages, window) if self.route.dated else pages)
+        checked = self.checked_records(pages_for_window(pages, window) if self.route.dated else pages)
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+        is_record = F.col("rec").isNotNull()
         tally = checked.agg(
-            F.count("*").alias("records"), F.count(F.when(F.col("reason").isNull(), 1)).alias("valid")
+            F.count(F.when(is_record, 1)).alias("records"),
+            F.count(F.when(is_record & F.col("reason").isNull(), 1)).alias("valid"),
         ).first()
         if tally["records"] == 0:
             checked.unpersist()
             raise EmptyReport(f"route {self.route.route}: the report holds no records")
         if self.route.quarantine_path:
-            tables.overwrite_partitions(quarantine_frame(checked, self.run_ctx), self.route.quarantine_path, ["route", "run_id"])
+            tables.overwrite_partitions(
+                quarantine_frame(checked.where(is_record), self.run_ctx), self.route.quarantine_path, ["route", "run_id"]
+            )
         staged = self.stage(checked)
         self.publish(staged)
-        n_pages = pages_count(parsed).first()["pages"]
+        n_pages = pages_count(checked).first()["pages"]
         checked.unpersist()
-        target_rows = tables.read_table(self.spark, self.route.target_path, self.route.spec).count()
+        target_rows, target_bytes = tables.rows_and_bytes(self.spark, self.route.target_path, self.route.spec)
         return ReportOutcome(
             self.route.route,
             tally["records"],
@@ -175,7 +183,7 @@ class ReportLoad:
             target_rows,
             started,
             datetime.now(timezone.utc),
-            tables.stored_size_bytes(self.spark, self.route.target_path),
+            target_bytes,
             window,
         )
 

@@ -78,13 +78,21 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
     )
 
 
-def explode_records(parsed: DataFrame, keep: Iterable[str] = PAGE_COLUMNS) -> DataFrame:
+def explode_records(parsed: DataFrame, keep: Iterable[str] = PAGE_COLUMNS, outer: bool = False) -> DataFrame:
     """One row per record: the page columns asked for, ``ordinal`` (0-based
-    position in its page) and ``rec`` (the record as VARIANT)."""
+    position in its page) and ``rec`` (the record as VARIANT).
+
+    With ``outer``, a page without records still gives one row (``rec`` NULL)
+    and ``total_pages`` is kept, so page statistics can be taken from the same
+    pass over the bodies as the records.
+    """
     cols = [c for c in keep if c != "body"]
-    return parsed.select(*cols, F.posexplode("records").alias("ordinal", "rec")).withColumn(
-        "ordinal", F.col("ordinal").cast("int")
-    )
+    if outer:
+        cols.append("total_pages")
+        gen = F.posexplode_outer("records")
+    else:
+        gen = F.posexplode("records")
+    return parsed.select(*cols, gen.alias("ordinal", "rec")).withColumn("ordinal", F.col("ordinal").cast("int"))
 
 
 def record_json(rec: Column) -> Column:

@@ -118,6 +118,29 @@ def copy_table(spark: SparkSession, src: DataFrame, dst: str, partition_by=()) -
     overwrite(src, dst, partition_by)
 
 
+def rows_and_bytes(spark: SparkSession, path: str, schema: StructType | TableSpec | None = None) -> tuple[int, int]:
+    """Row count and total data-file size of a table in one distributed scan.
+
+    Each file's size comes from the scan's ``_metadata``; no column is read and
+    the driver lists nothing itself, so this holds for tables of many files.
+    """
+    if not path_exists(spark, path):
+        return 0, 0
+    if isinstance(schema, TableSpec):
+        schema = schema.schema
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if is_directory(spark, path):
+        reader = reader.option("basePath", path)
+    files = (
+        reader.parquet(path)
+        .select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
+        .groupBy("f")
+        .agg(F.count("*").alias("n"), F.first("s").alias("s"))
+    )
+    r = files.agg(F.sum("n").alias("n"), F.sum("s").alias("s")).first()
+    return int(r["n"] or 0), int(r["s"] or 0)
+
+
 def stored_size_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the data files of a table, from file metadata only."""
     if not path_exists(spark, path):
