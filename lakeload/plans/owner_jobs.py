@@ -28,7 +28,7 @@ from lakeload.plans.snapshot_load import (
 from lakeload.plans.stats import snapshot_stats
 from lakeload.session import scratch_path
 from lakeload.sources import tables
-from lakeload.specs import AUDIT_COLUMNS, OPERATION_COLUMN, ORIGINAL_SUFFIX, OWNER, RunContext
+from lakeload.specs import AUDIT_COLUMNS, OPERATION_COLUMN, ORIGINAL_SUFFIX, OWNER, RunContext, ddl_fields
 
 OWNER_KEYS = ("id",)
 TRACKING_COLUMN = "last_modified_date"
@@ -399,3 +399,81 @@ SELECT id, sha256(concat_ws('', id, marker, CAST(is_deleted AS VARCHAR), name,
        owner_ref, direction, CAST(current_marketing_cycle AS VARCHAR), division)) AS fingerprint
 FROM owner_current
 """
+
+_OWN = [n for n, _ in ddl_fields(OWNER.ddl)]
+_STAMPS_SQL = (
+    "'run-0002' AS tech_executor_run_id, 'act-0002' AS tech_processor_run_id, "
+    "TIMESTAMPTZ '2026-01-02 06:00:00+00' AS tech_processing_datetime, "
+    "TIMESTAMPTZ '2026-01-02 00:00:00+00' AS tech_business_datetime"
+)
+
+
+def _joined_sql(compare: str) -> str:
+    """Current and clean snapshot side by side with the change of each id."""
+    if compare == "tracking":
+        same = "c.last_modified_date IS NOT DISTINCT FROM s.last_modified_date"
+    else:
+        cols = [n for n in _OWN if n != "id"]
+        same = (
+            "(" + ", ".join(f"c.{n}" for n in cols) + ") IS NOT DISTINCT FROM (" + ", ".join(f"s.{n}" for n in cols) + ")"
+        )
+    sides = ", ".join([f"c.{n} AS c_{n}" for n in _OWN + list(AUDIT_COLUMNS)] + [f"s.{n} AS s_{n}" for n in _OWN])
+    return _TYPED_SNAPSHOT_SQL + f""", j AS (
+  SELECT {sides},
+         CASE WHEN q.id IS NOT NULL THEN 'Quarantined' WHEN c.id IS NULL THEN 'Insert'
+              WHEN s.id IS NULL THEN 'Delete' WHEN {same} THEN 'Unchanged' ELSE 'Update' END AS change
+  FROM owner_current c
+  FULL JOIN clean s ON c.id = s.id
+  FULL JOIN conflicted q ON coalesce(c.id, s.id) = q.id)
+"""
+
+
+def _current_after_sql(compare: str) -> str:
+    take = "change IN ('Insert', 'Update')"
+    biz = ", ".join(f"CASE WHEN {take} THEN s_{n} ELSE c_{n} END AS {n}" for n in _OWN)
+    new = ["'run-0002'", "'act-0002'", "TIMESTAMPTZ '2026-01-02 06:00:00+00'", "TIMESTAMPTZ '2026-01-02 00:00:00+00'"]
+    stamps = ", ".join(f"CASE WHEN {take} THEN {v} ELSE c_{a} END AS {a}" for v, a in zip(new, AUDIT_COLUMNS))
+    return _joined_sql(compare) + f"SELECT {biz}, {stamps} FROM j WHERE {take} OR (c_id IS NOT NULL AND change <> 'Delete')"
+
+
+def _history_sql(compare: str) -> str:
+    biz = ", ".join(f"c_{n} AS {n}" for n in _OWN)
+    orig = ", ".join(f"c_{a} AS {a}_original" for a in AUDIT_COLUMNS)
+    return _joined_sql(compare) + (
+        f"SELECT {biz}, {_STAMPS_SQL}, {orig}, change AS tech_operation_type FROM j WHERE change IN ('Update', 'Delete')"
+    )
+
+
+SNAPSHOT_LOAD_OWNERS_SQL = _current_after_sql("all")
+SNAPSHOT_HISTORY_OWNERS_SQL = _history_sql("all")
+SNAPSHOT_LOAD_TRACKING_SQL = _current_after_sql("tracking")
+HISTORY_IMAGES_TRACKING_SQL = _history_sql("tracking")
+SNAPSHOT_LOAD_RERUN_SQL = SNAPSHOT_LOAD_OWNERS_SQL
+SNAPSHOT_LOAD_RETRY_SQL = SNAPSHOT_HISTORY_OWNERS_SQL
+
+SNAPSHOT_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM owner_snapshot)
+SELECT *, 'null_key' AS reason FROM d WHERE id IS NULL
+UNION ALL
+SELECT *, 'conflicting_key' FROM d
+WHERE id IN (SELECT id FROM d WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+"""
+
+
+def _text_sql(name: str, dtype: str) -> str:
+    if dtype == "timestamp":
+        return (
+            f"strftime({name} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({name}) % 1000000 = 0 "
+            f"THEN '' ELSE '.' || lpad(CAST(epoch_us({name}) % 1000000 AS VARCHAR), 6, '0') END"
+        )
+    return f"CAST({name} AS VARCHAR)"
+
+
+ROW_FINGERPRINT_SQL = (
+    "SELECT id, sha256("
+    + " || ".join(
+        f"CASE WHEN {n} IS NULL THEN 'N' ELSE CAST(length({_text_sql(n, t)}) AS VARCHAR) || ':' || {_text_sql(n, t)} END"
+        for n, t in sorted(ddl_fields(OWNER.ddl))
+    )
+    + ") AS fingerprint FROM owner_current"
+)

@@ -14,6 +14,14 @@ QUERIES: dict[str, str] = {
     "audit_strip": owner_jobs.AUDIT_STRIP_SQL,
     "scope_filter": owner_jobs.SCOPE_FILTER_SQL,
     "row_fingerprint_concat": owner_jobs.ROW_FINGERPRINT_CONCAT_SQL,
+    "row_fingerprint": owner_jobs.ROW_FINGERPRINT_SQL,
+    "snapshot_load_owners": owner_jobs.SNAPSHOT_LOAD_OWNERS_SQL,
+    "snapshot_history_owners": owner_jobs.SNAPSHOT_HISTORY_OWNERS_SQL,
+    "snapshot_load_tracking": owner_jobs.SNAPSHOT_LOAD_TRACKING_SQL,
+    "history_images_tracking": owner_jobs.HISTORY_IMAGES_TRACKING_SQL,
+    "snapshot_load_rerun": owner_jobs.SNAPSHOT_LOAD_RERUN_SQL,
+    "snapshot_load_retry": owner_jobs.SNAPSHOT_LOAD_RETRY_SQL,
+    "snapshot_quarantine": owner_jobs.SNAPSHOT_QUARANTINE_SQL,
     "duplicate_line_report": quality_jobs.DUPLICATE_LINE_REPORT_SQL,
     "dimension_ref_check": quality_jobs.DIMENSION_REF_CHECK_SQL,
     "table_scan": quality_jobs.TABLE_SCAN_SQL,
