@@ -173,3 +173,61 @@ TABLE_EVOLVE_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS pricelist FROM distributo
 CSV_EXPORT_SQL = """
 SELECT empref, CAST(buyerid AS VARCHAR) AS buyerid, salerepname, supervisorname, salereptype FROM sales_reps
 """
+
+
+def _strip_sql(expr: str) -> str:
+    return f"nullif(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _canon_sql(shown: str) -> str:
+    dec = f"CAST(TRY_CAST({shown} AS DECIMAL(38, 10)) AS VARCHAR)"
+    return f"coalesce(rtrim(rtrim({dec}, '0'), '.'), {shown})"
+
+
+def _cells_sql(table: str, key: str) -> str:
+    """(buyerid, column, cmp, shown) of every shared non-key column of a side."""
+    parts = []
+    for n in DISTRIBUTORS.business_columns:
+        if n == "buyerid":
+            continue
+        shown = _strip_sql(f"CAST({n} AS VARCHAR)")
+        cmp = _canon_sql(shown) if n in DISTRIBUTOR_NUMBERS else shown
+        parts.append(f"SELECT {key} AS buyerid, '{n}' AS \"column\", {cmp} AS cmp, {shown} AS shown FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_SOURCE_KEY_SQL = f"CAST(TRY_CAST({_strip_sql('buyerid')} AS DECIMAL(38, 10)) AS BIGINT)"
+_CELL_DIFF_CTE = f"""
+WITH s AS ({_cells_sql("distributor_extract", _SOURCE_KEY_SQL)}),
+t AS ({_cells_sql("distributors", "buyerid")}),
+diff AS (
+  SELECT DISTINCT s.buyerid, s."column", s.shown AS source_value, t.shown AS target_value
+  FROM s JOIN t ON s.buyerid = t.buyerid AND s."column" = t."column"
+  WHERE s.buyerid IS NOT NULL AND s.cmp IS DISTINCT FROM t.cmp)
+"""
+
+RECON_CELL_DIFF_SQL = _CELL_DIFF_CTE + "SELECT buyerid, \"column\", source_value, target_value FROM diff"
+
+RECON_COLUMN_COUNTS_SQL = _CELL_DIFF_CTE + """
+, cols AS (SELECT DISTINCT "column" FROM t)
+SELECT cols."column", count(DISTINCT diff.buyerid) AS differing_keys
+FROM cols LEFT JOIN diff USING ("column") GROUP BY cols."column"
+"""
+
+RECON_SUMMARY_SQL = _CELL_DIFF_CTE + f"""
+, sk AS (SELECT {_SOURCE_KEY_SQL} AS k, count(*) AS n FROM distributor_extract WHERE {_SOURCE_KEY_SQL} IS NOT NULL GROUP BY 1),
+tk AS (SELECT buyerid AS k, count(*) AS n FROM distributors GROUP BY 1),
+keys AS (SELECT coalesce(sk.k, tk.k) AS k, coalesce(sk.n, 0) AS sn, coalesce(tk.n, 0) AS tn FROM sk FULL JOIN tk ON sk.k = tk.k),
+agg AS (
+  SELECT (SELECT count(*) FROM distributor_extract) AS source_rows, (SELECT count(*) FROM distributors) AS target_rows,
+         count(*) FILTER (WHERE sn > 0 AND tn = 0) AS source_only_keys,
+         count(*) FILTER (WHERE tn > 0 AND sn = 0) AS target_only_keys,
+         count(*) FILTER (WHERE sn > 1 OR tn > 1) AS duplicate_keys,
+         CAST(0 AS BIGINT) AS one_sided_columns,
+         (SELECT count(*) FROM diff) AS differing_cells,
+         (SELECT count(DISTINCT buyerid) FROM diff) AS differing_keys
+  FROM keys)
+SELECT *, source_only_keys = 0 AND target_only_keys = 0 AND duplicate_keys = 0 AND one_sided_columns = 0
+          AND differing_cells = 0 AS "match"
+FROM agg
+"""

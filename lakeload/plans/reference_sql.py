@@ -36,6 +36,11 @@ QUERIES: dict[str, str] = {
     "report_load_docs": report_jobs.REPORT_LOAD_DOCS_SQL,
     "report_load_rerun": report_jobs.REPORT_LOAD_RERUN_SQL,
     "recon_missing_keys": recon_jobs.RECON_MISSING_KEYS_SQL,
+    "recon_cell_diff": recon_jobs.RECON_CELL_DIFF_SQL,
+    "recon_column_counts": recon_jobs.RECON_COLUMN_COUNTS_SQL,
+    "recon_summary": recon_jobs.RECON_SUMMARY_SQL,
+    "late_record_report": report_jobs.LATE_RECORD_REPORT_SQL,
+    "day_count_recon": report_jobs.DAY_COUNT_RECON_SQL,
     "table_evolve": recon_jobs.TABLE_EVOLVE_SQL,
     "csv_export": recon_jobs.CSV_EXPORT_SQL,
 }

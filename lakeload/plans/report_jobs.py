@@ -421,3 +421,24 @@ REPORT_LOAD_SALES_SQL = _load_sql("sales")
 REPORT_LOAD_STOCKS_SQL = _load_sql("stocks")
 REPORT_LOAD_DOCS_SQL = _load_sql("docs")
 REPORT_LOAD_RERUN_SQL = REPORT_LOAD_SALES_SQL
+
+
+def _valid_sql(route: str) -> str:
+    return _route_records_sql(route) + f", valid AS (SELECT page_id, ordinal, dt_start, dt_end, {_converted_sql(route)} FROM checked WHERE reason IS NULL)\n"
+
+
+_DAY_DATE = "TRY_CAST(substr(day, 1, 10) AS DATE)"
+
+LATE_RECORD_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_valid_sql(r)} SELECT '{r}' AS route, page_id, ordinal, day, dt_start, dt_end FROM valid "
+    f"WHERE {_DAY_DATE} < CAST(dt_start AS DATE) OR {_DAY_DATE} > CAST(dt_end AS DATE))"
+    for r in DATED_ROUTES
+)
+
+DAY_COUNT_RECON_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_valid_sql(r)}, src AS (SELECT day, count(*) AS source_records FROM valid GROUP BY day), "
+    f"tgt AS (SELECT day, count(*) AS target_rows FROM {ROUTE_TABLES[r].name} GROUP BY day) "
+    f"SELECT '{r}' AS route, src.day, source_records, coalesce(target_rows, 0) AS target_rows, "
+    f"source_records - coalesce(target_rows, 0) AS difference FROM src LEFT JOIN tgt USING (day))"
+    for r in DATED_ROUTES
+)
