@@ -71,23 +71,34 @@ def is_empty(spark: SparkSession, path: str, schema: StructType | TableSpec | No
     return read_table(spark, path, schema).isEmpty()
 
 
+def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
+    """Cluster rows by partition value before a partitioned write.
+
+    A range partitioning on the partition columns followed by a hash of the whole
+    row keeps each small partition value in one task (few files), while a value
+    holding a large share of the rows (a busy day, one load's history) is cut
+    into several ranges written by several tasks instead of one.
+    """
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return (
+        df.withColumn("_spread", spread)
+        .repartitionByRange(*[F.col(f"`{c}`") for c in partition_by], F.col("_spread"))
+        .drop("_spread")
+    )
+
+
 def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
     """Replace the whole table at ``path`` with ``df`` (data and schema)."""
-    w = df.write.mode("overwrite")
     if partition_by:
-        df = df.repartition(*[F.col(c) for c in partition_by])
-        w = df.write.mode("overwrite").partitionBy(*partition_by)
-    w.parquet(path)
+        cluster_for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay as they are.
-
-    Rows are clustered by partition value first, so each partition is written by
-    one task as few files, instead of every task writing a file per partition.
-    """
+    """Replace only the partitions present in ``df``; others stay as they are."""
     (
-        df.repartition(*[F.col(c) for c in partition_by])
+        cluster_for_write(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
