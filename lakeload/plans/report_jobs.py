@@ -109,8 +109,14 @@ def report_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_all_routes(spark: SparkSession, tables_dir: str):
+    from concurrent.futures import ThreadPoolExecutor
+
     pages = read_pages(spark, tables_dir)
-    outcomes = [run_route(spark, pages, route_target(spark, tables_dir, r)) for r in ("sales", "stocks", "docs", "emp")]
+    names = ("sales", "stocks", "docs", "emp")
+    # the working copies of the four targets are independent Spark jobs; submit them together
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        targets = list(pool.map(lambda r: route_target(spark, tables_dir, r), names))
+    outcomes = [run_route(spark, pages, t) for t in targets]
     stats = report_stats(spark, outcomes)
     log = scratch_path(spark, "run-log")
     append_run_log(spark, stats_document(stats), RUN, log)

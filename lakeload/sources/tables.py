@@ -74,17 +74,12 @@ def is_empty(spark: SparkSession, path: str, schema: StructType | TableSpec | No
 def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
     """Cluster rows by partition value before a partitioned write.
 
-    A range partitioning on the partition columns followed by a hash of the whole
-    row keeps each small partition value in one task (few files), while a value
-    holding a large share of the rows (a busy day, one load's history) is cut
-    into several ranges written by several tasks instead of one.
+    The ``rebalance`` hint hashes rows by the partition columns, so each small
+    partition value is written by one task as few files; adaptive execution then
+    splits a partition value holding a large share of the rows (a busy day, one
+    load's history) over several tasks and merges tiny ones.
     """
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return (
-        df.withColumn("_spread", spread)
-        .repartitionByRange(*[F.col(f"`{c}`") for c in partition_by], F.col("_spread"))
-        .drop("_spread")
-    )
+    return df.hint("rebalance", *partition_by)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
