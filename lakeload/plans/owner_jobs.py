@@ -333,7 +333,7 @@ _OWNER_BUSINESS = (
 
 # The snapshot in the owner table's types, exact repeats once, NULL and
 # conflicting ids marked; shared by the change-capture statements below.
-_TYPED_SNAPSHOT_SQL = """
+_TYPED_SQL = """
 WITH typed AS (
   SELECT id, marker, CAST(is_deleted AS BOOLEAN) AS is_deleted, name,
          strptime(created_date, '%Y-%m-%dT%H:%M:%S.%g%z') AS created_date, created_by_id,
@@ -341,7 +341,9 @@ WITH typed AS (
          strptime(system_modstamp, '%Y-%m-%dT%H:%M:%S.%g%z') AS system_modstamp, last_activity_date, product_ref,
          country, owner_ref, direction, CAST(current_marketing_cycle AS BOOLEAN) AS current_marketing_cycle, division
   FROM owner_snapshot
-), dist AS (SELECT DISTINCT * FROM typed WHERE id IS NOT NULL),
+)"""
+
+_TYPED_SNAPSHOT_SQL = _TYPED_SQL + """, dist AS (SELECT DISTINCT * FROM typed WHERE id IS NOT NULL),
 variants AS (SELECT id, count(*) AS n FROM dist GROUP BY id),
 clean AS (SELECT d.* FROM dist d JOIN variants v USING (id) WHERE v.n = 1),
 conflicted AS (SELECT id FROM variants WHERE n > 1)
@@ -477,3 +479,43 @@ ROW_FINGERPRINT_SQL = (
     )
     + ") AS fingerprint FROM owner_current"
 )
+
+HISTORY_AS_OF_SQL = "SELECT * FROM owner_current"
+
+SCOPED_MERGE_PROTECTED_ROWS_SQL = "SELECT * FROM owner_current WHERE country IS DISTINCT FROM 'Україна'"
+
+SNAPSHOT_FIRST_LOAD_SQL = _TYPED_SNAPSHOT_SQL + f"SELECT *, {_STAMPS_SQL} FROM clean"
+
+DECLARED_SCHEMA_LOAD_SQL = _TYPED_SQL + " SELECT * FROM typed WHERE id IS NOT NULL"
+
+
+def _scoped_sql() -> str:
+    """The scoped merge: snapshot records outside the scope, and ids whose current
+    row is outside it, are quarantined; current rows outside are kept."""
+    cols = [n for n in _OWN if n != "id"]
+    same = "(" + ", ".join(f"c.{n}" for n in cols) + ") IS NOT DISTINCT FROM (" + ", ".join(f"s.{n}" for n in cols) + ")"
+    sides = ", ".join([f"c.{n} AS c_{n}" for n in _OWN + list(AUDIT_COLUMNS)] + [f"s.{n} AS s_{n}" for n in _OWN])
+    scope_c = "coalesce(c.country = 'Україна', false)"
+    scope_s = "coalesce(s.country = 'Україна', false)"
+    return _TYPED_SNAPSHOT_SQL + f""", j AS (
+  SELECT {sides},
+         CASE WHEN q.id IS NOT NULL OR (s.id IS NOT NULL AND NOT {scope_s})
+                   OR (s.id IS NOT NULL AND c.id IS NOT NULL AND NOT {scope_c}) THEN 'Quarantined'
+              WHEN c.id IS NOT NULL AND NOT {scope_c} THEN 'OutOfScope'
+              WHEN c.id IS NULL THEN 'Insert' WHEN s.id IS NULL THEN 'Delete'
+              WHEN {same} THEN 'Unchanged' ELSE 'Update' END AS change
+  FROM owner_current c
+  FULL JOIN clean s ON c.id = s.id
+  FULL JOIN conflicted q ON coalesce(c.id, s.id) = q.id)
+"""
+
+
+def _scoped_current_sql() -> str:
+    take = "change IN ('Insert', 'Update')"
+    biz = ", ".join(f"CASE WHEN {take} THEN s_{n} ELSE c_{n} END AS {n}" for n in _OWN)
+    new = ["'run-0002'", "'act-0002'", "TIMESTAMPTZ '2026-01-02 06:00:00+00'", "TIMESTAMPTZ '2026-01-02 00:00:00+00'"]
+    stamps = ", ".join(f"CASE WHEN {take} THEN {v} ELSE c_{a} END AS {a}" for v, a in zip(new, AUDIT_COLUMNS))
+    return _scoped_sql() + f"SELECT {biz}, {stamps} FROM j WHERE {take} OR (c_id IS NOT NULL AND change <> 'Delete')"
+
+
+SNAPSHOT_LOAD_SCOPED_SQL = _scoped_current_sql()

@@ -22,6 +22,11 @@ QUERIES: dict[str, str] = {
     "snapshot_load_rerun": owner_jobs.SNAPSHOT_LOAD_RERUN_SQL,
     "snapshot_load_retry": owner_jobs.SNAPSHOT_LOAD_RETRY_SQL,
     "snapshot_quarantine": owner_jobs.SNAPSHOT_QUARANTINE_SQL,
+    "history_as_of": owner_jobs.HISTORY_AS_OF_SQL,
+    "scoped_merge_protected_rows": owner_jobs.SCOPED_MERGE_PROTECTED_ROWS_SQL,
+    "snapshot_first_load": owner_jobs.SNAPSHOT_FIRST_LOAD_SQL,
+    "declared_schema_load": owner_jobs.DECLARED_SCHEMA_LOAD_SQL,
+    "snapshot_load_scoped": owner_jobs.SNAPSHOT_LOAD_SCOPED_SQL,
     "duplicate_line_report": quality_jobs.DUPLICATE_LINE_REPORT_SQL,
     "dimension_ref_check": quality_jobs.DIMENSION_REF_CHECK_SQL,
     "table_scan": quality_jobs.TABLE_SCAN_SQL,
@@ -40,6 +45,11 @@ QUERIES: dict[str, str] = {
     "recon_column_counts": recon_jobs.RECON_COLUMN_COUNTS_SQL,
     "recon_summary": recon_jobs.RECON_SUMMARY_SQL,
     "late_record_report": report_jobs.LATE_RECORD_REPORT_SQL,
+    "report_load_reps": report_jobs.REPORT_LOAD_REPS_SQL,
+    "stage_overwrite": report_jobs.STAGE_OVERWRITE_SQL,
+    "reconcile_sell_out": report_jobs.RECONCILE_SELL_OUT_SQL,
+    "reconcile_stocks": report_jobs.RECONCILE_STOCKS_SQL,
+    "partition_diff_after_load": report_jobs.PARTITION_DIFF_AFTER_LOAD_SQL,
     "day_count_recon": report_jobs.DAY_COUNT_RECON_SQL,
     "table_evolve": recon_jobs.TABLE_EVOLVE_SQL,
     "csv_export": recon_jobs.CSV_EXPORT_SQL,

@@ -448,3 +448,68 @@ DAY_COUNT_RECON_SQL = "\nUNION ALL\n".join(
     f"source_records - coalesce(target_rows, 0) AS difference FROM src LEFT JOIN tgt USING (day))"
     for r in DATED_ROUTES
 )
+
+REPORT_LOAD_REPS_SQL = _route_records_sql("emp") + f""", valid AS (SELECT {_converted_sql("emp")} FROM checked WHERE reason IS NULL)
+SELECT *, 'run-0001' AS tech_executor_run_id, 'act-0001' AS tech_processor_run_id,
+       TIMESTAMPTZ '2026-01-01 06:00:00+00' AS tech_processing_datetime,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS tech_business_datetime
+FROM valid
+"""
+
+STAGE_OVERWRITE_SQL = _route_records_sql("stocks") + f""", valid AS (SELECT {_converted_sql("stocks")} FROM checked WHERE reason IS NULL)
+SELECT *, 'run-0001' AS tech_executor_run_id, 'act-0001' AS tech_processor_run_id,
+       TIMESTAMPTZ '2026-01-01 06:00:00+00' AS tech_processing_datetime,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS tech_business_datetime
+FROM valid
+"""
+
+
+def _multiset_sql(route: str, keys: list[str], values: list[str]) -> str:
+    """One-row multiset comparison of a route's in-window records with the table's
+    rows of the run's window, keys matched NULL-safely."""
+    table = ROUTE_TABLES[route].name
+    cols = ", ".join(keys + values)
+    key_t = ", ".join(keys)
+    return _valid_sql(route) + f""", src AS (
+  SELECT {cols} FROM valid
+  WHERE TRY_CAST(substr(day, 1, 10) AS DATE) BETWEEN CAST(dt_start AS DATE) AND CAST(dt_end AS DATE)),
+tgt AS (
+  SELECT {cols} FROM {table}
+  WHERE TRY_CAST(substr(day, 1, 10) AS DATE) BETWEEN DATE '2025-12-22' AND DATE '2025-12-31'),
+sg AS (SELECT {cols}, count(*) AS n FROM src GROUP BY ALL),
+tg AS (SELECT {cols}, count(*) AS n FROM tgt GROUP BY ALL),
+rows_ AS (
+  SELECT {", ".join(f"coalesce(sg.{c}, tg.{c}) AS {c}" for c in keys)},
+         coalesce(sg.n, 0) AS s, coalesce(tg.n, 0) AS t
+  FROM sg FULL JOIN tg ON {" AND ".join(f"sg.{c} IS NOT DISTINCT FROM tg.{c}" for c in keys + values)}),
+per_key AS (SELECT {key_t}, sum(s) AS s_rows, sum(t) AS t_rows, bool_or(s <> t) AS mismatch FROM rows_ GROUP BY ALL),
+agg AS (
+  SELECT CAST(coalesce(sum(s_rows), 0) AS BIGINT) AS source_rows, CAST(coalesce(sum(t_rows), 0) AS BIGINT) AS target_rows,
+         count(*) FILTER (WHERE s_rows > 0 AND t_rows = 0) AS source_only_keys,
+         count(*) FILTER (WHERE t_rows > 0 AND s_rows = 0) AS target_only_keys,
+         count(*) FILTER (WHERE s_rows > 1 OR t_rows > 1) AS duplicate_keys,
+         count(*) FILTER (WHERE s_rows > 0 AND t_rows > 0 AND mismatch) AS differing_keys
+  FROM per_key)
+SELECT *, source_only_keys = 0 AND target_only_keys = 0 AND duplicate_keys = 0 AND differing_keys = 0 AS "match" FROM agg
+"""
+
+
+RECONCILE_SELL_OUT_SQL = _multiset_sql("sales", list(SELL_OUT.key), ["day", "qty", "sum"])
+RECONCILE_STOCKS_SQL = _multiset_sql("stocks", list(STOCK_LEVELS.key), ["qty", "sum", "liters", "promoid"])
+
+PARTITION_DIFF_AFTER_LOAD_SQL = (
+    "WITH after AS ("
+    + REPORT_LOAD_SALES_SQL
+    + """),
+b AS (SELECT day, buyerid, outletref, docref, productid, doctypeid, empref, qty, sum, count(*) AS n FROM sell_out GROUP BY ALL),
+a AS (SELECT day, buyerid, outletref, docref, productid, doctypeid, empref, qty, sum, count(*) AS n FROM after GROUP BY ALL),
+j AS (
+  SELECT coalesce(b.day, a.day) AS day, coalesce(b.n, 0) AS bn, coalesce(a.n, 0) AS an
+  FROM b FULL JOIN a ON b.day = a.day AND b.buyerid IS NOT DISTINCT FROM a.buyerid
+   AND b.outletref IS NOT DISTINCT FROM a.outletref AND b.docref IS NOT DISTINCT FROM a.docref
+   AND b.productid IS NOT DISTINCT FROM a.productid AND b.doctypeid IS NOT DISTINCT FROM a.doctypeid
+   AND b.empref IS NOT DISTINCT FROM a.empref AND b.qty IS NOT DISTINCT FROM a.qty AND b.sum IS NOT DISTINCT FROM a.sum)
+SELECT day, CAST(sum(bn) AS BIGINT) AS before_rows, CAST(sum(an) AS BIGINT) AS after_rows, bool_and(bn = an) AS same
+FROM j GROUP BY day
+"""
+)
