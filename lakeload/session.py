@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up locally only when unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="lakeload-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

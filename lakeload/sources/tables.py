@@ -167,3 +167,43 @@ def evolve_table(spark: SparkSession, path: str, newer: StructType) -> DataFrame
     stored = spark.read.parquet(path)
     evolve(stored, newer)
     return read_table(spark, path, newer)
+
+
+def create_table_sql(spec: TableSpec, name: str, location: str | None = None) -> str:
+    """``CREATE TABLE IF NOT EXISTS`` for a declared table, Parquet, partitioned as
+    declared; not-null columns are declared NOT NULL."""
+    from lakeload.specs import AUDIT_DDL, ddl_fields
+
+    cols = []
+    for n, t in ddl_fields(spec.ddl + (", " + AUDIT_DDL if spec.audit else "")):
+        cols.append(f"`{n}` {t}{' NOT NULL' if n in spec.not_null else ''}")
+    sql = f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet"
+    if spec.partition_by:
+        sql += f" PARTITIONED BY ({', '.join(spec.partition_by)})"
+    if location:
+        sql += f" LOCATION '{location}'"
+    return sql
+
+
+def provision(spark: SparkSession, spec: TableSpec, path: str) -> bool:
+    """Create an empty table at ``path`` with the declared schema and partitioning
+    unless one exists; returns True when it was created."""
+    if path_exists(spark, path):
+        return False
+    empty = spark.createDataFrame([], spec.schema)
+    w = empty.write.mode("errorifexists")
+    if spec.partition_by:
+        w = w.partitionBy(*spec.partition_by)
+    w.parquet(path)
+    return True
+
+
+def append_aligned(spark: SparkSession, df: DataFrame, spec: TableSpec, path: str) -> None:
+    """Append rows held to the declared schema (types, order, not-null)."""
+    from lakeload.operators.schema import align
+
+    aligned = align(df, spec.schema, where=spec.name)
+    w = (cluster_for_write(aligned, spec.partition_by) if spec.partition_by else aligned).write.mode("append")
+    if spec.partition_by:
+        w = w.partitionBy(*spec.partition_by)
+    w.parquet(path)

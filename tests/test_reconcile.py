@@ -37,3 +37,16 @@ def test_multiset_per_key(spark):
         "source_rows": 4, "target_rows": 3, "source_only_keys": 1, "target_only_keys": 1,
         "duplicate_keys": 1, "differing_keys": 2, "match": False,
     }
+
+
+def test_provisioned_table_keeps_declared_schema(spark, tmp_path):
+    from lakeload.sources import tables
+    from lakeload.specs import TableSpec
+
+    spec = TableSpec("t", "day string, n int", partition_by=("day",), not_null=("day",))
+    path = str(tmp_path / "t")
+    assert tables.provision(spark, spec, path) and not tables.provision(spark, spec, path)
+    rows = spark.createDataFrame([("2025-12-22T00:00:00.000Z", "1")], "day string, n string")
+    tables.append_aligned(spark, rows.select("n", "day"), TableSpec("t", "day string, n int", partition_by=("day",), audit=False), path + "_b")
+    assert tables.read_table(spark, path, spec).columns == spec.columns
+    assert "PARTITIONED BY (day)" in tables.create_table_sql(spec, "t") and "`day` string NOT NULL" in tables.create_table_sql(spec, "t")
