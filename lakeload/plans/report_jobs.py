@@ -513,3 +513,18 @@ SELECT day, CAST(sum(bn) AS BIGINT) AS before_rows, CAST(sum(an) AS BIGINT) AS a
 FROM j GROUP BY day
 """
 )
+
+# The fixed part of the run statistics: records and pages each route delivered.
+REPORT_RUN_COUNTS_SQL = """
+WITH p AS (SELECT DISTINCT page_id, tenant, route, page, body FROM report_pages WHERE http_status = 200),
+q AS (
+  SELECT route, tenant, page,
+         CASE WHEN json_type(body::JSON) = 'ARRAY' THEN json_array_length(body::JSON)
+              ELSE json_array_length(body::JSON -> 'data') END AS n,
+         CASE WHEN json_type(body::JSON) = 'OBJECT' THEN CAST(body::JSON ->> 'totalPages' AS INTEGER) END AS total
+  FROM p),
+t AS (SELECT route, tenant, sum(n) AS n, coalesce(max(total), count(DISTINCT page)) AS pages FROM q GROUP BY ALL)
+SELECT 'bronze' AS step, route AS entity_name, CAST(sum(n) AS BIGINT) AS records_count,
+       CAST(sum(pages) AS BIGINT) AS pages_count
+FROM t GROUP BY route
+"""

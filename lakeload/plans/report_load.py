@@ -91,16 +91,6 @@ def pages_for_window(pages: DataFrame, window: Window) -> DataFrame:
     return pages.where(inside)
 
 
-def pages_count(rows: DataFrame) -> DataFrame:
-    """Pages a route spans: per tenant the largest totalPages of its envelope
-    bodies (its count of distinct pages when none has one), summed over tenants.
-    ``rows`` has one row per page at least (records exploded with ``outer``)."""
-    per_tenant = rows.groupBy("tenant").agg(
-        F.coalesce(F.max("total_pages"), F.countDistinct("page")).alias("n")
-    )
-    return per_tenant.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("pages"))
-
-
 def quarantine_frame(checked: DataFrame, run: RunContext) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(
         "route",
@@ -158,10 +148,13 @@ class ReportLoad:
         checked = self.checked_records(pages_for_window(pages, window) if self.route.dated else pages)
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         is_record = F.col("rec").isNotNull()
-        tally = checked.agg(
+        # records, valid records and pages per tenant in one pass; tenants are few
+        per_tenant = checked.groupBy("tenant").agg(
             F.count(F.when(is_record, 1)).alias("records"),
             F.count(F.when(is_record & F.col("reason").isNull(), 1)).alias("valid"),
-        ).first()
+            F.coalesce(F.max("total_pages"), F.countDistinct("page")).alias("pages"),
+        ).collect()
+        tally = {k: sum(r[k] for r in per_tenant) for k in ("records", "valid", "pages")}
         if tally["records"] == 0:
             checked.unpersist()
             raise EmptyReport(f"route {self.route.route}: the report holds no records")
@@ -171,13 +164,12 @@ class ReportLoad:
             )
         staged = self.stage(checked)
         self.publish(staged)
-        n_pages = pages_count(checked).first()["pages"]
         checked.unpersist()
         target_rows, target_bytes = tables.rows_and_bytes(self.spark, self.route.target_path, self.route.spec)
         return ReportOutcome(
             self.route.route,
             tally["records"],
-            int(n_pages or 0),
+            int(tally["pages"] or 0),
             tally["valid"],
             tally["records"] - tally["valid"],
             target_rows,
