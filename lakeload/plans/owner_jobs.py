@@ -430,10 +430,15 @@ def _joined_sql(compare: str) -> str:
 """
 
 
-def _current_after_sql(compare: str) -> str:
+def _current_after_sql(compare: str, k: int = 2) -> str:
     take = "change IN ('Insert', 'Update')"
     biz = ", ".join(f"CASE WHEN {take} THEN s_{n} ELSE c_{n} END AS {n}" for n in _OWN)
-    new = ["'run-0002'", "'act-0002'", "TIMESTAMPTZ '2026-01-02 06:00:00+00'", "TIMESTAMPTZ '2026-01-02 00:00:00+00'"]
+    new = [
+        f"'run-{k:04d}'",
+        f"'act-{k:04d}'",
+        f"TIMESTAMPTZ '2026-01-{k:02d} 06:00:00+00'",
+        f"TIMESTAMPTZ '2026-01-{k:02d} 00:00:00+00'",
+    ]
     stamps = ", ".join(f"CASE WHEN {take} THEN {v} ELSE c_{a} END AS {a}" for v, a in zip(new, AUDIT_COLUMNS))
     return _joined_sql(compare) + f"SELECT {biz}, {stamps} FROM j WHERE {take} OR (c_id IS NOT NULL AND change <> 'Delete')"
 
@@ -451,6 +456,9 @@ SNAPSHOT_HISTORY_OWNERS_SQL = _history_sql("all")
 SNAPSHOT_LOAD_TRACKING_SQL = _current_after_sql("tracking")
 HISTORY_IMAGES_TRACKING_SQL = _history_sql("tracking")
 SNAPSHOT_LOAD_RERUN_SQL = SNAPSHOT_LOAD_OWNERS_SQL
+# After loading the snapshot, rolling back and loading it again, rows that differ
+# from the original table carry the last run's stamps.
+SNAPSHOT_SEQUENCE_REPLAY_SQL = _current_after_sql("all", k=4)
 SNAPSHOT_LOAD_RETRY_SQL = SNAPSHOT_HISTORY_OWNERS_SQL
 
 SNAPSHOT_QUARANTINE_SQL = """

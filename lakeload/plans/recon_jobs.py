@@ -231,3 +231,58 @@ SELECT *, source_only_keys = 0 AND target_only_keys = 0 AND duplicate_keys = 0 A
           AND differing_cells = 0 AS "match"
 FROM agg
 """
+
+
+def _missing_rows_sql() -> str:
+    src_cols = ", ".join(
+        "CAST(curname AS VARCHAR) AS curname" if n == "curname" else n for n in DISTRIBUTORS.business_columns
+    )
+    tgt_cols = ", ".join(f"CAST({n} AS VARCHAR) AS {n}" for n in DISTRIBUTORS.business_columns)
+    return f"""
+WITH sk AS (SELECT DISTINCT {_SOURCE_KEY_SQL} AS k FROM distributor_extract WHERE {_SOURCE_KEY_SQL} IS NOT NULL),
+tk AS (SELECT DISTINCT buyerid AS k FROM distributors)
+SELECT 'source' AS side, {src_cols} FROM distributor_extract
+WHERE {_SOURCE_KEY_SQL} IS NULL OR {_SOURCE_KEY_SQL} NOT IN (SELECT k FROM tk)
+UNION ALL
+SELECT 'target', {tgt_cols} FROM distributors WHERE buyerid NOT IN (SELECT k FROM sk)
+"""
+
+
+RECON_MISSING_ROWS_SQL = _missing_rows_sql()
+
+
+def _reps_cells_sql(table: str, key: str) -> str:
+    parts = []
+    for n in SALES_REPS.business_columns:
+        if n == "empref":
+            continue
+        shown = _strip_sql(f"CAST({n} AS VARCHAR)")
+        cmp = _canon_sql(shown) if n == "buyerid" else shown
+        parts.append(f"SELECT {key} AS empref, '{n}' AS \"column\", {cmp} AS cmp FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_EMP_RECORDS_SQL = """
+WITH p AS (SELECT DISTINCT page_id, body FROM report_pages WHERE http_status = 200 AND route = 'emp'),
+a AS (SELECT CASE WHEN json_type(body::JSON) = 'ARRAY' THEN body::JSON ELSE body::JSON -> 'data' END AS arr FROM p),
+recs AS (SELECT arr -> CAST(o AS INTEGER) AS rec FROM a, unnest(range(CAST(json_array_length(arr) AS BIGINT))) t(o)),
+src AS (SELECT rec ->> 'empref' AS empref, rec ->> 'buyerid' AS buyerid, rec ->> 'salerepname' AS salerepname,
+               rec ->> 'supervisorname' AS supervisorname, rec ->> 'salereptype' AS salereptype FROM recs)
+"""
+
+RECONCILE_REPS_SQL = _EMP_RECORDS_SQL + f""", s AS ({_reps_cells_sql("src", _strip_sql("empref"))}),
+t AS ({_reps_cells_sql("sales_reps", _strip_sql("empref"))}),
+diff AS (SELECT DISTINCT s.empref, s."column", s.cmp, t.cmp FROM s JOIN t USING (empref, "column")
+         WHERE s.empref IS NOT NULL AND s.cmp IS DISTINCT FROM t.cmp),
+sk AS (SELECT {_strip_sql("empref")} AS k, count(*) AS n FROM src WHERE {_strip_sql("empref")} IS NOT NULL GROUP BY 1),
+tk AS (SELECT {_strip_sql("empref")} AS k, count(*) AS n FROM sales_reps GROUP BY 1),
+keys AS (SELECT coalesce(sk.n, 0) AS sn, coalesce(tk.n, 0) AS tn FROM sk FULL JOIN tk ON sk.k = tk.k),
+agg AS (
+  SELECT (SELECT count(*) FROM src) AS source_rows, (SELECT count(*) FROM sales_reps) AS target_rows,
+         count(*) FILTER (WHERE sn > 0 AND tn = 0) AS source_only_keys,
+         count(*) FILTER (WHERE tn > 0 AND sn = 0) AS target_only_keys,
+         count(*) FILTER (WHERE sn > 1 OR tn > 1) AS duplicate_keys,
+         (SELECT count(*) FROM diff) AS differing_cells
+  FROM keys)
+SELECT *, source_only_keys = 0 AND target_only_keys = 0 AND duplicate_keys = 0 AND differing_cells = 0 AS "match" FROM agg
+"""

@@ -27,6 +27,10 @@ QUERIES: dict[str, str] = {
     "snapshot_first_load": owner_jobs.SNAPSHOT_FIRST_LOAD_SQL,
     "declared_schema_load": owner_jobs.DECLARED_SCHEMA_LOAD_SQL,
     "snapshot_load_scoped": owner_jobs.SNAPSHOT_LOAD_SCOPED_SQL,
+    "snapshot_sequence_replay": owner_jobs.SNAPSHOT_SEQUENCE_REPLAY_SQL,
+    "record_contract": report_jobs.RECORD_CONTRACT_SQL,
+    "recon_missing_rows": recon_jobs.RECON_MISSING_ROWS_SQL,
+    "reconcile_reps": recon_jobs.RECONCILE_REPS_SQL,
     "duplicate_line_report": quality_jobs.DUPLICATE_LINE_REPORT_SQL,
     "dimension_ref_check": quality_jobs.DIMENSION_REF_CHECK_SQL,
     "table_scan": quality_jobs.TABLE_SCAN_SQL,

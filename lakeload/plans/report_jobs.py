@@ -528,3 +528,18 @@ SELECT 'bronze' AS step, route AS entity_name, CAST(sum(n) AS BIGINT) AS records
        CAST(sum(pages) AS BIGINT) AS pages_count
 FROM t GROUP BY route
 """
+
+
+def _contract_sql(route: str) -> str:
+    keys = "[" + ", ".join(f"'{n}'" for n, _ in ddl_fields(ROUTE_TABLES[route].ddl)) + "]"
+    return (
+        _route_records_sql(route)
+        + f""", v AS (
+  SELECT unnest(list_filter({keys}, lambda k: NOT list_contains(json_keys(rec), k))) AS "column", 'missing' AS kind FROM recs
+  UNION ALL
+  SELECT unnest(list_filter(json_keys(rec), lambda k: NOT list_contains({keys}, k))), 'extra' FROM recs)
+SELECT '{route}' AS route, "column", kind, count(*) AS records FROM v GROUP BY ALL"""
+    )
+
+
+RECORD_CONTRACT_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({_contract_sql(r)})" for r in ROUTE_TABLES)
