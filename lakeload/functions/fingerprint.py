@@ -15,17 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, TimestampType
 
-from lakeload.functions.text import timestamp_text
+from lakeload.functions.text import timestamp_text, utc_text
 
 
 def column_text(df: DataFrame, name: str, fraction: bool = True) -> Column:
     """Text form of a column for hashing: strings as stored, booleans true/false,
-    timestamps 'yyyy-MM-dd HH:mm:ss' in the session zone (UTC), followed by
+    timestamps 'yyyy-MM-dd HH:mm:ss' in UTC, followed by
     '.ffffff' when ``fraction`` is set and the value has a fraction."""
     dtype = df.schema[name].dataType
     c = F.col(f"`{name}`")
     if isinstance(dtype, TimestampType):
-        return timestamp_text(c) if fraction else F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return timestamp_text(c) if fraction else utc_text(c, "yyyy-MM-dd HH:mm:ss")
     if isinstance(dtype, BooleanType):
         return F.when(c, F.lit("true")).when(~c, F.lit("false"))
     return c.cast("string")

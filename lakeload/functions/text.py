@@ -65,11 +65,23 @@ def value_text(c: Column, dtype: DataType) -> Column:
     return c.cast("string")
 
 
+def _session_zone() -> str:
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    return active.conf.get("spark.sql.session.timeZone") if active is not None else "UTC"
+
+
+def utc_text(c: Column, pattern: str) -> Column:
+    """Format a timestamp as UTC wall time, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(c, _session_zone()), pattern)
+
+
 def timestamp_text(c: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' in the session zone, with '.ffffff' only when fractional."""
-    base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    """'yyyy-MM-dd HH:mm:ss' in UTC, with '.ffffff' only when fractional."""
+    base = utc_text(c, "yyyy-MM-dd HH:mm:ss")
     micros = F.unix_micros(c) % 1_000_000
-    frac = F.date_format(c, "SSSSSS")
+    frac = utc_text(c, "SSSSSS")
     return F.when(c.isNull(), F.lit(None).cast("string")).when(
         micros == 0, base
     ).otherwise(F.concat(base, F.lit("."), frac))

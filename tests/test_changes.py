@@ -170,3 +170,17 @@ def test_first_load_creates_the_table_without_history(spark):
     from lakeload.sources.tables import path_exists
 
     assert not path_exists(spark, e.history_path)
+
+
+def test_fingerprint_text_is_utc_in_any_session_zone(spark):
+    from lakeload.functions.fingerprint import fingerprint
+
+    df = spark.createDataFrame([(datetime(2025, 11, 3, 0, 19, 56, tzinfo=timezone.utc),)], "t timestamp")
+    utc = df.select(fingerprint(df, ["t"])).first()[0]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Kyiv")
+        kyiv = df.select(fingerprint(df, ["t"])).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert utc == kyiv
