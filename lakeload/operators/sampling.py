@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.operators.combine import side_by_side
 from lakeload.operators.reconcile import CellReconciliation, _side_values
 
 _BUCKETS = 1_000_000
@@ -42,7 +43,7 @@ def sampled_key_share(rec: CellReconciliation, fraction: float = 0.1, seed: int
     p = F.when(n > 0, F.col("differing_sampled_keys") / n)
     centre = (p + z * z / (2 * n)) / (1 + z * z / n)
     half = z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n)
-    return presence.crossJoin(diff).select(
+    return side_by_side(presence, diff).select(
         F.lit(fraction).alias("fraction"),
         F.col("sampled_keys").cast("bigint"),
         F.col("sampled_shared_keys").cast("bigint"),

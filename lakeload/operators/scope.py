@@ -47,6 +47,10 @@ def in_scope(predicate: Column | None) -> Column:
 
 
 def scope_filter(df: DataFrame, pattern: str | None, parameters: dict | None) -> DataFrame:
-    """Rows of ``df`` in scope; every row when no scope is given."""
+    """Rows of ``df`` in scope; every row when no scope is given.
+
+    The bare predicate goes to ``where`` (which drops NULL like false), so that
+    it can be pushed down to the scan.
+    """
     pred = scope_predicate(pattern, parameters)
-    return df if pred is None else df.where(in_scope(pred))
+    return df if pred is None else df.where(pred)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.fingerprint import framed
 from lakeload.operators import audit
+from lakeload.operators.combine import side_by_side
 from lakeload.operators.quality import dangling_references, distinct_per_group, repeated_lines
 from lakeload.plans.report_jobs import read_loaded, read_pages
 from lakeload.sources import pages as P
@@ -74,7 +75,7 @@ def approx_key_overlap(spark: SparkSession, tables_dir: str, lg_entries: int = 1
     keys = list(SELL_OUT.key)
     s = checked.select(F.theta_sketch_agg(framed(checked, keys), lg_entries).alias("s"))
     t = so.select(F.theta_sketch_agg(framed(so, keys), lg_entries).alias("t"))
-    return s.crossJoin(t).select(
+    return side_by_side(s, t).select(
         F.theta_sketch_estimate("s").cast("bigint").alias("source_keys_est"),
         F.theta_sketch_estimate("t").cast("bigint").alias("target_keys_est"),
         F.theta_sketch_estimate(F.theta_intersection("s", "t")).cast("bigint").alias("shared_keys_est"),
