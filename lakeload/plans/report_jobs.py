@@ -543,3 +543,31 @@ SELECT '{route}' AS route, "column", kind, count(*) AS records FROM v GROUP BY A
 
 
 RECORD_CONTRACT_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({_contract_sql(r)})" for r in ROUTE_TABLES)
+
+# Records of the pages a sequential reader takes. Record text is the page's JSON
+# for the record, so it matches the job's output as JSON values, not as text.
+_SEQUENCE_PAGES_SQL = """
+WITH p AS (SELECT DISTINCT page_id, tenant, page, body FROM report_pages WHERE http_status = 200 AND route = '{route}'),
+e AS (
+  SELECT tenant, page, body::JSON AS j,
+         CASE WHEN json_type(body::JSON) = 'ARRAY' THEN body::JSON ELSE body::JSON -> 'data' END AS arr,
+         TRY_CAST(body::JSON ->> 'currentPage' AS INTEGER) AS cur, TRY_CAST(body::JSON ->> 'totalPages' AS INTEGER) AS tot
+  FROM p),
+r AS (
+  SELECT e.*,
+         (SELECT count(*) FROM e b WHERE b.tenant = e.tenant AND b.page < e.page AND {stop}) AS stops_before,
+         (SELECT count(DISTINCT page) FROM e b WHERE b.tenant = e.tenant AND b.page < e.page) AS pages_before
+  FROM e)
+SELECT tenant, page, CAST(o AS INTEGER) AS ordinal, json(arr -> CAST(o AS INTEGER)) AS record
+FROM r, unnest(range(CAST(json_array_length(arr) AS BIGINT))) t(o)
+WHERE stops_before = 0 AND pages_before = page - 1
+"""
+
+PAGED_SCAN_SQL = _SEQUENCE_PAGES_SQL.format(route="sales", stop="b.cur >= b.tot")
+PAGED_SCAN_UNTIL_EMPTY_SQL = _SEQUENCE_PAGES_SQL.format(route="docs", stop="json_array_length(b.arr) = 0")
+WINDOWED_SCAN_SQL = (
+    "SELECT tenant, page, ordinal, json_extract_string(record, '$.day') AS day, record FROM ("
+    + PAGED_SCAN_SQL
+    + ") s WHERE TRY_CAST(substr(json_extract_string(record, '$.day'), 1, 10) AS DATE) "
+    "BETWEEN DATE '2025-12-25' AND DATE '2025-12-27'"
+)
