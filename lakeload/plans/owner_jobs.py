@@ -186,8 +186,11 @@ def scope_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _load_owners(spark: SparkSession, tables_dir: str, k: int = 2, **options):
+    """Load the snapshot into a copy of the owner table; statistics go to a run log
+    beside the entity's tables."""
     entity = entity_with_current(spark, read_current(spark, tables_dir), **options)
-    outcome = load_snapshot(spark, read_snapshot(spark, tables_dir), entity, run_context(k))
+    log = entity.current_path.rsplit("/", 1)[0] + "/run-log"
+    outcome = load_snapshot(spark, read_snapshot(spark, tables_dir), entity, run_context(k), run_log_path=log)
     return entity, outcome
 
 
@@ -268,12 +271,9 @@ def snapshot_sequence_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statistics row of one owner load, also appended to a run log as a document."""
-    from lakeload.plans.stats import append_run_log, stats_document
-
+    """Statistics row of one owner load (the load also appends it to its run log)."""
     _, outcome = _load_owners(spark, tables_dir)
     stats = snapshot_stats(spark, [outcome])
-    append_run_log(spark, stats_document(stats), run_context(2), scratch_path(spark, "run-log"))
     return stats.select(
         "step",
         "entity_name",

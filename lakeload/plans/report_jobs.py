@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeload.operators import audit
 from lakeload.operators.reconcile import multiset_summary
-from lakeload.plans.report_load import ReportLoad, ReportRoute, choose_window
+from lakeload.plans.report_load import ReportLoad, ReportRoute, choose_window, load_report
 from lakeload.plans.stats import append_run_log, report_stats, stats_document
 from lakeload.session import scratch_path
 from lakeload.sources import pages as P
@@ -56,8 +56,10 @@ def target_rows(spark: SparkSession, route: ReportRoute) -> DataFrame:
 
 
 def _load(spark: SparkSession, tables_dir: str, route: str) -> DataFrame:
+    """One route's load into a copy of its table, statistics appended to a run log."""
     r = route_target(spark, tables_dir, route)
-    run_route(spark, read_pages(spark, tables_dir), r)
+    log = scratch_path(spark, "run-log")
+    load_report(spark, read_pages(spark, tables_dir), [r], RUN, REQUESTED_START, REQUESTED_END, RUN_DATE, log)
     return target_rows(spark, r)
 
 

@@ -188,10 +188,16 @@ def load_report(
     requested_start: str | None = None,
     requested_end: str | None = None,
     run_date: str | date | None = None,
+    run_log_path: str | None = None,
 ) -> list[ReportOutcome]:
-    """Load several routes in order; the first failure stops the run."""
+    """Load several routes in order; the first failure stops the run. With a run
+    log, the run's statistics are appended to it as one document."""
     out = []
     for r in routes:
         out.append(ReportLoad(spark, r, run).run(pages, requested_start, requested_end, run_date))
+    if run_log_path:
+        from lakeload.plans.stats import append_run_log, report_stats, stats_document
+
+        append_run_log(spark, stats_document(report_stats(spark, out)), run, run_log_path)
     return out
 

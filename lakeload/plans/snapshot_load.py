@@ -193,9 +193,17 @@ class SnapshotLoad:
         )
 
 
-def load_snapshot(spark: SparkSession, snapshot: DataFrame, entity: SnapshotEntity, run: RunContext) -> SnapshotOutcome:
-    """Run one snapshot load; see :class:`SnapshotLoad`."""
-    return SnapshotLoad(spark, entity, run).run(snapshot)
+def load_snapshot(
+    spark: SparkSession, snapshot: DataFrame, entity: SnapshotEntity, run: RunContext, run_log_path: str | None = None
+) -> SnapshotOutcome:
+    """Run one snapshot load; see :class:`SnapshotLoad`. With a run log, the
+    load's statistics are appended to it as one document."""
+    outcome = SnapshotLoad(spark, entity, run).run(snapshot)
+    if run_log_path:
+        from lakeload.plans.stats import append_run_log, snapshot_stats, stats_document
+
+        append_run_log(spark, stats_document(snapshot_stats(spark, [outcome])), run, run_log_path)
+    return outcome
 
 
 def load_entities(
