@@ -286,3 +286,20 @@ agg AS (
   FROM keys)
 SELECT *, source_only_keys = 0 AND target_only_keys = 0 AND duplicate_keys = 0 AND differing_cells = 0 AS "match" FROM agg
 """
+
+
+def _whole_number_sql(col: str, sql_type: str) -> str:
+    return f"CAST(TRY_CAST({_strip_sql(col)} AS DECIMAL(38, 10)) AS {sql_type})"
+
+
+DIMENSION_FULL_REPLACE_SQL = (
+    "SELECT "
+    + ", ".join(
+        _whole_number_sql(n, "BIGINT" if n == "buyerid" else "INTEGER") + f" AS {n}" if n in DISTRIBUTOR_NUMBERS else n
+        for n in DISTRIBUTORS.business_columns
+    )
+    + """, 'run-0001' AS tech_executor_run_id, 'act-0001' AS tech_processor_run_id,
+       TIMESTAMPTZ '2026-01-01 06:00:00+00' AS tech_processing_datetime,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS tech_business_datetime
+FROM distributor_extract"""
+)

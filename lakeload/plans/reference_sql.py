@@ -30,6 +30,7 @@ QUERIES: dict[str, str] = {
     "snapshot_sequence_replay": owner_jobs.SNAPSHOT_SEQUENCE_REPLAY_SQL,
     "record_contract": report_jobs.RECORD_CONTRACT_SQL,
     "recon_missing_rows": recon_jobs.RECON_MISSING_ROWS_SQL,
+    "dimension_full_replace": recon_jobs.DIMENSION_FULL_REPLACE_SQL,
     "reconcile_reps": recon_jobs.RECONCILE_REPS_SQL,
     "duplicate_line_report": quality_jobs.DUPLICATE_LINE_REPORT_SQL,
     "dimension_ref_check": quality_jobs.DIMENSION_REF_CHECK_SQL,
