@@ -303,3 +303,14 @@ DIMENSION_FULL_REPLACE_SQL = (
        TIMESTAMPTZ '2026-01-01 00:00:00+00' AS tech_business_datetime
 FROM distributor_extract"""
 )
+
+RECON_COLUMNS_SQL = """
+WITH s AS (SELECT column_name AS c FROM information_schema.columns
+           WHERE table_name = 'distributor_extract' AND column_name <> '_'),
+t AS (SELECT column_name AS c FROM information_schema.columns
+      WHERE table_name = 'distributors' AND column_name NOT IN
+            ('tech_executor_run_id', 'tech_processor_run_id', 'tech_processing_datetime', 'tech_business_datetime', '_'))
+SELECT c AS "column", 'source' AS side FROM s WHERE c NOT IN (SELECT c FROM t)
+UNION ALL
+SELECT c, 'target' FROM t WHERE c NOT IN (SELECT c FROM s)
+"""

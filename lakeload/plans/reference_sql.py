@@ -4,7 +4,7 @@ Each statement is DuckDB SQL over views named like the tables; it states what
 its job returns so that tests can compare the two on the same tables.
 """
 
-from lakeload.plans import owner_jobs, quality_jobs, recon_jobs, report_jobs
+from lakeload.plans import owner_jobs, quality_jobs, recon_jobs, report_jobs, table_jobs
 
 QUERIES: dict[str, str] = {
     "change_classification": owner_jobs.CHANGE_CLASSIFICATION_SQL,
@@ -31,6 +31,8 @@ QUERIES: dict[str, str] = {
     "record_contract": report_jobs.RECORD_CONTRACT_SQL,
     "recon_missing_rows": recon_jobs.RECON_MISSING_ROWS_SQL,
     "dimension_full_replace": recon_jobs.DIMENSION_FULL_REPLACE_SQL,
+    "recon_columns": recon_jobs.RECON_COLUMNS_SQL,
+    "table_provision": table_jobs.TABLE_PROVISION_SQL,
     "reconcile_reps": recon_jobs.RECONCILE_REPS_SQL,
     "duplicate_line_report": quality_jobs.DUPLICATE_LINE_REPORT_SQL,
     "dimension_ref_check": quality_jobs.DIMENSION_REF_CHECK_SQL,
