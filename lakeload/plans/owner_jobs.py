@@ -527,3 +527,28 @@ def _scoped_current_sql() -> str:
 
 
 SNAPSHOT_LOAD_SCOPED_SQL = _scoped_current_sql()
+
+
+def _second_run_history_sql() -> str:
+    """History of loading the original rows back into the table the first load left."""
+    cols = [n for n in _OWN if n != "id"]
+    same = "(" + ", ".join(f"c.{n}" for n in cols) + ") IS NOT DISTINCT FROM (" + ", ".join(f"s.{n}" for n in cols) + ")"
+    biz = ", ".join(f"c.{n}" for n in _OWN)
+    stamps = (
+        "'run-0003' AS tech_executor_run_id, 'act-0003' AS tech_processor_run_id, "
+        "TIMESTAMPTZ '2026-01-03 06:00:00+00' AS tech_processing_datetime, "
+        "TIMESTAMPTZ '2026-01-03 00:00:00+00' AS tech_business_datetime"
+    )
+    orig = ", ".join(f"c.{a} AS {a}_original" for a in AUDIT_COLUMNS)
+    return f"""
+WITH after_first AS ({SNAPSHOT_LOAD_OWNERS_SQL}),
+j AS (
+  SELECT c.*, CASE WHEN s.id IS NULL THEN 'Delete' WHEN {same} THEN 'Unchanged' ELSE 'Update' END AS change
+  FROM after_first c LEFT JOIN owner_current s ON c.id = s.id)
+SELECT {biz}, {stamps}, {orig}, c.change AS tech_operation_type FROM j c WHERE c.change IN ('Update', 'Delete')
+"""
+
+
+HISTORY_APPEND_TWO_RUNS_SQL = (
+    "SELECT * FROM (" + SNAPSHOT_HISTORY_OWNERS_SQL + ") first_run\nUNION ALL\nSELECT * FROM (" + _second_run_history_sql() + ") second_run"
+)
