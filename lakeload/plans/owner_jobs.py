@@ -552,3 +552,14 @@ SELECT {biz}, {stamps}, {orig}, c.change AS tech_operation_type FROM j c WHERE c
 HISTORY_APPEND_TWO_RUNS_SQL = (
     "SELECT * FROM (" + SNAPSHOT_HISTORY_OWNERS_SQL + ") first_run\nUNION ALL\nSELECT * FROM (" + _second_run_history_sql() + ") second_run"
 )
+
+# The fixed part of a snapshot load's statistics: records received and outcomes by id.
+SNAPSHOT_RUN_COUNTS_SQL = f"""
+WITH c AS ({CHANGE_CLASSIFICATION_SQL})
+SELECT 'bronzeStg' AS step, 'owner' AS entity_name, (SELECT count(*) FROM owner_snapshot) AS records_count,
+       count(*) FILTER (WHERE change = 'Insert') AS inserted, count(*) FILTER (WHERE change = 'Update') AS updated,
+       count(*) FILTER (WHERE change = 'Delete') AS deleted, count(*) FILTER (WHERE change = 'Unchanged') AS unchanged,
+       count(*) FILTER (WHERE change = 'Quarantined')
+         + (SELECT CAST(count(*) > 0 AS INTEGER) FROM owner_snapshot WHERE id IS NULL) AS quarantined
+FROM c
+"""

@@ -19,3 +19,14 @@ def test_stats_document_nests_by_system_schema_entity(spark, sf_dir):
     doc = json.loads(log[0]["stats"])
     entities = doc[0]["bySystem"][0]["bySchema"][0]["byEntity"]
     assert doc[0]["step"] == "bronze" and sorted(e["entityName"] for e in entities) == ["docs", "emp", "sales", "stocks"]
+
+
+def test_snapshot_run_counts(spark, data_root):
+    from lakeload.plans import owner_jobs
+
+    for scale in ("sf0.01", "odd"):
+        tables_dir = f"{data_root}/{scale}"
+        stats = owner_jobs.snapshot_run_stats(spark, tables_dir)
+        fixed = stats.select("step", "entity_name", "records_count", "inserted", "updated", "deleted", "unchanged", "quarantined")
+        assert_same(fixed, owner_jobs.SNAPSHOT_RUN_COUNTS_SQL, tables_dir)
+        assert stats.where("end_utc < start_utc").count() == 0
