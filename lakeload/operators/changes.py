@@ -101,17 +101,23 @@ def prepare_snapshot(snapshot: DataFrame, keys: Sequence[str], scope: Column | N
     return PreparedSnapshot(keyed, null_rows, cols, keys, scope is not None)
 
 
-def quarantine_records(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
+def quarantine_records(
+    snapshot: DataFrame, keys: Sequence[str], prepared: PreparedSnapshot | None = None
+) -> DataFrame:
     """Distinct refused records with ``reason``: ``null_key`` or ``conflicting_key``
-    (every differing variant of a conflicting key is listed)."""
+    (every differing variant of a conflicting key is listed). A snapshot already
+    prepared supplies its conflicting keys, saving a grouping of the records."""
     keys = list(keys)
     cols = list(snapshot.columns)
     distinct_rows = snapshot.withColumn("_fp", fingerprint(snapshot, cols)).dropDuplicates(["_fp"])
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | _q(k).isNull()
-    counted = distinct_rows.where(~null_key).groupBy(*[_q(k) for k in keys]).agg(F.count("*").alias("_variants"))
-    conflicting = counted.where(F.col("_variants") > 1).select(*keys)
+    if prepared is not None:
+        conflicting = prepared.quarantined_keys()
+    else:
+        counted = distinct_rows.where(~null_key).groupBy(*[_q(k) for k in keys]).agg(F.count("*").alias("_variants"))
+        conflicting = counted.where(F.col("_variants") > 1).select(*keys)
     conflicts = distinct_rows.join(conflicting, on=keys, how="left_semi").select(
         *[_q(c) for c in cols], F.lit("conflicting_key").alias("reason")
     )

@@ -145,10 +145,10 @@ class SnapshotLoad:
     def publish(self) -> None:
         tables.replace_by_swap(self.spark, self.plan.new_current(), self.entity.current_path)
 
-    def write_quarantine(self, typed: DataFrame, current: DataFrame | None) -> None:
+    def write_quarantine(self, typed: DataFrame, prepared) -> None:
         if not self.entity.quarantine_path:
             return
-        q = quarantine_records(typed, self.entity.keys)
+        q = quarantine_records(typed, self.entity.keys, prepared)
         if self.entity.scope is not None:
             outside = typed.where(~in_scope(self.entity.scope)).select(
                 *typed.columns, F.lit("out_of_scope").alias("reason")
@@ -162,7 +162,7 @@ class SnapshotLoad:
         staged = self.stage(snapshot)
         current = self.current()
         prepared, typed = self.prepare(staged, current)
-        self.write_quarantine(typed, current)
+        self.write_quarantine(typed, prepared)
         if current is None:
             first = audit.stamp(prepared.clean(), self.run_ctx, first=False)
             tables.overwrite(first, self.entity.current_path)

@@ -27,3 +27,12 @@ def test_rebuilt_state_equals_the_original_table(spark, sf_dir):
     rebuilt = owner_jobs.history_as_of(spark, sf_dir)
     original = owner_jobs.read_current(spark, sf_dir)
     assert sorted(map(tuple, rebuilt.collect()), key=repr) == sorted(map(tuple, original.collect()), key=repr)
+
+
+def test_load_writes_its_quarantine(spark, sf_dir):
+    from collections import Counter
+
+    entity, _ = owner_jobs._load_owners(spark, sf_dir)
+    written = Counter(r["reason"] for r in spark.read.parquet(entity.quarantine_path).collect())
+    expected = Counter(r["reason"] for r in owner_jobs.snapshot_quarantine(spark, sf_dir).collect())
+    assert written == expected and written
