@@ -34,14 +34,21 @@ def build_session(master: str = "local[*]", app: str = "lakeload", shuffle_parti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up locally only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder, registered once and then reused.
+
+    Spark registers ``spark.checkpoint.dir`` itself when the context starts. A local
+    session without that setting gets a fresh temporary folder on first use.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
-        root = tempfile.mkdtemp(prefix="lakeload-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
+            root = tempfile.mkdtemp(prefix="lakeload-")
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir() or root
     return root.rstrip("/")
 
 
