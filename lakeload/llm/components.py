@@ -1,0 +1,47 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeload.llm.tables import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for every node of the links ``a`` to ``b``.
+
+    Each round draws a new random order and merges every node into the neighbour that
+    comes first in it, so chains shrink as fast as stars. Links within a merged node
+    vanish; the rounds end when none is left, after a number that grows with the
+    logarithm of the longest chain. A component is named by one of its nodes.
+    """
+    left = materialize(links.select("a", "b").filter("a <> b").distinct(), "links")
+    labels = None
+    turn = 0
+    while not left.isEmpty():
+        turn += 1
+        both = left.union(left.select("b", "a"))
+        place = F.struct(F.xxhash64(F.lit(turn), "b"), "b")
+        own = F.struct(F.xxhash64(F.lit(turn), "a"), "a")
+        first = F.min(place).alias("first")
+        merged = both.groupBy("a").agg(first).select("a", F.least(own, F.col("first").cast("struct<col1:bigint,a:bigint>"))["a"].alias("into"))
+        merged = materialize(merged, "merged")
+        if labels is None:
+            labels = merged.select(F.col("a").alias("node"), F.col("into").alias("component"))
+        else:
+            labels = labels.join(merged, labels["component"] == merged["a"], "left").select(
+                "node", F.coalesce("into", "component").alias("component")
+            )
+        labels = materialize(labels, "labels")
+        left = (
+            left.join(merged.withColumnRenamed("into", "a2"), "a")
+            .join(merged.select(F.col("a").alias("b"), F.col("into").alias("b2")), "b")
+            .filter("a2 <> b2")
+            .select(F.col("a2").alias("a"), F.col("b2").alias("b"))
+            .distinct()
+        )
+        left = materialize(left, "links")
+    if labels is None:
+        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return labels
