@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import host_rules, line_dedup, packing, quality_classifier, similarity_join
+from lakeload.llm import bpe, host_rules, html_text, line_dedup, packing, quality_classifier, similarity_join, url_templates
 from lakeload.llm.tables import materialize
 
 #: Documents with a lower quality score are rejected.
 MIN_QUALITY = 0.3
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+VOCABULARY = "word_bpe_49k.json"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -59,3 +61,30 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     measured = materialize(docs.select("doc_id", "source", host_rules.measures(F.col("text")).alias("measures")), "measures")
     judged = host_rules.judge(measured, host_rules.host_rates(measured))
     return judged.select("doc_id", "measures.*", "base_failed", "kept")
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of every text's tokens, and the digest of what they decode to."""
+    vocabulary = bpe.Vocabulary.read(bpe.vocabulary_file(VOCABULARY))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    encoded = bpe.encode_texts(docs, vocabulary).select("doc_id", "ids")
+    decoded = bpe.decode_ids(encoded, vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by the template of its path."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
+    return url_templates.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    found = pages.select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
