@@ -28,15 +28,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.words import utf8
+from lakeload.llm.words import slices, utf8
 
 WORD_END = "</w>"
 #: Stands for the word end while matching; the byte alphabet doesn't use it.
 _END = "\n"
 #: Words kept with their tokens by each worker.
 CACHED_WORDS = 250_000
-#: Documents returned together, which bounds a worker's memory.
-BATCH = 500
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
@@ -226,10 +224,8 @@ def _mapped(df: DataFrame, source: str, target: str, kind: str, convert) -> Data
     """``df`` with a column ``target`` made from ``source``, in small batches."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for start in range(0, len(frame), BATCH):
-                part = frame.iloc[start : start + BATCH]
-                yield part.assign(**{target: [convert(value) for value in part[source]]})
+        for part in slices(frames):
+            yield part.assign(**{target: [convert(value) for value in part[source]]})
 
     kept = [field for field in df.schema.fields if field.name != target]
     schema = df.select(*[f"`{field.name}`" for field in kept]).withColumn(target, F.lit(None).cast(kind)).schema

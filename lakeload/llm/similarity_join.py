@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.components import connected_components
 from lakeload.llm.tables import materialize, summed_table
-from lakeload.llm.words import blocks, ngram_hashes, word_hashes
+from lakeload.llm.words import blocks, ngram_hashes, slices, word_hashes
 
 #: Cells of the table that counts n-grams by hash, and of the one that marks sets to verify.
 COUNT_BITS, MARK_BITS = 18, 24
@@ -85,26 +85,28 @@ def _joined(arrays: Iterator[np.ndarray], size: int = 1 << 20) -> Iterator[np.nd
 
 
 def prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id``, ``node`` (hash of the set), ``size`` and the set's rarest n-grams, by rarity."""
+    """``doc_id``, ``node`` (hash of the set), ``size``, how the set is spread over ranges of
+    hashes, and its rarest n-grams, by rarity."""
     counts = _count_table(docs, n)
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            nodes, sizes, firsts = [], [], []
+        for frame in slices(frames):
+            nodes, sizes, spreads, firsts = [], [], [], []
             for grams in gram_sets(frame["text"], n):
                 size = len(grams)
                 needed = (percent * size + 99) // 100
                 order = np.argsort(counts[(grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], kind="stable")
                 nodes.append(set_hash(grams) if size else 0)
                 sizes.append(size)
+                spreads.append(np.bincount((grams >> np.uint64(59)).astype(np.int64), minlength=RANGES))
                 firsts.append(grams[order[: size - needed + 1]].view(np.int64))
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "node": nodes, "size": sizes, "prefix": firsts})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "node": nodes, "size": sizes, "spread": spreads, "prefix": firsts})
 
-    return docs.mapInPandas(describe, f"doc_id {dict(docs.dtypes)['doc_id']}, node long, size int, prefix array<long>")
+    return docs.mapInPandas(describe, f"doc_id {dict(docs.dtypes)['doc_id']}, node long, size int, spread array<int>, prefix array<long>")
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    """``node``, its ``grams`` and their ``spread`` over ranges of hashes, for the given nodes.
+    """``node`` and its ``grams`` for the given nodes.
 
     The nodes are marked in a bitmap of fixed size, so that few other sets are made and
     shuffled; the join then leaves exactly the nodes.
@@ -121,15 +123,14 @@ def whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     marks = np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
 
     def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in slices(frames):
             found = {}
             for grams in gram_sets(frame["text"], n):
                 if len(grams) and marks[np.uint64(node := set_hash(grams)) >> np.uint64(64 - MARK_BITS)]:
                     found[node] = grams
-            spread = [np.bincount((g >> np.uint64(59)).astype(np.int64), minlength=RANGES) for g in found.values()]
-            yield pd.DataFrame({"node": list(found), "spread": spread, "grams": [g.view(np.int64) for g in found.values()]})
+            yield pd.DataFrame({"node": list(found), "grams": [g.view(np.int64) for g in found.values()]})
 
-    sets = docs.mapInPandas(collect, "node long, spread array<int>, grams array<long>")
+    sets = docs.mapInPandas(collect, "node long, grams array<long>")
     return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
@@ -152,19 +153,26 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+def _verified(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough.
+
+    Sets are made only for pairs that may be: what two sets share in each range of hashes
+    is at most the smaller of their counts there.
+    """
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+    def sides(left: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        for side in ("a", "b"):
+            left = left.join(table.select(F.col("node").alias(side), F.col(column).alias(f"{side}_{column}")), side)
+        return left
 
-    def total(spread: str) -> Column:
-        return F.aggregate(spread, F.lit(0), lambda s, x: s + x)
+    def total(counts: Column | str) -> Column:
+        return F.aggregate(counts, F.lit(0), lambda s, x: s + x)
 
-    shared = F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    left = pairs.join(side("a", "spread"), "a").join(side("b", "spread"), "b")
-    left = left.filter(_similar(shared, total("a_spread"), total("b_spread"), percent)).select("a", "b")
-    both = left.join(side("a", "grams"), "a").join(side("b", "grams"), "b")
+    most = total(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)))
+    near = sides(pairs, spreads, "spread").filter(_similar(most, total("a_spread"), total("b_spread"), percent))
+    near = materialize(near.select("a", "b"), "near-pairs")
+    nodes = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    both = sides(near, materialize(whole_sets(docs, nodes, n), "gram-sets"), "grams")
     overlap = F.size(F.array_intersect("a_grams", "b_grams"))
     return both.filter(_similar(overlap, F.size("a_grams"), F.size("b_grams"), percent)).select("a", "b")
 
@@ -183,10 +191,11 @@ def _relabel(rows: DataFrame, links: DataFrame) -> DataFrame:
 def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for every node that shares a prefix n-gram with another."""
     rows = members.filter("size > 0").select("node", "size", F.posexplode("prefix").alias("place", "gram"))
-    repeated = rows.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    repeated = rows.groupBy("gram").count().filter("count > 1")
     rows = rows.join(repeated.select("gram"), "gram").dropDuplicates(["gram", "node"]).withColumn("component", F.col("node"))
     rows = materialize(rows, "shared-grams")
-    sets = materialize(whole_sets(docs, rows.select("node").distinct(), n), "gram-sets")
+    spreads = members.select("node", "spread").join(rows.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    spreads = materialize(spreads, "spreads")
     for turn in range(ROUNDS + 1):
         parts = rows.groupBy("gram", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node")).alias("lead"))
         grams = parts.groupBy("gram").agg(
@@ -204,7 +213,9 @@ def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -
         # Any two components meet through a node outside the gram's largest one.
         chosen = rest.filter("component <> main") if last else rest.filter("node = leader")
         pairs = materialize(_candidates(chosen, rest, percent), "pairs")
-        rows = materialize(_relabel(rows, materialize(_verified(pairs, sets, percent), "verified")), "shared-grams")
+        if not pairs.isEmpty():
+            links = materialize(_verified(pairs, spreads, docs, n, percent), "verified")
+            rows = materialize(_relabel(rows, links), "shared-grams")
         if last:
             break
     return rows.select("node", "component").distinct()

@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.llm.words import slices
+
 SCHEMA = "record_id string, type string, target_uri string, date string, headers map<string,string>, content binary"
 READABLE = ("text/html", "application/xhtml+xml", "text/plain")
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -32,8 +34,6 @@ BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|td|th|section|artic
 TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
-#: Records returned together.
-BATCH = 500
 
 
 def digest(content: bytes) -> str:
@@ -107,12 +107,11 @@ def derivatives(records: DataFrame) -> DataFrame:
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [field.split()[0] for field in SCHEMA.split(", ")]
-        for frame in frames:
-            for start in range(0, len(frame), BATCH):
-                rows = []
-                for record_id, uri, date, headers, content in frame.iloc[start : start + BATCH].itertuples(index=False):
-                    rows += derive(record_id, uri, date, dict(headers or {}), bytes(content or b""))
-                yield pd.DataFrame(rows, columns=names)
+        for part in slices(frames):
+            rows = []
+            for record_id, uri, date, headers, content in part.itertuples(index=False):
+                rows += derive(record_id, uri, date, dict(headers or {}), bytes(content or b""))
+            yield pd.DataFrame(rows, columns=names)
 
     responses = records.filter(F.col("type") == "response")
     return responses.select("record_id", "target_uri", "date", "headers", "content").mapInPandas(run, SCHEMA)

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 from pandas.util import hash_array
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -111,3 +112,10 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
         grams = grams * _MULTIPLIER + hashes[k : k + count]
         grams ^= grams >> _SHIFT
     return grams
+
+
+def slices(frames: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The frames in parts of at most ``rows`` rows, which bounds what a worker holds."""
+    for frame in frames:
+        for start in range(0, len(frame), rows):
+            yield frame.iloc[start : start + rows]
