@@ -220,26 +220,32 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _mapped(df: DataFrame, source: str, target: str, kind: str, convert) -> DataFrame:
-    """``df`` with a column ``target`` made from ``source``, in small batches."""
+def _mapped(df: DataFrame, source: str, added: dict[str, str], convert) -> DataFrame:
+    """``df`` with the columns ``added``, name to type, made from ``source`` row by row."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(frames):
-            yield part.assign(**{target: [convert(value) for value in part[source]]})
+            found = [convert(value) for value in part[source]]
+            yield part.assign(**{name: [values[k] for values in found] for k, name in enumerate(added)})
 
-    kept = [field for field in df.schema.fields if field.name != target]
-    schema = df.select(*[f"`{field.name}`" for field in kept]).withColumn(target, F.lit(None).cast(kind)).schema
-    return df.select(*[f"`{field.name}`" for field in kept]).mapInPandas(run, schema)
+    kept = df.drop(*[name for name in added if name != source])
+    schema = kept.drop(*added).withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
+    return kept.mapInPandas(run, schema)
 
 
-def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the tokens of every text as ``array<int>``."""
+def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add the tokens of every text as ``array<int>``, and on request what they decode to."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    return _mapped(df, text, ids, "array<int>", lambda value: shared.value.encode(value))
+
+    def convert(value: str | None) -> tuple:
+        found = shared.value.encode(value)
+        return (found, shared.value.decode(found)) if decoded else (found,)
+
+    return _mapped(df, text, {ids: "array<int>"} | ({decoded: "string"} if decoded else {}), convert)
 
 
 def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text that the tokens stand for; null ids give an empty one."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
     empty = np.empty(0, np.int32)
-    return _mapped(df, ids, text, "string", lambda value: shared.value.decode(empty if value is None else np.asarray(value)))
+    return _mapped(df, ids, {text: "string"}, lambda value: (shared.value.decode(empty if value is None else np.asarray(value)),))

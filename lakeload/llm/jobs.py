@@ -67,9 +67,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and digest of every text's tokens, and the digest of what they decode to."""
     vocabulary = bpe.Vocabulary.read(bpe.vocabulary_file(VOCABULARY))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, vocabulary).select("doc_id", "ids")
-    decoded = bpe.decode_ids(encoded, vocabulary)
-    return decoded.select(
+    return bpe.encode_texts(docs, vocabulary, decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

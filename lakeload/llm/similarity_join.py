@@ -37,7 +37,7 @@ COUNT_BITS, MARK_BITS = 18, 24
 #: Ranges of hashes for comparing how two sets are spread.
 RANGES = 32
 #: Leader rounds at most, and the pairs per row at which no more are needed.
-ROUNDS, PAIRS_PER_ROW = 4, 3
+ROUNDS, PAIRS_PER_ROW = 4, 10
 
 
 def gram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
@@ -128,7 +128,8 @@ def whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
             for grams in gram_sets(frame["text"], n):
                 if len(grams) and marks[np.uint64(node := set_hash(grams)) >> np.uint64(64 - MARK_BITS)]:
                     found[node] = grams
-            yield pd.DataFrame({"node": list(found), "grams": [g.view(np.int64) for g in found.values()]})
+            if found:
+                yield pd.DataFrame({"node": list(found), "grams": [g.view(np.int64) for g in found.values()]})
 
     sets = docs.mapInPandas(collect, "node long, grams array<long>")
     return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
@@ -196,6 +197,7 @@ def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -
     rows = materialize(rows, "shared-grams")
     spreads = members.select("node", "spread").join(rows.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     spreads = materialize(spreads, "spreads")
+    before = float("inf")
     for turn in range(ROUNDS + 1):
         parts = rows.groupBy("gram", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node")).alias("lead"))
         grams = parts.groupBy("gram").agg(
@@ -210,6 +212,8 @@ def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -
             break
         rest = rows.join(grams.select("gram", "main", "leader"), "gram")
         last = turn == ROUNDS or size["pairs"] <= PAIRS_PER_ROW * size["rows"]
+        # Leaders help as long as they halve what is left to compare.
+        last, before = last or size["pairs"] > before / 2, size["pairs"]
         # Any two components meet through a node outside the gram's largest one.
         chosen = rest.filter("component <> main") if last else rest.filter("node = leader")
         pairs = materialize(_candidates(chosen, rest, percent), "pairs")
