@@ -37,7 +37,7 @@ COUNT_BITS, MARK_BITS = 18, 24
 #: Ranges of hashes for comparing how two sets are spread.
 RANGES = 32
 #: Leader rounds at most, and the pairs per row at which no more are needed.
-ROUNDS, PAIRS_PER_ROW = 4, 10
+ROUNDS, PAIRS_PER_ROW = 8, 10
 
 
 def gram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
@@ -212,8 +212,8 @@ def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -
             break
         rest = rows.join(grams.select("gram", "main", "leader"), "gram")
         last = turn == ROUNDS or size["pairs"] <= PAIRS_PER_ROW * size["rows"]
-        # Leaders help as long as they halve what is left to compare.
-        last, before = last or size["pairs"] > before / 2, size["pairs"]
+        # Leaders help as long as each round takes away a fifth of what is left to compare.
+        last, before = last or size["pairs"] > 0.8 * before, size["pairs"]
         # Any two components meet through a node outside the gram's largest one.
         chosen = rest.filter("component <> main") if last else rest.filter("node = leader")
         pairs = materialize(_candidates(chosen, rest, percent), "pairs")
