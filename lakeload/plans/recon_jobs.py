@@ -80,7 +80,10 @@ def reconcile_reps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee report records against the loaded sales_reps, by empref."""
     target = tables.read_table(spark, f"{tables_dir}/sales_reps.parquet", SALES_REPS)
     r = CellReconciliation.of(reps_source(read_pages(spark, tables_dir)), target, ["empref"], ["buyerid"])
-    s = r.summary(spark)
+    diff = r.cell_diff()
+    # A repeated key can differ in several values of one column; that is one cell.
+    cells = diff.select("empref", "column").distinct().count()
+    s = r.summary(spark, diff).withColumn("differing_cells", F.lit(cells).cast("bigint"))
     match = (
         (F.col("source_only_keys") == 0)
         & (F.col("target_only_keys") == 0)
@@ -272,7 +275,7 @@ src AS (SELECT rec ->> 'empref' AS empref, rec ->> 'buyerid' AS buyerid, rec ->>
 
 RECONCILE_REPS_SQL = _EMP_RECORDS_SQL + f""", s AS ({_reps_cells_sql("src", _strip_sql("empref"))}),
 t AS ({_reps_cells_sql("sales_reps", _strip_sql("empref"))}),
-diff AS (SELECT DISTINCT s.empref, s."column", s.cmp, t.cmp FROM s JOIN t USING (empref, "column")
+diff AS (SELECT DISTINCT s.empref, s."column" FROM s JOIN t USING (empref, "column")
          WHERE s.empref IS NOT NULL AND s.cmp IS DISTINCT FROM t.cmp),
 sk AS (SELECT {_strip_sql("empref")} AS k, count(*) AS n FROM src WHERE {_strip_sql("empref")} IS NOT NULL GROUP BY 1),
 tk AS (SELECT {_strip_sql("empref")} AS k, count(*) AS n FROM sales_reps GROUP BY 1),

@@ -81,16 +81,6 @@ def choose_window(
     return Window(target_empty, None, None)
 
 
-def pages_for_window(pages: DataFrame, window: Window) -> DataFrame:
-    """Responses whose requested window lies inside ``window`` (all when unbounded)."""
-    if window.dt_start is None or window.dt_end is None:
-        return pages
-    inside = (F.col("dt_start").isNull() & F.col("dt_end").isNull()) | (
-        (F.to_date("dt_start") >= F.to_date(F.lit(window.dt_start))) & (F.to_date("dt_end") <= F.to_date(F.lit(window.dt_end)))
-    )
-    return pages.where(inside)
-
-
 def quarantine_frame(checked: DataFrame, run: RunContext) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(
         "route",
@@ -114,9 +104,10 @@ class ReportLoad:
         return tables.is_empty(self.spark, self.route.target_path, self.route.spec)
 
     def checked_records(self, pages: DataFrame) -> DataFrame:
-        """Checked records of this route's successful responses, one pass over the
-        bodies; pages without records keep one row with ``rec`` NULL."""
-        parsed = P.parse_bodies(P.successful_pages(pages, [self.route.route]))
+        """Checked records of all of this route's successful responses, one pass over the
+        bodies; pages without records keep one row with ``rec`` NULL. A body that
+        cannot be read fails the load before anything is replaced."""
+        parsed = P.readable(P.parse_bodies(P.successful_pages(pages, [self.route.route])))
         return P.validate_records(P.explode_records(parsed, outer=True), self.route.spec)
 
     def stage(self, checked: DataFrame) -> DataFrame:
@@ -145,7 +136,7 @@ class ReportLoad:
         started = datetime.now(timezone.utc)
         run_date = run_date or self.run_ctx.processing_ts().date()
         window = choose_window(self.target_is_empty(), self.route.route, requested_start, requested_end, run_date)
-        checked = self.checked_records(pages_for_window(pages, window) if self.route.dated else pages)
+        checked = self.checked_records(pages)
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         is_record = F.col("rec").isNotNull()
         # records, valid records and pages per tenant in one pass; tenants are few

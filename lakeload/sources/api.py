@@ -9,7 +9,9 @@ The driver asks for page 1 of every route (and date slice) to learn
 ``totalPages``; the remaining pages are split into input partitions and fetched
 by executors, so a long report is read in parallel instead of page after page.
 Each page is tried up to ``attempts`` times with a growing pause, and every
-attempt is returned, failed ones included. Routes whose bodies carry no total
+attempt is returned, failed ones included. A page that fails its last attempt, or
+whose body holds no record array, fails the read, so no report is taken for
+complete that is not. Routes whose bodies carry no total
 (bare arrays) are read by one partition each, paging until the first empty page.
 
 The HTTP client is not part of this module: ``fetch`` names an importable
@@ -19,7 +21,8 @@ receives ``config=<that text>`` (a base URL or a secret's name, say). It must be
 importable on executors. Credentials belong to that callable and never appear
 in options, rows or errors.
 
-Options: ``routes`` (comma-separated), ``fetch``, ``tenant``, ``dt_start`` and
+Options: ``routes`` (comma-separated), ``fetch``, ``tenant``, ``run_id``
+(tells the pages of one run from those of the next), ``dt_start`` and
 ``dt_end`` (both or neither; inclusive), ``slice_days`` (split the window into
 date slices read independently), ``pages_per_partition`` (default 8),
 ``attempts`` (default 3), ``pause_seconds`` (default 2, doubled per retry).
@@ -27,6 +30,7 @@ date slices read independently), ``pages_per_partition`` (default 8),
 
 from __future__ import annotations
 
+import hashlib
 import importlib
 import json
 import time
@@ -72,9 +76,9 @@ def _envelope(body: str):
 class PageRange(InputPartition):
     """Pages ``first`` to ``last`` of one request; ``last`` None reads to the first empty page."""
 
-    def __init__(self, route, dt_start, dt_end, first, last, id_base, first_tries=None):
+    def __init__(self, route, dt_start, dt_end, first, last, first_tries=None):
         self.route, self.dt_start, self.dt_end = route, dt_start, dt_end
-        self.first, self.last, self.id_base = first, last, id_base
+        self.first, self.last = first, last
         # the driver's attempts at page 1, so the page is not fetched twice
         self.first_tries = first_tries
 
@@ -86,7 +90,8 @@ class PagedReportReader(DataSourceReader):
         self.fetch_path = options["fetch"]
         self.fetch_config = options.get("fetch_config")
         self.tenant = options.get("tenant")
-        self.attempts = min(int(options.get("attempts", 3)), 16)
+        self.run_id = options.get("run_id", "")
+        self.attempts = int(options.get("attempts", 3))
         self.pause = float(options.get("pause_seconds", 2))
         self.per_partition = int(options.get("pages_per_partition", 8))
         self.windows = _slices(options.get("dt_start"), options.get("dt_end"), int(options.get("slice_days", 0)))
@@ -110,23 +115,29 @@ class PagedReportReader(DataSourceReader):
             if k + 1 < self.attempts:
                 time.sleep(pause)
                 pause *= 2
+        status, _, body = tries[-1]
+        if status != 200 or not isinstance(_envelope(body)[0], list):
+            what = f"status {status}" if status != 200 else "a body without records"
+            raise RuntimeError(f"route {route}, page {page} of {dt_start} to {dt_end}: {what} after {len(tries)} attempts")
         return tries
 
+    def _page_id(self, *request) -> int:
+        """An id of its own for every tenant, run, request, page and attempt."""
+        name = json.dumps([self.tenant, self.run_id, *request])
+        return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "big") >> 1
+
     def partitions(self):
         parts = []
-        base = 0
         for route in self.routes:
             for dt_start, dt_end in self.windows:
                 tries = self._fetch(route, 1, dt_start, dt_end)
-                status, _, body = tries[-1]
-                _, _, total = _envelope(body) if status == 200 else (None, None, None)
-                if status != 200 or total is None:
-                    parts.append(PageRange(route, dt_start, dt_end, 1, None, base, tries))
+                _, _, total = _envelope(tries[-1][2])
+                if total is None:
+                    parts.append(PageRange(route, dt_start, dt_end, 1, None, tries))
                 else:
                     for lo in range(1, max(int(total), 1) + 1, self.per_partition):
                         hi = min(max(int(total), 1), lo + self.per_partition - 1)
-                        parts.append(PageRange(route, dt_start, dt_end, lo, hi, base, tries if lo == 1 else None))
-                base += 1 << 32
+                        parts.append(PageRange(route, dt_start, dt_end, lo, hi, tries if lo == 1 else None))
         return parts
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
@@ -138,7 +149,7 @@ class PagedReportReader(DataSourceReader):
                 tries = self._fetch(partition.route, page, partition.dt_start, partition.dt_end)
             for attempt, (status, at, body) in enumerate(tries):
                 yield (
-                    partition.id_base + page * 16 + attempt,
+                    self._page_id(partition.route, partition.dt_start, partition.dt_end, page, attempt),
                     self.tenant,
                     partition.route,
                     partition.dt_start,
@@ -148,11 +159,8 @@ class PagedReportReader(DataSourceReader):
                     at,
                     body,
                 )
-            status, _, body = tries[-1]
-            if partition.last is None:
-                records, _, _ = _envelope(body) if status == 200 else (None, None, None)
-                if status != 200 or not records:
-                    break
+            if partition.last is None and not _envelope(tries[-1][2])[0]:
+                break
             page += 1
 
 

@@ -78,6 +78,16 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
     )
 
 
+def readable(parsed: DataFrame) -> DataFrame:
+    """The parsed pages as they are; one without a record array fails the job.
+
+    A truncated body, repeated keys or a body beyond the size limit of VARIANT would
+    otherwise pass for a page without records.
+    """
+    problem = F.concat(F.lit("page body holds no readable records: page_id="), F.col("page_id").cast("string"))
+    return parsed.where(F.when(F.col("records").isNotNull(), F.lit(True)).otherwise(F.raise_error(problem).cast("boolean")))
+
+
 def explode_records(parsed: DataFrame, keep: Iterable[str] = PAGE_COLUMNS, outer: bool = False) -> DataFrame:
     """One row per record: the page columns asked for, ``ordinal`` (0-based
     position in its page) and ``rec`` (the record as VARIANT).
@@ -192,7 +202,8 @@ def validate_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     are and JSON numbers or booleans by their text.
     """
     declared = spec.business_columns
-    keys = record_keys(F.col("rec"))
+    # A record that is not an object has no keys at all.
+    keys = F.coalesce(record_keys(F.col("rec")), F.array().cast("array<string>"))
     df = records.withColumn("_keys", keys)
     missing = F.size(F.array_except(F.array(*[F.lit(c) for c in declared]), F.col("_keys"))) > 0
     extra = F.size(F.array_except(F.col("_keys"), F.array(*[F.lit(c) for c in declared]))) > 0

@@ -72,7 +72,7 @@ class ReportStreamLoader:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(self.seen_path)
 
-        checked = P.validate_records(P.explode_records(P.parse_bodies(pages)), self.route.spec).persist()
+        checked = P.validate_records(P.explode_records(P.readable(P.parse_bodies(pages))), self.route.spec).persist()
         if self.route.quarantine_path:
             q = quarantine_frame(checked, self.run_ctx).withColumn("batch_id", F.lit(batch_id))
             tables.overwrite_partitions(q, self.route.quarantine_path, ["route", "run_id", "batch_id"])

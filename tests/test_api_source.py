@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeload.sources import api
@@ -47,3 +48,21 @@ def test_pages_split_over_partitions_with_retries(spark, tmp_path):
     recs = P.explode_records(P.parse_bodies(P.successful_pages(df, ["sales"])))
     assert recs.count() == 15
     assert P.chosen_responses(df).where((F.col("route") == "sales") & (F.col("page") == 3)).first()["attempts"] == 2
+
+
+def test_a_page_that_keeps_failing_fails_the_read(tmp_path):
+    options = {"routes": "sales", "fetch": "tests.fake_report_api:fetch", "fetch_config": str(tmp_path), "attempts": "1", "pause_seconds": "0"}
+    _write(str(tmp_path), "sales.envelope", "")
+    for page in (1, 2):
+        _write(str(tmp_path), f"sales-{page}.json", json.dumps([{"n": page}]))
+    _write(str(tmp_path), "sales-2.fail", "")
+    reader = api.PagedReportReader(options)
+    (part,) = reader.partitions()
+    with pytest.raises(RuntimeError, match="page 2"):
+        list(reader.read(part))
+
+
+def test_page_ids_differ_between_tenants_and_runs():
+    options = {"routes": "sales", "fetch": "tests.fake_report_api:fetch"}
+    readers = [api.PagedReportReader(options | {"tenant": t, "run_id": r}) for t in ("a", "b") for r in ("1", "2")]
+    assert len({reader._page_id("sales", None, None, 1, attempt) for reader in readers for attempt in range(20)}) == 80

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeload.sources import pages as P
@@ -82,3 +83,16 @@ def test_window_is_inclusive_on_dates(spark):
     df = spark.createDataFrame([("2025-12-24T23:00:00.000Z",), ("2025-12-25T00:00:00.000Z",), ("2025-12-28T00:00:00.000Z",)], "day string")
     kept = [r[0] for r in df.where(P.in_window(F.col("day"), F.lit("2025-12-22"), F.lit("2025-12-27"))).collect()]
     assert len(kept) == 2
+
+
+def test_records_that_are_no_objects_miss_their_keys(spark):
+    pages = page_rows(spark, [(1, "r", 1, 200, 0, env([5, None, {"day": "2025-12-22", "n": 1, "amount": 1, "note": "x"}], 1, 1))])
+    checked = P.validate_records(P.explode_records(P.parse_bodies(pages)), SPEC).orderBy("ordinal").collect()
+    assert [r["reason"] for r in checked] == ["missing_key", "missing_key", None]
+
+
+def test_a_truncated_body_fails_the_load(spark):
+    # The second body is cut off on purpose.
+    pages = page_rows(spark, [(1, "r", 1, 200, 0, env([{"a": 1}], 1, 2)), (2, "r", 2, 200, 0, '{"data": [{"a": 1}')])
+    with pytest.raises(Exception, match="page_id=2"):
+        P.readable(P.parse_bodies(pages)).collect()
