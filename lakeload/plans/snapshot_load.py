@@ -118,6 +118,7 @@ class SnapshotLoad:
         return audit.strip(back)
 
     def current(self) -> DataFrame | None:
+        tables.finish_swap(self.spark, self.entity.current_path)
         if not tables.path_exists(self.spark, self.entity.current_path):
             return None
         return self.spark.read.parquet(self.entity.current_path)
@@ -138,9 +139,15 @@ class SnapshotLoad:
         return self.plan
 
     def archive(self) -> None:
-        """Write this load's history partition (replacing it on a retry)."""
-        hist = self.plan.history().withColumn("load_id", F.lit(self.run_ctx.partition_id))
-        tables.overwrite_partitions(hist, self.entity.history_path, ["load_id"])
+        """Add this load's old images to the history. On a retry, keys that the load has
+        archived already keep their first image."""
+        load_id = self.run_ctx.partition_id
+        hist = self.plan.history().withColumn("load_id", F.lit(load_id))
+        if tables.path_exists(self.spark, self.entity.history_path):
+            archived = read_history(self.spark, self.entity.history_path).where(F.col("load_id") == load_id)
+            hist = hist.join(archived.select(*self.entity.keys), list(self.entity.keys), "left_anti").select(*hist.columns)
+        if not hist.isEmpty():
+            tables.cluster_for_write(hist, ["load_id"]).write.mode("append").partitionBy("load_id").parquet(self.entity.history_path)
 
     def publish(self) -> None:
         tables.replace_by_swap(self.spark, self.plan.new_current(), self.entity.current_path)
@@ -164,7 +171,10 @@ class SnapshotLoad:
         prepared, typed = self.prepare(staged, current)
         self.write_quarantine(typed, prepared)
         if current is None:
-            first = audit.stamp(prepared.clean(), self.run_ctx, first=False)
+            clean = prepared.clean()
+            if self.entity.scope is not None:
+                clean = clean.where(in_scope(self.entity.scope))
+            first = audit.stamp(clean, self.run_ctx, first=False)
             tables.overwrite(first, self.entity.current_path)
             inserted = self.spark.read.parquet(self.entity.current_path).count()
             quarantined = prepared.keyed.where("_conflict").count() + (1 if prepared.null_key_rows.take(1) else 0)

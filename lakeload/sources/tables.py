@@ -119,6 +119,23 @@ def replace_by_swap(spark: SparkSession, df: DataFrame, path: str, partition_by=
     return moved
 
 
+def finish_swap(spark: SparkSession, path: str) -> bool:
+    """Finish a replacement that stopped between its two renames.
+
+    The old contents are moved aside only once the new ones are complete, so when the
+    table is missing and both folders of one replacement exist, the new one is moved in.
+    """
+    if path_exists(spark, path):
+        return False
+    fs, pattern = _fs(spark, f"{path}.replaced-*")
+    for moved in sorted((str(found.getPath()) for found in fs.globStatus(pattern) or []), reverse=True):
+        staging = f"{path}.next-{moved.rpartition('.replaced-')[2]}"
+        if path_exists(spark, staging):
+            rename_path(spark, staging, path)
+            return True
+    return False
+
+
 def copy_table(spark: SparkSession, src: DataFrame, dst: str, partition_by=()) -> None:
     """Write a frame as a new table, partitioned as asked."""
     overwrite(src, dst, partition_by)

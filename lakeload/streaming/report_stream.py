@@ -59,7 +59,7 @@ class ReportStreamLoader:
     def _seen_before(self, batch_id: int) -> DataFrame | None:
         if not tables.path_exists(self.spark, self.seen_path):
             return None
-        seen = self.spark.read.parquet(self.seen_path)
+        seen = self.spark.read.schema("page_id bigint, batch_id bigint").parquet(self.seen_path)
         return seen.where(F.col("batch_id") < batch_id).select("page_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
