@@ -106,32 +106,26 @@ def prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    """``node`` and its ``grams`` for the given nodes.
+    """``node`` and its ``grams`` for the given nodes; ``holder`` names a document of each.
 
-    The nodes are marked in a bitmap of fixed size, so that few other sets are made and
-    shuffled; the join then leaves exactly the nodes.
+    The holders are marked in a bitmap of fixed size, so that hardly any other text is
+    read again or its set shuffled; the join then leaves exactly the nodes.
     """
-    cell = F.expr(f"shiftrightunsigned(node, {64 - MARK_BITS})")
-    marked = (
-        nodes.select((cell / 64).cast("int").alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(node, {64 - MARK_BITS}) % 64 as int))").alias("bit"))
-        .groupBy("word")
-        .agg(F.bit_or("bit").alias("bits"))
-        .toPandas()
-    )
-    words = np.zeros(1 << (MARK_BITS - 6), np.int64)
-    words[marked["word"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64)
-    marks = np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
+
+    def marked(df: DataFrame, holder: Column, *kept: str) -> DataFrame:
+        placed = df.withColumn("_place", F.shiftrightunsigned(holder, 64 - MARK_BITS))
+        return placed.select(*kept, F.shiftright("_place", 6).alias("word"), F.expr("shiftleft(1L, cast(_place % 64 as int))").alias("bit"))
+
+    # At most 2 ** (MARK_BITS - 6) rows.
+    marks = marked(nodes, F.col("holder")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    held = marked(docs, F.xxhash64("doc_id"), "text").join(F.broadcast(marks), "word").filter(F.col("bits").bitwiseAND(F.col("bit")) != 0)
 
     def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
-            found = {}
-            for grams in gram_sets(frame["text"], n):
-                if len(grams) and marks[np.uint64(node := set_hash(grams)) >> np.uint64(64 - MARK_BITS)]:
-                    found[node] = grams
-            if found:
-                yield pd.DataFrame({"node": list(found), "grams": [g.view(np.int64) for g in found.values()]})
+            found = {set_hash(grams): grams.view(np.int64) for grams in gram_sets(frame["text"], n) if len(grams)}
+            yield pd.DataFrame({"node": list(found), "grams": list(found.values())})
 
-    sets = docs.mapInPandas(collect, "node long, grams array<long>")
+    sets = held.select("text").mapInPandas(collect, "node long, grams array<long>")
     return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
@@ -172,7 +166,7 @@ def _verified(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, n: int, per
     most = total(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)))
     near = sides(pairs, spreads, "spread").filter(_similar(most, total("a_spread"), total("b_spread"), percent))
     near = materialize(near.select("a", "b"), "near-pairs")
-    nodes = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = spreads.select("node", "holder").join(near.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
     both = sides(near, materialize(whole_sets(docs, nodes, n), "gram-sets"), "grams")
     overlap = F.size(F.array_intersect("a_grams", "b_grams"))
     return both.filter(_similar(overlap, F.size("a_grams"), F.size("b_grams"), percent)).select("a", "b")
@@ -195,7 +189,7 @@ def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -
     repeated = rows.groupBy("gram").count().filter("count > 1")
     rows = rows.join(repeated.select("gram"), "gram").dropDuplicates(["gram", "node"]).withColumn("component", F.col("node"))
     rows = materialize(rows, "shared-grams")
-    spreads = members.select("node", "spread").join(rows.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    spreads = members.select("node", "spread", F.xxhash64("doc_id").alias("holder")).join(rows.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     spreads = materialize(spreads, "spreads")
     before = float("inf")
     for turn in range(ROUNDS + 1):
