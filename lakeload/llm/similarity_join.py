@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.components import connected_components
-from lakeload.llm.tables import materialize, summed_table
+from lakeload.llm.tables import materialize, summed_table, temporary
 from lakeload.llm.words import blocks, ngram_hashes, slices, word_hashes
 
 #: Cells of the table that counts n-grams by hash, and of the one that marks sets to verify.
@@ -167,33 +167,35 @@ def _verified(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, n: int, per
     near = sides(pairs, spreads, "spread").filter(_similar(most, total("a_spread"), total("b_spread"), percent))
     near = materialize(near.select("a", "b"), "near-pairs")
     nodes = spreads.select("node", "holder").join(near.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
-    both = sides(near, materialize(whole_sets(docs, nodes, n), "gram-sets"), "grams")
     overlap = F.size(F.array_intersect("a_grams", "b_grams"))
-    return both.filter(_similar(overlap, F.size("a_grams"), F.size("b_grams"), percent)).select("a", "b")
+    with temporary(whole_sets(docs, nodes, n), "gram-sets") as sets:
+        similar = sides(near, sets, "grams").filter(_similar(overlap, F.size("a_grams"), F.size("b_grams"), percent))
+        return materialize(similar.select("a", "b"), "verified")
 
 
-def _relabel(rows: DataFrame, links: DataFrame) -> DataFrame:
+def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the components that the links between nodes connect."""
-    of = rows.select("node", "component").distinct()
-    between = links.join(of.select(F.col("node").alias("a"), F.col("component").alias("from")), "a").join(
-        of.select(F.col("node").alias("b"), F.col("component").alias("to")), "b"
+    between = links.join(labels.select(F.col("node").alias("a"), F.col("component").alias("from")), "a").join(
+        labels.select(F.col("node").alias("b"), F.col("component").alias("to")), "b"
     )
     merged = connected_components(between.select(F.col("from").alias("a"), F.col("to").alias("b")))
     merged = merged.select(F.col("node").alias("component"), F.col("component").alias("_into"))
-    return rows.join(merged, "component", "left").withColumn("component", F.coalesce("_into", "component")).drop("_into")
+    return labels.join(merged, "component", "left").select("node", F.coalesce("_into", "component").alias("component"))
 
 
 def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for every node that shares a prefix n-gram with another."""
     rows = members.filter("size > 0").select("node", "size", F.posexplode("prefix").alias("place", "gram"))
     repeated = rows.groupBy("gram").count().filter("count > 1")
-    rows = rows.join(repeated.select("gram"), "gram").dropDuplicates(["gram", "node"]).withColumn("component", F.col("node"))
+    rows = rows.join(repeated.select("gram"), "gram").dropDuplicates(["gram", "node"])
     rows = materialize(rows, "shared-grams")
-    spreads = members.select("node", "spread", F.xxhash64("doc_id").alias("holder")).join(rows.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    labels = materialize(rows.select("node").distinct().withColumn("component", F.col("node")), "node-labels")
+    spreads = members.select("node", "spread", F.xxhash64("doc_id").alias("holder")).join(labels, "node", "left_semi").dropDuplicates(["node"])
     spreads = materialize(spreads, "spreads")
     before = float("inf")
     for turn in range(ROUNDS + 1):
-        parts = rows.groupBy("gram", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node")).alias("lead"))
+        placed = rows.join(labels, "node")
+        parts = placed.groupBy("gram", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node")).alias("lead"))
         grams = parts.groupBy("gram").agg(
             F.sum("n").alias("n"), F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"), F.min("lead")["node"].alias("leader")
         )
@@ -204,7 +206,7 @@ def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -
         size = grams.agg(F.sum("n").alias("rows"), F.sum(F.expr("(n - main_n) * n")).alias("pairs")).first()
         if not size["rows"]:
             break
-        rest = rows.join(grams.select("gram", "main", "leader"), "gram")
+        rest = placed.join(grams.select("gram", "main", "leader"), "gram")
         last = turn == ROUNDS or size["pairs"] <= PAIRS_PER_ROW * size["rows"]
         # Leaders help as long as each round takes away a fifth of what is left to compare.
         last, before = last or size["pairs"] > 0.8 * before, size["pairs"]
@@ -212,11 +214,11 @@ def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -
         chosen = rest.filter("component <> main") if last else rest.filter("node = leader")
         pairs = materialize(_candidates(chosen, rest, percent), "pairs")
         if not pairs.isEmpty():
-            links = materialize(_verified(pairs, spreads, docs, n, percent), "verified")
-            rows = materialize(_relabel(rows, links), "shared-grams")
+            links = _verified(pairs, spreads, docs, n, percent)
+            labels = materialize(_relabel(labels, links), "node-labels")
         if last:
             break
-    return rows.select("node", "component").distinct()
+    return labels
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:

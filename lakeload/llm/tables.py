@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,22 @@ from pyspark.sql import DataFrame
 
 from lakeload.session import scratch_path
 
+#: Has Spark delete a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _written(df: DataFrame, name: str) -> str:
+    """Write a frame to a new scratch folder. Its shuffle files go once the table stands,
+    as nothing reads them any more."""
+    conf, path = df.sparkSession.conf, scratch_path(df.sparkSession, name)
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return path
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the shared scratch folder and read it back.
@@ -17,9 +34,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Later jobs read the files instead of recomputing the frame, also after an
     executor is lost.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_written(df, name))
+
+
+@contextmanager
+def temporary(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large table that is removed when the block ends."""
+    spark = df.sparkSession
+    path = _written(df, name)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def summed_table(
