@@ -57,11 +57,13 @@ class PreparedSnapshot:
 
     ``keyed`` holds one row per non-NULL key: the key columns, ``_conflict`` (the
     key came with differing records) and ``_row`` (the record when it is unique).
-    ``null_key_rows`` holds the distinct records whose key is NULL.
+    ``null_key_rows`` holds the distinct records whose key is NULL, ``records`` the
+    snapshot as it came.
     """
 
     keyed: DataFrame
     null_key_rows: DataFrame
+    records: DataFrame
     columns: list[str]
     keys: list[str]
     scoped: bool = False
@@ -98,31 +100,29 @@ def prepare_snapshot(snapshot: DataFrame, keys: Sequence[str], scope: Column | N
         )
     )
     null_rows = with_fp.where(null_key).dropDuplicates(["_fp"]).drop("_fp", "_in_scope")
-    return PreparedSnapshot(keyed, null_rows, cols, keys, scope is not None)
+    return PreparedSnapshot(keyed, null_rows, snapshot, cols, keys, scope is not None)
 
 
 def quarantine_records(
     snapshot: DataFrame, keys: Sequence[str], prepared: PreparedSnapshot | None = None
 ) -> DataFrame:
     """Distinct refused records with ``reason``: ``null_key`` or ``conflicting_key``
-    (every differing variant of a conflicting key is listed). A snapshot already
-    prepared supplies its conflicting keys, saving a grouping of the records."""
+    (every differing variant of a conflicting key is listed). Conflicting keys are
+    found from keys and fingerprints alone; only refused records are deduplicated."""
     keys = list(keys)
     cols = list(snapshot.columns)
-    distinct_rows = snapshot.withColumn("_fp", fingerprint(snapshot, cols)).dropDuplicates(["_fp"])
+    with_fp = snapshot.withColumn("_fp", fingerprint(snapshot, cols))
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | _q(k).isNull()
     if prepared is not None:
         conflicting = prepared.quarantined_keys()
     else:
-        counted = distinct_rows.where(~null_key).groupBy(*[_q(k) for k in keys]).agg(F.count("*").alias("_variants"))
-        conflicting = counted.where(F.col("_variants") > 1).select(*keys)
-    conflicts = distinct_rows.join(conflicting, on=keys, how="left_semi").select(
-        *[_q(c) for c in cols], F.lit("conflicting_key").alias("reason")
-    )
-    nulls = distinct_rows.where(null_key).select(*[_q(c) for c in cols], F.lit("null_key").alias("reason"))
-    return nulls.unionByName(conflicts)
+        prints = with_fp.where(~null_key).groupBy(*[_q(k) for k in keys]).agg(F.min("_fp").alias("_least"), F.max("_fp").alias("_most"))
+        conflicting = prints.where(F.col("_least") != F.col("_most")).select(*keys)
+    conflicts = with_fp.join(conflicting, on=keys, how="left_semi").withColumn("reason", F.lit("conflicting_key"))
+    nulls = with_fp.where(null_key).withColumn("reason", F.lit("null_key"))
+    return nulls.unionByName(conflicts).dropDuplicates(["_fp"]).select(*[_q(c) for c in cols], "reason")
 
 
 @dataclass
@@ -270,32 +270,37 @@ def change_set(
 ) -> DataFrame:
     """Keys of ``current`` that a load would replace or delete: (keys..., change).
 
-    Only narrow columns cross the shuffle: the key and either the row
-    fingerprint (``mode='hash'``, all business columns) or the tracking column
+    Only narrow columns cross the shuffle: the key, the row fingerprint (it tells
+    conflicting keys, and changes with ``mode='hash'``) and the tracking column
     (``mode='tracking'``). When the snapshot brings a column the current table
     lacks, every key on both sides is an update. Keys only in the snapshot and
     quarantined keys give no row.
     """
     keys = list(keys)
     cur_biz = business_columns(current)
-    flat = prepared.keyed.select("_conflict", "_row.*")
-    added = [c for c in flat.columns if c not in cur_biz and c != "_conflict"]
+    records = prepared.records
+    added = [c for c in records.columns if c not in cur_biz]
     for c in cur_biz:
-        if c not in flat.columns:
-            flat = flat.withColumn(c, F.lit(None).cast(current.schema[c].dataType))
+        if c not in records.columns:
+            records = records.withColumn(c, F.lit(None).cast(current.schema[c].dataType))
+    row = fingerprint(records, records.columns)
     if added:
         c_val, s_val = F.lit(1), F.lit(1)
     elif mode == "hash":
-        c_val, s_val = fingerprint(current, cur_biz), fingerprint(flat, cur_biz)
+        c_val, s_val = fingerprint(current, cur_biz), row
     elif mode == "tracking":
         c_val, s_val = _q(tracking_column), _q(tracking_column)
     else:
         raise ValueError("mode must be 'hash' or 'tracking'")
-    c = current.select(*[_q(k) for k in keys], c_val.alias("_cv"), F.lit(True).alias("_cp"))
-    s = flat.select(*[_q(k) for k in keys], s_val.alias("_sv"), "_conflict", F.lit(True).alias("_sp"))
+    c = current.select(*[_q(k) for k in keys], c_val.alias("_cv"))
+    s = (
+        records.select(*[_q(k) for k in keys], row.alias("_fp"), s_val.alias("_sv"))
+        .groupBy(*[_q(k) for k in keys])
+        .agg((F.min("_fp") != F.max("_fp")).alias("_conflict"), F.min("_sv").alias("_sv"))
+    )
     j = c.join(s, on=keys, how="left")
     change = (
-        F.when(F.col("_sp").isNull(), F.lit(DELETE))
+        F.when(F.col("_conflict").isNull(), F.lit(DELETE))
         .when(F.col("_conflict"), F.lit(None))
         .when(F.lit(bool(added)) | ~F.col("_cv").eqNullSafe(F.col("_sv")), F.lit(UPDATE))
     )

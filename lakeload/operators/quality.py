@@ -47,7 +47,7 @@ def repeated_lines(df: DataFrame, compare: Sequence[str], show: Sequence[str]) -
 
 def dangling_references(lines: DataFrame, references: dict[str, DataFrame]) -> DataFrame:
     """Per reference column of ``lines``: lines where it is NULL and lines whose
-    non-NULL value has no row in the referenced table.
+    non-NULL value has no row in the referenced table; 0 for both without lines.
 
     ``references`` maps a column of ``lines`` to a one-column frame of the
     referenced keys. The lines are scanned once: each referencing value is
@@ -62,13 +62,12 @@ def dangling_references(lines: DataFrame, references: dict[str, DataFrame]) -> D
         k = ref.select(F.lit(n).alias("reference"), F.col(ref.columns[0]).cast("string").alias("value")).distinct()
         keys = k if keys is None else keys.unionByName(k)
     found = counted.join(keys.withColumn("_found", F.lit(True)), on=["reference", "value"], how="left")
-    out = found.groupBy("reference").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("lines"))), F.lit(0)).cast("bigint").alias("null_lines"),
-        F.coalesce(
-            F.sum(F.when(F.col("value").isNotNull() & F.col("_found").isNull(), F.col("lines"))), F.lit(0)
-        ).cast("bigint").alias("missing_lines"),
+    counts = found.groupBy("reference").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("lines"))).alias("null_lines"),
+        F.sum(F.when(F.col("value").isNotNull() & F.col("_found").isNull(), F.col("lines"))).alias("missing_lines"),
     )
-    return out
+    every = lines.sparkSession.createDataFrame([(n,) for n in names], "reference string")
+    return every.join(counts, "reference", "left").fillna(0, ["null_lines", "missing_lines"])
 
 
 def distinct_per_group(df: DataFrame, group: str, counted: dict[str, str], rsd: float = 0.01) -> DataFrame:

@@ -4,7 +4,7 @@ Each statement is DuckDB SQL over views named like the tables; it states what
 its job returns so that tests can compare the two on the same tables.
 """
 
-from lakeload.plans import owner_jobs, quality_jobs, recon_jobs, report_jobs, table_jobs
+from lakeload.plans import mart_jobs, owner_jobs, quality_jobs, recon_jobs, report_jobs, table_jobs
 
 QUERIES: dict[str, str] = {
     "change_classification": owner_jobs.CHANGE_CLASSIFICATION_SQL,
@@ -61,4 +61,6 @@ QUERIES: dict[str, str] = {
     "day_count_recon": report_jobs.DAY_COUNT_RECON_SQL,
     "table_evolve": recon_jobs.TABLE_EVOLVE_SQL,
     "csv_export": recon_jobs.CSV_EXPORT_SQL,
+    "sales_monthly_mart": mart_jobs.SALES_MONTHLY_MART_SQL,
+    "distributor_missing_days": mart_jobs.DISTRIBUTOR_MISSING_DAYS_SQL,
 }

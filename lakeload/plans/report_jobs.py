@@ -83,8 +83,9 @@ def report_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales load run twice on the same pages, as after a restart."""
     r = route_target(spark, tables_dir, "sales")
     pages = read_pages(spark, tables_dir)
-    run_route(spark, pages, r)
-    run_route(spark, pages, r)
+    log = scratch_path(spark, "run-log")
+    for _ in range(2):
+        load_report(spark, pages, [r], RUN, REQUESTED_START, REQUESTED_END, RUN_DATE, log)
     return target_rows(spark, r)
 
 
@@ -193,7 +194,7 @@ def multi_route_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = P.parse_bodies(P.successful_pages(read_pages(spark, tables_dir), ["sales", "stocks", "docs", "emp"]))
     landing = scratch_path(spark, "route-records")
     recs = P.explode_records(parsed).select("route", "tenant", "page", "page_id", "ordinal", P.record_json(F.col("rec")).alias("record"))
-    recs.repartition("route").write.mode("overwrite").partitionBy("route").parquet(landing)
+    tables.overwrite(recs, landing, ["route"])
     per_route = spark.read.parquet(landing).groupBy("route").agg(F.count("*").alias("records"))
     pages = parsed.groupBy("route").agg(F.count_distinct("tenant", "page").alias("pages"))
     return pages.join(per_route, on="route", how="left").select(
@@ -203,22 +204,18 @@ def multi_route_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per route, column and kind, the records missing a declared key or carrying
-    an undeclared one."""
-    pages = read_pages(spark, tables_dir)
-    out = None
-    for route, spec in ROUTE_TABLES.items():
-        recs = P.route_records(pages, route)
-        declared = F.array(*[F.lit(c) for c in spec.business_columns])
-        keys = P.record_keys(F.col("rec"))
-        v = recs.select(
-            F.lit(route).alias("route"),
-            F.array_union(
-                F.transform(F.array_except(declared, keys), lambda c: F.struct(c.alias("column"), F.lit("missing").alias("kind"))),
-                F.transform(F.array_except(keys, declared), lambda c: F.struct(c.alias("column"), F.lit("extra").alias("kind"))),
-            ).alias("v"),
-        )
-        out = v if out is None else out.unionByName(v)
-    return out.select("route", F.inline("v")).groupBy("route", "column", "kind").agg(F.count("*").alias("records"))
+    an undeclared one. A record that is not an object misses every key."""
+    parsed = P.parse_bodies(P.successful_pages(read_pages(spark, tables_dir), list(ROUTE_TABLES)))
+    by_route = [(F.lit(route), F.array(*[F.lit(c) for c in spec.business_columns])) for route, spec in ROUTE_TABLES.items()]
+    declared = F.create_map(*[part for pair in by_route for part in pair])[F.col("route")]
+    keys = F.coalesce(P.record_keys(F.col("rec")), F.array().cast("array<string>"))
+    checked = P.explode_records(parsed, keep=["route"]).select("route", declared.alias("declared"), keys.alias("keys"))
+
+    def violations(names, kind: str):
+        return F.transform(names, lambda c: F.struct(c.alias("column"), F.lit(kind).alias("kind")))
+
+    found = F.concat(violations(F.array_except("declared", "keys"), "missing"), violations(F.array_except("keys", "declared"), "extra"))
+    return checked.select("route", F.inline(found)).groupBy("route", "column", "kind").agg(F.count("*").alias("records"))
 
 
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:

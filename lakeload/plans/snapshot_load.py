@@ -152,15 +152,20 @@ class SnapshotLoad:
     def publish(self) -> None:
         tables.replace_by_swap(self.spark, self.plan.new_current(), self.entity.current_path)
 
-    def write_quarantine(self, typed: DataFrame, prepared) -> None:
+    def write_quarantine(self, typed: DataFrame, prepared, current: DataFrame | None = None) -> None:
+        """Write the refused records of this load with their reasons. ``row_out_of_scope``
+        marks a record whose key has a current row that the load does not own."""
         if not self.entity.quarantine_path:
             return
         q = quarantine_records(typed, self.entity.keys, prepared)
         if self.entity.scope is not None:
-            outside = typed.where(~in_scope(self.entity.scope)).select(
-                *typed.columns, F.lit("out_of_scope").alias("reason")
-            )
-            q = q.unionByName(outside)
+            scoped = in_scope(self.entity.scope)
+            outside = typed.where(~scoped).withColumn("reason", F.lit("out_of_scope"))
+            q = q.unionByName(outside.distinct())
+            if current is not None:
+                foreign = current.where(~scoped).select(*self.entity.keys)
+                held = typed.where(scoped).join(foreign, list(self.entity.keys), "left_semi")
+                q = q.unionByName(held.distinct().withColumn("reason", F.lit("row_out_of_scope")))
         q = q.withColumn("load_id", F.lit(self.run_ctx.partition_id))
         tables.overwrite_partitions(q, self.entity.quarantine_path, ["load_id"])
 
@@ -169,7 +174,7 @@ class SnapshotLoad:
         staged = self.stage(snapshot)
         current = self.current()
         prepared, typed = self.prepare(staged, current)
-        self.write_quarantine(typed, prepared)
+        self.write_quarantine(typed, prepared, current)
         if current is None:
             clean = prepared.clean()
             if self.entity.scope is not None:

@@ -116,50 +116,27 @@ def pages_in_sequence(parsed: DataFrame, stop: str = "total") -> DataFrame:
     ``stop='total'``: read from page 1 while the previous page's currentPage is
     below its totalPages; a body without those fields fails the scan.
     ``stop='empty'``: read from page 1 up to, not including, the first page with
-    no records. Either way reading stops at the first missing page number.
+    no records. Either way reading stops at the first missing page number, and a bad
+    body on a page that is never read does no harm.
 
     The cut-off page of each request is found with grouped minima over narrow
-    page metadata (no window over a whole request), then joined back, so a
-    request with very many pages does not land in one task.
+    page metadata (no window over a whole request). The bodies are then picked by
+    ``page_id``, so a request with very many pages is spread over all tasks.
     """
     req = list(REQUEST_COLUMNS)
+    page = F.col("page")
     if stop == "total":
-        checked = parsed.withColumn(
-            "_ok",
-            F.when(F.col("is_envelope"), F.lit(True)).otherwise(
-                F.raise_error(
-                    F.concat(
-                        F.lit("page body is not an object with data, currentPage and totalPages: page_id="),
-                        F.col("page_id").cast("string"),
-                    )
-                ).cast("boolean")
-            ),
-        ).where(F.col("_ok")).drop("_ok")
-        last_flag = F.col("current_page") >= F.col("total_pages")
-        records_n = None
+        usable, problem = F.col("is_envelope"), "page body is not an object with data, currentPage and totalPages"
+        last = F.when(~usable | (F.col("current_page") >= F.col("total_pages")), page)
     elif stop == "empty":
-        checked = parsed.withColumn(
-            "_ok",
-            F.when(F.col("records").isNotNull(), F.lit(True)).otherwise(
-                F.raise_error(
-                    F.concat(F.lit("page body holds no record array: page_id="), F.col("page_id").cast("string"))
-                ).cast("boolean")
-            ),
-        ).where(F.col("_ok")).drop("_ok")
-        last_flag = None
-        records_n = F.size("records")
+        usable, problem = F.col("records").isNotNull(), "page body holds no record array"
+        # the first empty page is not read
+        last = F.when(~usable, page).when(F.size("records") == 0, page - 1)
     else:
         raise ValueError("stop must be 'total' or 'empty'")
 
     meta_cols = [*req, "page"]
-    if last_flag is not None:
-        meta = checked.select(*meta_cols, last_flag.alias("_last"))
-        # pages after a page that reached its total are not read
-        stop_at = F.min(F.when(F.col("_last"), F.col("page")))
-    else:
-        meta = checked.select(*meta_cols, (records_n == 0).alias("_empty"))
-        # the first empty page is not read, nor anything after it
-        stop_at = F.min(F.when(F.col("_empty"), F.col("page") - 1))
+    meta = parsed.select("page_id", *meta_cols, last.alias("_last"))
     present = meta.select(*meta_cols).distinct()
     nxt = present.select(*[F.col(c).alias("_n_" + c) for c in req], (F.col("page") - 1).alias("_n_page"))
     with_next = present.join(
@@ -170,7 +147,7 @@ def pages_in_sequence(parsed: DataFrame, stop: str = "total") -> DataFrame:
         F.min(F.when(~F.col("_has_next"), F.col("page"))).alias("_gap_last"),
         F.min("page").alias("_first"),
     )
-    stop_limit = meta.groupBy(*req).agg(stop_at.alias("_stop_last")).select(
+    stop_limit = meta.groupBy(*req).agg(F.min("_last").alias("_stop_last")).select(
         *[F.col(c).alias("_s_" + c) for c in req], "_stop_last"
     )
     limits = gap_limit.join(stop_limit, on=[F.col(c).eqNullSafe(F.col("_s_" + c)) for c in req]).select(
@@ -179,10 +156,15 @@ def pages_in_sequence(parsed: DataFrame, stop: str = "total") -> DataFrame:
         .otherwise(F.least(F.col("_gap_last"), F.coalesce(F.col("_stop_last"), F.col("_gap_last"))))
         .alias("_limit"),
     )
-    out = checked.join(limits, on=[F.col(c).eqNullSafe(F.col("_l_" + c)) for c in req]).where(
-        F.col("page") <= F.col("_limit")
+    read = (
+        meta.join(limits, on=[F.col(c).eqNullSafe(F.col("_l_" + c)) for c in req])
+        .where(page <= F.col("_limit"))
+        .select("page_id", "_limit")
     )
-    return out.select(*checked.columns)
+    # The check names the limit, so it cannot run before the join has dropped unread pages.
+    error = F.concat(F.lit(problem + ": page_id="), F.col("page_id").cast("string"))
+    sound = F.when(usable & (page <= F.col("_limit")), F.lit(True)).otherwise(F.raise_error(error).cast("boolean"))
+    return parsed.join(read, "page_id").where(sound).select(*parsed.columns)
 
 
 def record_keys(rec: Column) -> Column:

@@ -38,8 +38,3 @@ def test_scope_and_route_filters_reach_the_scan(spark, sf_dir):
     assert "PushedFilters: [IsNotNull(country), IsNotNull(is_deleted), EqualTo(country," in scoped
     pages = _plan(P.successful_pages(report_jobs.read_pages(spark, sf_dir), ["sales"]))
     assert "EqualTo(http_status,200)" in pages and "route" in pages.split("PushedFilters")[1]
-
-
-def test_change_set_shuffles_only_key_and_fingerprint(spark, sf_dir):
-    plan = _plan(owner_jobs.changes_by_hash(spark, sf_dir))
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan

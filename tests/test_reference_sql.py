@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeload.plans import owner_jobs, quality_jobs, recon_jobs, report_jobs, table_jobs
+from lakeload.plans import mart_jobs, owner_jobs, quality_jobs, recon_jobs, report_jobs, table_jobs
 from lakeload.plans.reference_sql import QUERIES
 from tests.compare import assert_same
 
@@ -61,6 +61,8 @@ JOBS = {
     "day_count_recon": report_jobs.day_count_recon,
     "table_evolve": recon_jobs.table_evolve,
     "csv_export": recon_jobs.csv_export,
+    "sales_monthly_mart": mart_jobs.sales_monthly_mart,
+    "distributor_missing_days": mart_jobs.distributor_missing_days,
 }
 
 

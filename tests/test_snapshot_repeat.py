@@ -45,3 +45,12 @@ def test_a_first_load_holds_to_its_scope(spark):
     e = entity(spark, scope_pattern="v = {v}", scope_parameters={"v": "in"})
     load_snapshot(spark, snapshot(spark, ("a", "in"), ("b", "out")), e, run(1))
     assert [r.id for r in spark.read.parquet(e.current_path).collect()] == ["a"]
+
+
+def test_records_of_rows_out_of_scope_are_quarantined(spark):
+    e = entity(spark, scope_pattern="v = {v}", scope_parameters={"v": "in"}, quarantine_path=scratch_path(spark, "refused"))
+    tables.overwrite(spark.createDataFrame([("a", "other", "r", "p", None, None)], "id string, v string, tech_executor_run_id string, tech_processor_run_id string, tech_processing_datetime timestamp, tech_business_datetime timestamp"), e.current_path)
+    load_snapshot(spark, snapshot(spark, ("a", "in"), ("b", "in"), ("c", "out")), e, run(2))
+    refused = spark.read.parquet(e.quarantine_path).select("id", "reason").collect()
+    assert sorted(map(tuple, refused)) == [("a", "row_out_of_scope"), ("c", "out_of_scope")]
+    assert sorted(map(tuple, spark.read.parquet(e.current_path).select("id", "v").collect())) == [("a", "other"), ("b", "in")]
