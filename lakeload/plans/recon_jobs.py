@@ -123,7 +123,7 @@ def replace_dimension(spark: SparkSession, extract: DataFrame, target_path: str,
     staged = audit.stamp(convert_distributors(extract), RUN, first=False)
     tables.overwrite(staged, stage_path)
     back = tables.read_table(spark, stage_path, DISTRIBUTORS)
-    tables.overwrite(back, target_path)
+    tables.replace_by_swap(spark, back, target_path)
     rows = tables.read_table(spark, target_path, DISTRIBUTORS).count()
     outcome = ReportOutcome(
         "buyers", rows, 0, rows, 0, rows, started, datetime.now(timezone.utc),

@@ -124,7 +124,7 @@ class ReportLoad:
         if self.route.dated:
             tables.overwrite_partitions(aligned, self.route.target_path, list(self.route.spec.partition_by))
         else:
-            tables.overwrite(aligned, self.route.target_path)
+            tables.replace_by_swap(self.spark, aligned, self.route.target_path)
 
     def run(
         self,
