@@ -244,6 +244,12 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids:
     return _mapped(df, text, {ids: "array<int>"} | ({decoded: "string"} if decoded else {}), convert)
 
 
+def count_tokens(df: DataFrame, vocabulary: Vocabulary, text: str = "text", n_tokens: str = "n_tokens") -> DataFrame:
+    """Put the number of its tokens in the place of every text."""
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    return _mapped(df.withColumnRenamed(text, n_tokens), n_tokens, {n_tokens: "long"}, lambda value: (len(shared.value.encode(value)),))
+
+
 def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text that the tokens stand for; null ids give an empty one."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)

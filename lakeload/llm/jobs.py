@@ -46,13 +46,14 @@ def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's place in a training sequence, by its number of words and marks."""
+    """Every document's place in a training sequence, by its number of tokens."""
     return packing.pack_documents(with_token_counts(spark.read.parquet(f"{sf_dir}/documents.parquet")))
 
 
 def with_token_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the number of words and punctuation marks of each text."""
-    return docs.select("doc_id", F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]")).alias("n_tokens"))
+    """``doc_id`` and the number of tokens of each text."""
+    vocabulary = bpe.Vocabulary.read(bpe.vocabulary_file(VOCABULARY))
+    return bpe.count_tokens(docs.select("doc_id", "text"), vocabulary)
 
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

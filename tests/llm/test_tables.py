@@ -3,8 +3,9 @@
 import random
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from lakeload.llm import host_rules, packing, url_templates
+from lakeload.llm import bpe, host_rules, jobs, packing, url_templates
 from lakeload.llm.quality_classifier import fit_quality_model
 
 
@@ -42,6 +43,14 @@ def test_packing_of_odd_lengths(spark):
     assert {r.doc_id for r in found if r.sequence is None} == {1, 2}
 
 
+def test_documents_are_packed_by_their_tokens(spark):
+    texts = ["Unbelievably long-winded words", "人工智能正在改变世界", "x1y2" * 50, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(bpe.vocabulary_file(jobs.VOCABULARY))
+    expected = {k: len(tokenizer.encode(text or "", add_special_tokens=False).ids) for k, text in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in jobs.with_token_counts(docs).collect()} == expected
+
+
 def test_rules_win_over_templates(spark):
     rules = {"com/de/": "block", "com/": "allow"}
     urls = [f"http://a.com/de/{k}" for k in range(30)] + ["http://A.COM/fr/1?x", "http://net/x", "no address", None, "http://xcom/de/1", "http://com"]
