@@ -3,12 +3,16 @@
 A k-mer is a run of k characters. It is a closed syncmer when the least of its inner
 s-mers, by hash, is its first or its last. That depends on the k-mer alone, not on what
 surrounds it, so an unchanged passage always gives the same anchors. A fingerprint keeps
-the anchors with the smallest hashes, each with its position.
-
-Two fingerprints are compared over the hashes that both cover: their likeness is the
-share of anchors that match in the same order. Equal texts have equal fingerprints. A
-text of fewer than k characters is one anchor; a null or empty text has none and an
-empty fingerprint, which is like another empty one only.
+those whose hash lies below a fixed share of all hashes, and the least of every run of
+``WINDOW`` anchors, each with its position. So it grows with the text, and any passage of
+180 characters has an anchor that depends on nothing outside it. Of a short text, which
+would have few, the ``ANCHORS`` smallest are kept as well. An anchor that occurs again in
+a text counts once.
+
+The likeness of two fingerprints is the share of anchors that match in the same order.
+Anchors that only the shorter text keeps for being short do not count against it. Equal
+texts have equal fingerprints. A text of fewer than k characters is one anchor; a null or
+empty text has none and an empty fingerprint, which is like another empty one only.
 """
 
 from __future__ import annotations
@@ -25,7 +29,12 @@ from pyspark.sql import functions as F
 from lakeload.llm.words import blocks
 
 K, S = 12, 5
+#: Anchors kept of any text that has so many.
 ANCHORS = 64
+#: Hashes below this, of 32 bits, are always kept.
+ALWAYS = (1 << 32) // 32
+#: Consecutive anchors of which the least is kept.
+WINDOW = 24
 _BASE = 0xD1342543DE82EF97
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
@@ -91,31 +100,52 @@ def anchors(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
                 yield outer[own], own - start
 
 
-def sketch(hashes: np.ndarray, positions: np.ndarray, size: int = ANCHORS) -> str:
-    """The anchors with the smallest hashes as text: hash and position in hexadecimal.
+def _least_of_a_window(hashes: np.ndarray) -> np.ndarray:
+    """Whether each value is the least of some ``WINDOW`` consecutive ones."""
+    width = min(WINDOW, len(hashes))
+    edge = np.zeros(width - 1, hashes.dtype)
+    least = np.concatenate([edge, _least(hashes, width), edge])
+    return hashes == ~_least(~least, width)
+
+
+def sketch(hashes: np.ndarray, positions: np.ndarray) -> str:
+    """The kept anchors in the order of their hashes, as text: hash and position, with
+    eight hexadecimal digits each.
 
     Of equal anchors the first counts.
     """
-    short, first = np.unique(hashes >> _HALF, return_index=True)
-    return " ".join(f"{h:08x}:{p:x}" for h, p in zip(short[:size].tolist(), positions[first[:size]].tolist()))
+    if not len(hashes):
+        return ""
+    hashes = (hashes >> _HALF).astype(np.uint32)
+    found, first, group = np.unique(hashes, return_index=True, return_inverse=True)
+    kept = found < ALWAYS
+    kept[:ANCHORS] = True
+    kept[group[_least_of_a_window(hashes)]] = True
+    return np.column_stack([found[kept], positions[first[kept]]]).astype(">u4").tobytes().hex()
 
 
-def _parsed(fingerprint: str) -> dict[int, int]:
-    return {int(h, 16): int(p, 16) for h, _, p in (anchor.partition(":") for anchor in fingerprint.split())}
+def _parsed(fingerprint: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes, positions, and the hash up to which every anchor of the text is kept."""
+    hashes, positions = np.frombuffer(bytes.fromhex(fingerprint), ">u4").astype(np.int64).reshape(-1, 2).T
+    return hashes, positions, max(int(hashes[ANCHORS - 1]), ALWAYS - 1) if len(hashes) >= ANCHORS else 1 << 32
 
 
-def likeness_of(a: str, b: str, size: int = ANCHORS) -> float:
+def likeness_of(a: str, b: str) -> float:
     """Share of anchors that two fingerprints have in common, in the same order."""
     if a == b:
         return 1.0
-    left, right = _parsed(a), _parsed(b)
-    # A full fingerprint says nothing about hashes beyond its last.
-    known = min((max(x) for x in (left, right) if len(x) >= size), default=1 << 32)
-    counts = [sum(h <= known for h in x) for x in (left, right)]
+    (left, left_places, left_whole), (right, right_places, right_whole) = _parsed(a), _parsed(b)
+    shared, in_left, in_right = np.intersect1d(left, right, assume_unique=True, return_indices=True)
+    # Up to ``known`` both keep every anchor; from there to ``whole`` only this one does.
+    known = min(left_whole, right_whole)
+    counts = [
+        np.count_nonzero((own <= known) | (own > whole)) + np.count_nonzero((shared > known) & (shared <= whole))
+        for own, whole in ((left, left_whole), (right, right_whole))
+    ]
     chain: list[int] = []
-    for h in sorted((h for h in left if h <= known and h in right), key=left.__getitem__):
-        place = bisect_left(chain, right[h])
-        chain[place : place + 1] = [right[h]]
+    for place in right_places[in_right[np.argsort(left_places[in_left])]].tolist():
+        at = bisect_left(chain, place)
+        chain[at : at + 1] = [place]
     return len(chain) / max(*counts, 1)
 
 

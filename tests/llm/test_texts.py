@@ -81,6 +81,21 @@ def test_fingerprints_of_edited_and_other_texts():
     assert prints[5] == prints[6] == "" and prints[7]
 
 
+def test_fingerprints_of_long_texts_know_every_passage():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 10))) for _ in range(3000)]
+    text, other = rng.choices(words, k=20_000), rng.choices(words, k=20_000)
+    ((hashes, positions),) = syncmers.anchors([" ".join(text)])
+    whole = syncmers.sketch(hashes, positions)
+    for start in range(0, 20_000, 997):
+        passage = text[start : start + 50]
+        changed = text[:start] + rng.sample(passage, len(passage)) + text[start + 50 :]
+        placed = other[:start] + passage + other[start + 50 :]
+        prints = [syncmers.sketch(*found) for found in syncmers.anchors([" ".join(changed), " ".join(placed), " ".join(other)])]
+        near = [syncmers.likeness_of(whole, x) for x in prints]
+        assert 0.98 < near[0] < 1 and near[1] > near[2]
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     # A made-up page with an unclosed paragraph and markup inside a script.
     page = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href=/>Home</a></nav>
