@@ -1,7 +1,8 @@
 """The main text of web pages, found by composite text density.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles
-and reader comments are left out by their elements, roles and class names. For every
+and reader comments are left out by their elements, roles and class names. Names do not
+count on an element that holds an article, the main element or most of the text. For every
 other node, characters per tag, lowered by its share of links, give a density. The
 node whose children have the largest sum of densities is the heart of the page. The
 result is the article that holds it. Without such an element, it is the heart with
@@ -36,13 +37,14 @@ BLOCK = set(
     " h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that never belong to the main text.
-ASIDE = RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "object", "audio", "video", "canvas"}
+ASIDE = RAW | {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog", "svg", "object", "audio", "video", "canvas"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
-#: Words in class names and ids that mark such parts.
+#: Words that mark such parts when a class name or id consists of them, and words that may stand beside them.
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsored sponsor promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs"
     " cookie cookies consent notice popup modal newsletter subscribe share sharing social related comment comments disqus reply replies footer masthead".split()
 )
+NEUTRAL_NAMES = set("area bar block body box button buttons container content item items left links list post posts right section top bottom widget wrapper".split())
 #: What an opening tag closes when it is still open, up to the elements that shield it.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -62,15 +64,17 @@ WORD = re.compile(r"[a-z0-9]+")
 class Page:
     """The nodes of a page in the order in which they open, and its blocks of text.
 
-    ``blocks`` holds each block's innermost node and its text.
+    ``blocks`` holds each block's innermost node and its pieces of text with their nodes.
     """
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.aside = ["#root"], [0], [False]
+        self.tags, self.parents, self.aside, self.named = ["#root"], [0], [False], [False]
         self.chars, self.link_chars, self.own = [0], [0], [0]
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[tuple[int, list[tuple[int, str]]]] = []
         self._open, self._counts, self._text = [0], Counter(), []
         self._read(source)
+        if any(self.named):
+            self._leave_out_named()
 
     def _read(self, source: str) -> None:
         position = 0
@@ -94,8 +98,8 @@ class Page:
     def _add_text(self, text: str) -> None:
         if text and not self.aside[self._open[-1]]:
             text = html.unescape(text) if "&" in text else text
-            self._text.append(text)
             count, node = len(text.strip()), self._open[-1]
+            self._text.append((node, text))
             self.own[node] += count
             self.chars[node] += count
             self.link_chars[node] += count if self._counts["a"] else 0
@@ -103,8 +107,7 @@ class Page:
     def _flush(self) -> None:
         """End the current block."""
         if self._text:
-            if text := " ".join("".join(self._text).split()):
-                self.blocks.append((self._open[-1], text))
+            self.blocks.append((self._open[-1], self._text))
             self._text = []
 
     def _start(self, name: str, attributes: str) -> None:
@@ -117,29 +120,49 @@ class Page:
         if name in CLOSES:
             self._end(*CLOSES[name])
         if name == "br":
-            self._text.append(" ")
+            self._text.append((self._open[-1], " "))
         parent = self._open[-1]
         self.tags.append(name)
         self.parents.append(parent)
-        self.aside.append(self.aside[parent] or self._is_aside(name, attributes))
+        within = self._counts["article"] or self._counts["main"]
+        self.aside.append(self.aside[parent] or name in ASIDE or name == "header" and not within)
+        self.named.append(not self.aside[-1] and name not in ("html", "body", "main") and (name == "form" or self._is_named(attributes)))
         for values in (self.chars, self.link_chars, self.own):
             values.append(0)
         if name not in VOID and not attributes.endswith("/"):
             self._open.append(len(self.tags) - 1)
             self._counts[name] += 1
 
-    def _is_aside(self, name: str, attributes: str) -> bool:
-        within = self._counts["article"] or self._counts["main"]
-        if name in ASIDE or name == "header" and not within:
-            return True
-        if name in ("html", "body", "article", "main") or "=" not in attributes:
-            return False
-        for key, value in ATTRIBUTE.findall(attributes):
-            known = ASIDE_ROLES if key.lower() == "role" else ASIDE_NAMES
-            if not known.isdisjoint(WORD.findall(value.lower())):
-                return True
+    def _is_named(self, attributes: str) -> bool:
+        """Whether a role, or a whole class name or id, marks an aside."""
+        for key, value in ATTRIBUTE.findall(attributes) if "=" in attributes else ():
+            for name in value.lower().strip("\"'").split():
+                if key.lower() == "role":
+                    if name in ASIDE_ROLES:
+                        return True
+                    continue
+                words = [word for word in WORD.findall(name) if word not in NEUTRAL_NAMES and not word.isdigit()]
+                if words and ASIDE_NAMES.issuperset(words):
+                    return True
         return False
 
+    def _leave_out_named(self) -> None:
+        """Make asides of the elements named so, unless the main text must be in them."""
+        count = len(self.tags)
+        chars, articles, above, nested = self.own[:], [0] * count, [0] * count, [False] * count
+        for node in range(1, count):
+            parent = self.parents[node]
+            above[node] = above[parent] + articles[parent]
+            nested[node] = nested[parent] or self.tags[parent] == "article"
+            articles[node] = int(self.tags[node] in ("article", "main") and not (nested[node] or self.aside[node] or self.named[node]))
+        for node in range(count - 1, 0, -1):
+            chars[self.parents[node]] += chars[node]
+            articles[self.parents[node]] += articles[node]
+        for node in range(1, count):
+            elsewhere = articles[0] - articles[node] - above[node]
+            needed = articles[node] or 2 * chars[node] > chars[0] and not elsewhere
+            self.aside[node] = self.aside[node] or self.aside[self.parents[node]] or self.named[node] and not needed
+
     def _end(self, names: set[str], shields: set[str]) -> None:
         """Close the outermost open element of ``names`` that nothing shields."""
         if not any(self._counts[name] for name in names):
@@ -175,8 +198,6 @@ def density(chars: int, tags: int, link_chars: int, link_tags: int, link_share:
 def main_text(source: str | None) -> str:
     """The main text of a page."""
     page = Page(source or "")
-    if not page.blocks:
-        return ""
     count = len(page.tags)
     chars, link_chars = page.chars, page.link_chars
     tags, link_tags = [0] * count, [0] * count
@@ -188,7 +209,7 @@ def main_text(source: str | None) -> str:
             tags[parent] += tags[node] + 1
             link_tags[parent] += link_tags[node] + (page.tags[node] == "a")
     share = link_chars[0] / max(chars[0], 1)
-    dense = [density(chars[k], tags[k], link_chars[k], link_tags[k], share) for k in range(count)]
+    dense = [density(chars[k], tags[k], link_chars[k], link_tags[k], share) if not page.aside[k] else 0.0 for k in range(count)]
     sums = [density(own, 1, 0, 0, share) for own in page.own]
     for node in range(1, count):
         sums[page.parents[node]] += dense[node]
@@ -207,7 +228,8 @@ def main_text(source: str | None) -> str:
     inside = [False] * count
     for node in range(count):
         inside[node] = node in kept or (node > 0 and inside[page.parents[node]])
-    return "\n".join(text for node, text in page.blocks if inside[node])
+    texts = (" ".join("".join(text for k, text in pieces if not page.aside[k]).split()) for node, pieces in page.blocks if inside[node])
+    return "\n".join(text for text in texts if text)
 
 
 def _main_texts(pages: pd.Series) -> pd.Series:

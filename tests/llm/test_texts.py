@@ -106,6 +106,17 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+@pytest.mark.parametrize("name", ["page has-sidebar", "no-comments", "with-nav", "sidebar", "share-price"])
+def test_names_of_elements_do_not_hide_the_main_text(name):
+    # Made-up pages.
+    text = "A sentence that is long enough to count as the text of a page."
+    advert = '<div class="ad-box">Buy this</div>'
+    assert html_text.main_text(f'<div class="{name}"><article><p>{text}</p>{advert}</article></div>') == text
+    assert html_text.main_text(f'<form><div class="{name}"><p>{text}</p>{advert}</div></form>') == text
+    price = html_text.main_text(f'<article><p>{text}</p><div class="share-price">It costs 5</div><div class="share-buttons">Send</div></article>')
+    assert price == f"{text}\nIt costs 5"
+
+
 def test_archive_records_refer_to_their_response():
     body = b"<title>A title</title><p>Some&nbsp;text</p><script>no()</script>"
     message = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nTransfer-Encoding: chunked\r\n\r\n%x\r\n%s\r\n0\r\n\r\n" % (len(body), body)
