@@ -4,10 +4,10 @@ Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, sty
 and reader comments are left out by their elements, roles and class names. Names do not
 count on an element that holds an article, the main element or most of the text. For every
 other node, characters per tag, lowered by its share of links, give a density. The
-node whose children have the largest sum of densities is the heart of the page. The
-result is the article that holds it. Without such an element, it is the heart with
-those neighbours up to the body that are at least as dense as the thinnest node on the
-way there.
+node whose children have the largest sum of densities is the heart of the page; an
+article or main element that holds it takes its place. The thinnest node on the way from
+the heart up to the body sets a threshold. The result is the heart, those neighbours on
+that way that are at least as dense, and every other article with a part that is.
 
 Character references are decoded and white space within a block becomes one space;
 blocks follow each other in page order, one per line. A null or empty page, or one
@@ -217,14 +217,19 @@ def main_text(source: str | None) -> str:
     path = [heart]
     while path[-1]:
         path.append(page.parents[path[-1]])
-    article = [node for node in path if page.tags[node] == "article"] or [node for node in path if page.tags[node] == "main"]
-    if article:
-        kept = {article[-1]}
-    else:
-        upper = [node for node in path if page.tags[node] not in ("#root", "html")]
-        limit = min((dense[node] for node in upper), default=0.0)
-        beside = set(upper[1:])
-        kept = {heart} | {k for k in range(1, count) if page.parents[k] in beside and k not in path and dense[k] >= limit}
+    upper = [node for node in path if page.tags[node] not in ("#root", "html")]
+    limit = min((dense[node] for node in upper), default=0.0)
+    holders = [node for node in path if page.tags[node] == "article"] or [node for node in path if page.tags[node] == "main"]
+    widest = holders[-1] if holders else heart
+    beside = set(path[path.index(widest) + 1 :]).intersection(upper)
+    densest = dense[:]
+    for node in range(count - 1, 0, -1):
+        densest[page.parents[node]] = max(densest[page.parents[node]], densest[node])
+    kept = {widest} | {
+        k
+        for k in range(1, count)
+        if k not in path and (page.parents[k] in beside and dense[k] >= limit or page.tags[k] == "article" and densest[k] >= limit)
+    }
     inside = [False] * count
     for node in range(count):
         inside[node] = node in kept or (node > 0 and inside[page.parents[node]])

@@ -117,6 +117,14 @@ def test_names_of_elements_do_not_hide_the_main_text(name):
     assert price == f"{text}\nIt costs 5"
 
 
+def test_main_text_in_several_articles():
+    # A made-up page; the last article only points to another page.
+    parts = ["A first part with a good deal of text. " * 9, "The second part, which is somewhat shorter. " * 5, "The third part is about as long. " * 7]
+    articles = "".join(f"<article><h2>Part</h2><p>{part}</p><p>{part}</p></article>" for part in parts)
+    page = f"<body><main>{articles}<article><a href=/x>More</a></article></main><div><p>Top</p><p>Up</p></div></body>"
+    assert html_text.main_text(page) == "\n".join(f"Part\n{part.strip()}\n{part.strip()}" for part in parts)
+
+
 def test_archive_records_refer_to_their_response():
     body = b"<title>A title</title><p>Some&nbsp;text</p><script>no()</script>"
     message = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nTransfer-Encoding: chunked\r\n\r\n%x\r\n%s\r\n0\r\n\r\n" % (len(body), body)
