@@ -3,12 +3,13 @@
 The paths of each host form a tree. Going down it, segments that vary become wildcards:
 numbers and long identifiers by their shape, others when they are rare among their
 siblings. Branches are merged into the wildcard, too, unless their share of blocked urls
-clearly differs from their siblings'. A path's branches together are its template; what
+clearly differs from their siblings'. Those without labelled urls have a wildcard of
+their own, ``?``, beside labelled ones. A path's branches together are its template; what
 lies deeper than the tree belongs to its last branch.
 
-The urls that rules decide are the labelled ones. A template is rejected when its
-smoothed share of blocked urls among them is high; it is smoothed towards its host's
-share, and that towards even odds. Hosts without labelled urls are allowed.
+The urls that rules decide are the labelled ones. A template is rejected when its share
+of blocked urls among them is high, both as it is and smoothed; it is smoothed towards its
+host's share, and that towards even odds. Templates without labelled urls are allowed.
 
 Null urls, and those without ``://``, have an empty host and path. Only one row for each
 host and shape of path takes part in building the tree, whatever the number of urls.
@@ -33,6 +34,8 @@ CLEARLY = 2.0
 #: Labelled urls that the smoothing counts as, and the share from which templates are rejected.
 STRENGTH, REJECT = 5.0, 0.8
 ANY = "*"
+#: Stands for all branches without labelled urls; no path holds it.
+UNLABELLED = "?"
 
 
 def host_of(url: Column) -> Column:
@@ -75,8 +78,9 @@ def _templates(shapes: DataFrame) -> DataFrame:
         differs = (F.col("labelled") > 0) & (rest > 0) & (F.abs(F.col("blocked") / F.col("labelled") - others / rest) > CLEARLY * error)
         apart = (
             branches.join(whole, ["host", "template"])
-            .filter((F.col("n") >= LEAST_SHARE * F.col("all_n")) & differs)
-            .select("host", "template", "segment", F.col("segment").alias("branch"))
+            .withColumn("unknown", (F.col("labelled") == 0) & (F.col("all_labelled") > 0))
+            .filter(F.col("unknown") | (F.col("n") >= LEAST_SHARE * F.col("all_n")) & differs)
+            .select("host", "template", "segment", F.when(F.col("unknown"), UNLABELLED).otherwise(F.col("segment")).alias("branch"))
         )
         step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("branch", F.lit(ANY))))
         tree = (
@@ -103,7 +107,8 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], url: str = "url") -> Data
     tree = _templates(materialize(shapes, "url-shapes"))
     by_host = tree.groupBy("host").agg(((F.sum("blocked") + STRENGTH / 2) / (F.sum("labelled") + STRENGTH)).alias("usual"))
     purity = (F.sum("blocked") + STRENGTH * F.first("usual")) / (F.sum("labelled") + STRENGTH)
-    rejected = tree.join(by_host, "host").groupBy("host", "template").agg((purity >= REJECT).alias("_rejected"))
+    own = (F.sum("blocked") > 0) & (F.sum("blocked") >= REJECT * F.sum("labelled"))
+    rejected = tree.join(by_host, "host").groupBy("host", "template").agg((own & (purity >= REJECT)).alias("_rejected"))
     judged = tree.join(rejected, ["host", "template"]).select("host", "shape", "template", "_rejected")
     verdict = F.coalesce("_ruled", F.when(F.col("_rejected"), "block").otherwise("allow"))
     return found.join(judged, ["host", "shape"], "left").withColumn("verdict", verdict).drop("shape", "_ruled", "_rejected")

@@ -61,3 +61,16 @@ def test_rules_win_over_templates(spark):
     assert rows["http://com"] == ("com", "", None, "allow")
     assert rows[None] == rows["no address"] == ("", "", None, "allow")
     assert rows["http://xcom/de/1"][2:] == (None, "allow")
+
+
+def test_urls_are_not_blocked_for_what_their_siblings_are(spark):
+    urls = [f"http://a.com/{part}/{k}" for part in ("de", "en") for k in range(5)]
+    urls += [f"http://b.com/de/{k}" for k in range(50)] + ["http://b.com/fr/1", "http://b.com/en/1", "http://b.com/about", "http://b.com"]
+    found = url_templates.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), {"com/de/": "block", "com/fr/": "allow"})
+    assert {r.url for r in found.filter("verdict = 'block'").collect()} == {u for u in urls if "/de/" in u}
+
+
+def test_a_template_is_blocked_by_its_own_labels(spark):
+    urls = [f"http://a.com/shop/{k}" for k in range(100, 300)]
+    found = url_templates.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), {"com/shop/1": "block"})
+    assert found.filter("verdict = 'block'").count() == len(urls)
