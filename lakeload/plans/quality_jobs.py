@@ -63,18 +63,23 @@ def approx_distinct_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_per_group(so, "day", {"docs_est": "docref", "buyers_est": "buyerid"}, rsd=0.01)
 
 
-def approx_key_overlap(spark: SparkSession, tables_dir: str, lg_entries: int = 16) -> DataFrame:
-    """Estimated distinct line keys of the new sales batch, of sell_out, and of both.
+def approx_key_overlap(spark: SparkSession, tables_dir: str, lg_entries: int = 26) -> DataFrame:
+    """Estimated distinct line keys of the new sales batch, of sell_out, and of both."""
+    checked = P.valid_records(read_pages(spark, tables_dir), "sales", SELL_OUT).where(F.col("reason").isNull())
+    return key_overlap(checked, read_loaded(spark, tables_dir, "sell_out"), list(SELL_OUT.key), lg_entries)
+
+
+def key_overlap(source: DataFrame, target: DataFrame, keys: list[str], lg_entries: int = 26) -> DataFrame:
+    """Estimated distinct keys of two tables, and of both.
 
     Each side is summarised as a theta sketch of its NULL-safe encoded keys; the
     shared count is the estimate of the sketches' intersection, so no key-level
-    join is needed and each side is scanned once.
+    join is needed and each side is scanned once. A sketch grows with its keys
+    and counts exactly up to 2**lg_entries of them, by default 67 million. Beyond, it
+    samples: few shared keys among many more are then estimated poorly.
     """
-    checked = P.valid_records(read_pages(spark, tables_dir), "sales", SELL_OUT).where(F.col("reason").isNull())
-    so = read_loaded(spark, tables_dir, "sell_out")
-    keys = list(SELL_OUT.key)
-    s = checked.select(F.theta_sketch_agg(framed(checked, keys), lg_entries).alias("s"))
-    t = so.select(F.theta_sketch_agg(framed(so, keys), lg_entries).alias("t"))
+    s = source.select(F.theta_sketch_agg(framed(source, keys), lg_entries).alias("s"))
+    t = target.select(F.theta_sketch_agg(framed(target, keys), lg_entries).alias("t"))
     return side_by_side(s, t).select(
         F.theta_sketch_estimate("s").cast("bigint").alias("source_keys_est"),
         F.theta_sketch_estimate("t").cast("bigint").alias("target_keys_est"),

@@ -38,6 +38,12 @@ def test_key_overlap_within_error(spark, sf_dir):
         assert abs(est[name] - x) <= tol, (name, est[name], x)
 
 
+def test_few_shared_keys_among_many(spark):
+    source, target = spark.range(0, 1_000_000), spark.range(999_100, 3_000_000)
+    found = quality_jobs.key_overlap(source, target, ["id"]).first()
+    assert abs(found["shared_keys_est"] - 900) <= 50
+
+
 def test_sampled_share_brackets_the_full_reconciliation(spark, sf_dir):
     out = quality_jobs.approx_recon_sample(spark, sf_dir, fraction=1.0).first()
     from lakeload.plans.recon_jobs import recon_summary
