@@ -6,7 +6,7 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm import host_rules, jobs, line_dedup, packing, similarity_join
@@ -31,10 +31,23 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """Text that tells rows apart by id and text, and sorts like the ids, null ids last."""
+    number = F.lpad(F.hex(doc_id.cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    return F.concat(F.coalesce(number, F.lit("null")), F.lit("-"), F.lpad(F.hex(F.xxhash64(text)), 16, "0"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    others = similarity_join.similar_groups(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near copies.
+
+    Of several texts with that id one stays, and of repeated rows the first that is found.
+    """
+    keyed = docs.withColumn("_key", row_key(F.col("doc_id"), F.col("text")))
+    groups = materialize(similarity_join.similar_groups(keyed, "_key").withColumnRenamed("doc_id", "_key"), "similar-groups")
+    kept = keyed.join(groups.filter("_key <> component_id").select("_key"), "_key", "left_anti")
+    repeated = groups.filter("n_shingles > 0 and _key = component_id").groupBy("_key").count().filter("count > 1").select("_key")
+    once = kept.join(repeated, "_key", "left_anti").unionByName(kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return once.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
