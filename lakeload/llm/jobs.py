@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import bpe, host_rules, html_text, line_dedup, packing, quality_classifier, similarity_join, url_templates
+from lakeload.llm import bpe, fill_in_middle, host_rules, html_text, line_dedup, packing, quality_classifier, similarity_join, url_templates
 from lakeload.llm.tables import materialize
 
 #: Documents with a lower quality score are rejected.
@@ -87,3 +87,18 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
     found = pages.select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def fill_in_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's rearranged text for learning to fill in a middle, as a digest, and
+    that of the text restored from it."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return fill_in_middle.rearrange(docs).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
