@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import bpe, fill_in_middle, host_rules, html_text, line_dedup, packing, quality_classifier, similarity_join, url_templates
+from lakeload.llm import (
+    bpe,
+    fill_in_middle,
+    host_rules,
+    html_text,
+    line_dedup,
+    packing,
+    quality_classifier,
+    similarity_join,
+    substring_dedup,
+    url_templates,
+)
 from lakeload.llm.tables import materialize
 
 #: Documents with a lower quality score are rejected.
@@ -102,3 +113,10 @@ def fill_in_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"),
     )
+
+
+def unrepeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's words before and after removing passages that begin earlier elsewhere."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    kept = substring_dedup.drop_repeated_passages(docs)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
