@@ -17,14 +17,16 @@ before a load starts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.operators.schema import convert_text, not_null_violations
-from lakeload.plans.snapshot_load import SnapshotEntity
+from lakeload.plans.snapshot_load import SnapshotEntity, changed_keys, load_entities
 from lakeload.sources.json_path import fields_as_text, records_at_path
+from lakeload.specs import RunContext
 
 # Atomic types an entity may declare, by class name.
 ALLOWED_TYPES = {
@@ -39,6 +41,8 @@ ALLOWED_TYPES = {
     "DateType": T.DateType,
     "TimestampType": T.TimestampType,
 }
+#: Columns that an error about undeclared or missing record keys names.
+NAMED_VIOLATIONS = 5
 ENTITY_KEYS = {"api_response_path", "primary_key", "spark_schema", "load_type", "api_endpoint_route",
                "api_http_request_method", "change_tracking_attribute", "filter_pattern", "filter_pattern_parameters"}
 
@@ -124,15 +128,40 @@ def key_violations(records: DataFrame, declared: list[str]) -> DataFrame:
 
 def extract_snapshot(responses: DataFrame, entity: ConfiguredEntity, body: str = "body") -> DataFrame:
     """Records under the entity's path, checked against its declared columns and
-    converted to its declared types; NULL in a not-null column fails the load."""
+    converted to its declared types. NULL in a not-null column fails the load, except in the
+    key: the load quarantines such records."""
     recs = records_at_path(responses, entity.response_path, body)
     declared = [f.name for f in entity.schema.fields]
-    bad = key_violations(recs, declared).limit(5).collect()
+    bad = key_violations(recs, declared).orderBy("kind", "column").limit(NAMED_VIOLATIONS + 1).collect()
     if bad:
-        detail = ", ".join(f"{r['kind']} {r['column']} in {r['records']} records" for r in bad)
-        raise RecordKeysMismatch(f"entity {entity.system}.{entity.name}: record keys differ from the declared columns: {detail}")
+        named = [f"{r['kind']} {r['column']} in {r['records']} records" for r in bad[:NAMED_VIOLATIONS]]
+        more = ["and more"] if len(bad) > NAMED_VIOLATIONS else []
+        raise RecordKeysMismatch(f"entity {entity.system}.{entity.name}: record keys differ from the declared columns: {', '.join(named + more)}")
     typed = convert_text(fields_as_text(recs, declared), entity.schema)
-    required = [f.name for f in entity.schema.fields if not f.nullable]
+    required = [f.name for f in entity.schema.fields if not f.nullable and f.name not in entity.keys]
     if required and typed.where(not_null_violations(typed, required)).take(1):
         raise ValueError(f"entity {entity.system}.{entity.name}: NULL in a not-null column {required}")
     return typed
+
+
+def load_configured(
+    spark: SparkSession, entities: list[ConfiguredEntity], responses: dict[str, DataFrame], root: str, run: RunContext, run_log_path: str | None = None
+) -> None:
+    """Load every configured entity from its raw API responses (a ``body`` column).
+
+    ``responses`` has them by entity name. An entity whose responses are missing, lack the
+    configured path or differ from the declared columns fails on its own; the
+    others load, and all failures are raised together at the end.
+    """
+    work = [(e.snapshot_entity(root), lambda e=e: extract_snapshot(responses[e.name], e)) for e in entities]
+    load_entities(spark, work, run, run_log_path=run_log_path)
+
+
+def configured_changes(spark: SparkSession, entities: list[ConfiguredEntity], root: str, run: RunContext) -> DataFrame:
+    """``entity``, ``key`` (as text, parts separated by ``|``) and ``operation`` for every row
+    that a run inserted, replaced or deleted."""
+    found = []
+    for e in entities:
+        key = F.concat_ws("|", *[F.col(f"`{k}`").cast("string") for k in e.keys])
+        found.append(changed_keys(spark, e.snapshot_entity(root), run).select(F.lit(e.name).alias("entity"), key.alias("key"), "operation"))
+    return reduce(DataFrame.unionByName, found)

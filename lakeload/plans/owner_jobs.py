@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import StructType
 
 from lakeload.functions.fingerprint import fingerprint
 from lakeload.operators import audit
@@ -24,6 +24,7 @@ from lakeload.plans.snapshot_load import (
     load_snapshot,
     read_history,
     state_before,
+    version_timeline,
 )
 from lakeload.plans.stats import snapshot_stats
 from lakeload.session import scratch_path
@@ -99,7 +100,7 @@ def history_table(spark: SparkSession, entity: SnapshotEntity) -> DataFrame:
 
 
 def tables_history_schema(spark: SparkSession):
-    return _parse_datatype_string(
+    return StructType.fromDDL(
         OWNER.ddl
         + ", tech_executor_run_id string, tech_processor_run_id string, tech_processing_datetime timestamp, "
         "tech_business_datetime timestamp, tech_executor_run_id_original string, "
@@ -261,13 +262,24 @@ def history_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_before(current_table(spark, entity), history_table(spark, entity), "run-0002", list(OWNER_KEYS))
 
 
-def snapshot_sequence_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _replayed(spark: SparkSession, tables_dir: str) -> SnapshotEntity:
     """Load the snapshot, roll back to the original rows, load the snapshot again."""
     original = read_current(spark, tables_dir)
     entity, _ = _load_owners(spark, tables_dir, k=2)
     load_snapshot(spark, audit.strip(original), entity, run_context(3))
     load_snapshot(spark, read_snapshot(spark, tables_dir), entity, run_context(4))
-    return current_table(spark, entity)
+    return entity
+
+
+def snapshot_sequence_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The owner table after three successive loads."""
+    return current_table(spark, _replayed(spark, tables_dir))
+
+
+def owner_version_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that an owner has had over three successive loads, and when it was valid."""
+    entity = _replayed(spark, tables_dir)
+    return version_timeline(current_table(spark, entity), history_table(spark, entity))
 
 
 def snapshot_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -563,3 +575,21 @@ SELECT 'bronzeStg' AS step, 'owner' AS entity_name, (SELECT count(*) FROM owner_
          + (SELECT CAST(count(*) > 0 AS INTEGER) FROM owner_snapshot WHERE id IS NULL) AS quarantined
 FROM c
 """
+
+_BUSINESS = ", ".join(OWNER.business_columns)
+OWNER_VERSION_TIMELINE_SQL = _TYPED_SNAPSHOT_SQL + f""",
+c AS (SELECT * FROM ({CHANGE_CLASSIFICATION_SQL}) x),
+run(k, ran) AS (VALUES (2, TIMESTAMPTZ '2026-01-02 06:00:00+00'), (3, TIMESTAMPTZ '2026-01-03 06:00:00+00'), (4, TIMESTAMPTZ '2026-01-04 06:00:00+00')),
+old AS (SELECT o.*, c.change FROM owner_current o LEFT JOIN c ON o.id = c.id),
+new AS (SELECT s.*, c.change FROM clean s JOIN c ON s.id = c.id WHERE c.change IN ('Insert', 'Update'))
+SELECT {_BUSINESS}, tech_processing_datetime AS valid_from,
+       CASE WHEN change IN ('Update', 'Delete') THEN (SELECT ran FROM run WHERE k = 2) END AS valid_to,
+       CASE WHEN change IN ('Update', 'Delete') THEN change END AS ended_by
+FROM old
+UNION ALL
+SELECT {_BUSINESS}, (SELECT ran FROM run WHERE k = 2), (SELECT ran FROM run WHERE k = 3), CASE change WHEN 'Insert' THEN 'Delete' ELSE change END FROM new
+UNION ALL
+SELECT {_BUSINESS}, (SELECT ran FROM run WHERE k = 3), (SELECT ran FROM run WHERE k = 4), change FROM old WHERE change IN ('Update', 'Delete')
+UNION ALL
+SELECT {_BUSINESS}, (SELECT ran FROM run WHERE k = 4), NULL, NULL FROM new
+"""

@@ -4,9 +4,9 @@ Per entity: stage the snapshot with run stamps, check its keys, compare it with
 the current table, append the old image of every replaced or deleted row to the
 history table under this load's id, then publish the new current table.
 
-History is partitioned by ``load_id`` and written with dynamic partition
-overwrite, so a retry of one load (same load id) replaces its own partition
-instead of archiving twice. The new current table depends on the old one, so it
+History is partitioned by ``load_id``. A retry of one load (same load id) adds only the
+images of keys that it has not archived yet, so each old row is kept once, as it
+first was. The new current table depends on the old one, so it
 is written beside it and swapped in (see :mod:`lakeload.sources.tables`); all
 reads of the old files finish before the swap.
 """
@@ -14,6 +14,7 @@ reads of the old files finish before the swap.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -35,7 +36,7 @@ from lakeload.operators.changes import (
 from lakeload.operators.schema import convert_text
 from lakeload.operators.scope import in_scope, scope_predicate
 from lakeload.sources import tables
-from lakeload.specs import AUDIT_COLUMNS, RunContext
+from lakeload.specs import AUDIT_COLUMNS, OPERATION_COLUMN, ORIGINAL_SUFFIX, RunContext
 
 
 class SnapshotRefused(RuntimeError):
@@ -77,6 +78,16 @@ class SnapshotEntity:
         return scope_predicate(self.scope_pattern, self.scope_parameters)
 
 
+@dataclass
+class FailedEntity:
+    """An entity that could not be loaded, for the run's statistics."""
+
+    entity: str
+    error: BaseException
+    start_utc: datetime
+    end_utc: datetime
+
+
 @dataclass
 class SnapshotOutcome:
     entity: str
@@ -145,7 +156,9 @@ class SnapshotLoad:
         hist = self.plan.history().withColumn("load_id", F.lit(load_id))
         if tables.path_exists(self.spark, self.entity.history_path):
             archived = read_history(self.spark, self.entity.history_path).where(F.col("load_id") == load_id)
-            hist = hist.join(archived.select(*self.entity.keys), list(self.entity.keys), "left_anti").select(*hist.columns)
+            known = archived.select(*[F.col(f"`{k}`").alias(f"_{k}") for k in self.entity.keys])
+            same = [F.col(f"`{k}`").eqNullSafe(F.col(f"`_{k}`")) for k in self.entity.keys]
+            hist = hist.join(known, same, "left_anti")
         if not hist.isEmpty():
             tables.cluster_for_write(hist, ["load_id"]).write.mode("append").partitionBy("load_id").parquet(self.entity.history_path)
 
@@ -223,21 +236,34 @@ def load_snapshot(
 
 def load_entities(
     spark: SparkSession,
-    work: list[tuple[SnapshotEntity, DataFrame]],
+    work: list[tuple[SnapshotEntity, DataFrame | Callable[[], DataFrame]]],
     run: RunContext,
     on_outcome=None,
+    run_log_path: str | None = None,
 ) -> dict[str, SnapshotOutcome | BaseException]:
     """Load several entities one after another. A failing entity does not stop
     the others; after all have run, the failures are raised together as
-    :class:`EntityLoadErrors`. ``on_outcome(results)`` is called before raising,
-    so statistics of every entity are recorded first."""
+    :class:`EntityLoadErrors`. A snapshot may be given as a function that makes it, so that
+    a failure there stays with its entity, too.
+
+    With a run log, the statistics of every entity, failed ones included, are appended
+    to it before anything is raised. ``on_outcome(results)`` is called then as well."""
     results: dict[str, SnapshotOutcome | BaseException] = {}
+    records: list[SnapshotOutcome | FailedEntity] = []
     for entity, snapshot in work:
+        started = datetime.now(timezone.utc)
         try:
-            results[entity.name] = load_snapshot(spark, snapshot, entity, run)
+            outcome = load_snapshot(spark, snapshot() if callable(snapshot) else snapshot, entity, run)
+            records.append(outcome)
+            results[entity.name] = outcome
         except Exception as err:  # each entity fails on its own
             warnings.warn(f"snapshot load of {entity.name} failed: {err}", stacklevel=2)
+            records.append(FailedEntity(entity.name, err, started, datetime.now(timezone.utc)))
             results[entity.name] = err
+    if run_log_path:
+        from lakeload.plans.stats import append_run_log, snapshot_stats, stats_document
+
+        append_run_log(spark, stats_document(snapshot_stats(spark, records)), run, run_log_path)
     if on_outcome is not None:
         on_outcome(results)
     errors = {k: v for k, v in results.items() if isinstance(v, BaseException)}
@@ -246,6 +272,37 @@ def load_entities(
     return results
 
 
+def changed_keys(spark: SparkSession, entity: SnapshotEntity, run: RunContext) -> DataFrame:
+    """What a load did to its entity: the key columns and ``operation`` (Insert, Update or
+    Delete), from the stamps of the current table and the load's history images."""
+    keys = [F.col(f"`{k}`") for k in entity.keys]
+    written = spark.read.parquet(entity.current_path).where(F.col(AUDIT_COLUMNS[0]) == run.executor_run_id).select(*keys)
+    if not tables.path_exists(spark, entity.history_path):
+        return written.withColumn("operation", F.lit(INSERT))
+    images = read_history(spark, entity.history_path).where(F.col("load_id") == run.partition_id)
+    replaced = images.select(*keys, F.col(OPERATION_COLUMN).alias("operation"))
+    return written.join(replaced, list(entity.keys), "left_anti").withColumn("operation", F.lit(INSERT)).unionByName(replaced)
+
+
+def version_timeline(current: DataFrame, history: DataFrame) -> DataFrame:
+    """Every stored version of every row with the time it was valid.
+
+    Adds ``valid_from`` (when the load that wrote the version ran), ``valid_to`` (when it was
+    replaced or deleted; NULL while it is current) and ``ended_by`` (Update, Delete or NULL).
+    Versions that loads left unchanged go on as one row. A key that was deleted and came
+    back has a gap. Needs no shuffle: each history image already carries both times.
+    """
+    processed = AUDIT_COLUMNS[2]
+    business = [F.col(f"`{c}`") for c in audit.business_columns(current)]
+    kept = [c if name in history.columns else F.lit(None).cast(current.schema[name].dataType).alias(name) for c, name in zip(business, audit.business_columns(current))]
+    ended = history.select(
+        *kept, F.col(processed + ORIGINAL_SUFFIX).alias("valid_from"), F.col(processed).alias("valid_to"), F.col(OPERATION_COLUMN).alias("ended_by")
+    )
+    return current.select(
+        *business, F.col(processed).alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), F.lit(None).cast("string").alias("ended_by")
+    ).unionByName(ended)
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """All history rows, old partitions read with the merged (widened) schema."""
     return spark.read.option("mergeSchema", "true").parquet(path)

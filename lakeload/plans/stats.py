@@ -23,9 +23,12 @@ from pyspark.sql.types import (
 )
 
 from lakeload.plans.report_load import ReportOutcome
-from lakeload.plans.snapshot_load import SnapshotOutcome
+from lakeload.plans.snapshot_load import FailedEntity, SnapshotOutcome
 from lakeload.specs import RunContext
 
+#: Characters of an error's text that the statistics keep.
+MOST_ERROR_TEXT = 500
+
 REPORT_STATS_SCHEMA = StructType(
     [
         StructField("step", StringType()),
@@ -57,6 +60,7 @@ SNAPSHOT_STATS_SCHEMA = StructType(
         StructField("start_utc", TimestampType()),
         StructField("end_utc", TimestampType()),
         StructField("stage_volume_mb", DoubleType()),
+        StructField("error", StringType()),
     ]
 )
 
@@ -93,26 +97,17 @@ def report_stats(
 
 
 def snapshot_stats(
-    spark: SparkSession, outcomes: list[SnapshotOutcome], system: str = "CRM", schema: str = "crm"
+    spark: SparkSession, outcomes: list[SnapshotOutcome | FailedEntity], system: str = "CRM", schema: str = "crm"
 ) -> DataFrame:
-    rows = [
-        (
-            "bronzeStg",
-            system,
-            schema,
-            o.entity,
-            o.records,
-            o.counts["Insert"],
-            o.counts["Update"],
-            o.counts["Delete"],
-            o.counts["Unchanged"],
-            o.counts["Quarantined"],
-            o.start_utc,
-            o.end_utc,
-            round(o.stage_bytes / (1024 * 1024), 6),
-        )
-        for o in outcomes
-    ]
+    """One row per entity of a run. A failed one has its error instead of counts."""
+    rows = []
+    for o in outcomes:
+        if isinstance(o, FailedEntity):
+            figures, size, error = [None] * 6, None, f"{type(o.error).__name__}: {str(o.error)[:MOST_ERROR_TEXT]}"
+        else:
+            figures = [o.records, *(o.counts[k] for k in ("Insert", "Update", "Delete", "Unchanged", "Quarantined"))]
+            size, error = round(o.stage_bytes / (1024 * 1024), 6), None
+        rows.append(("bronzeStg", system, schema, o.entity, *figures, o.start_utc, o.end_utc, size, error))
     return spark.createDataFrame(rows, SNAPSHOT_STATS_SCHEMA)
 
 
@@ -131,7 +126,7 @@ def stats_document(stats: DataFrame) -> DataFrame:
     else:
         entity_fields += [
             F.col(c) for c in ("inserted", "updated", "deleted", "unchanged", "quarantined")
-        ] + [F.col("stage_volume_mb").alias("stageDataVolumeMB")]
+        ] + [F.col("stage_volume_mb").alias("stageDataVolumeMB"), F.col("error")]
     entity_fields += [ts("start_utc").alias("startDateTimeUTC"), ts("end_utc").alias("endDateTimeUTC")]
     by_schema = stats.groupBy("step", "system_name", "schema_name").agg(
         F.sort_array(F.collect_list(F.struct(*entity_fields))).alias("byEntity")

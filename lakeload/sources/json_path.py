@@ -22,7 +22,7 @@ def records_at_path(responses: DataFrame, path: str, body: str = "body") -> Data
     keys = [k for k in path.split("|") if k]
     v = F.parse_json(F.col(body))
     checks: Column = F.lit(True)
-    for i in range(1, len(keys) + 1):
+    for i in range(len(keys), 0, -1):
         prefix = _json_path(keys[:i])
         present = F.try_variant_get(F.col("_v"), prefix, "variant").isNotNull()
         checks = F.when(present, checks).otherwise(

@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 # The four run stamps carried by every loaded row, in table order.
 AUDIT_COLUMNS = (
@@ -100,13 +100,13 @@ class TableSpec:
 
     @property
     def business_schema(self) -> StructType:
-        return _parse_datatype_string(self.ddl)
+        return StructType.fromDDL(self.ddl)
 
     @property
     def schema(self) -> StructType:
         if not self.audit:
             return self.business_schema
-        return _parse_datatype_string(self.ddl + ", " + AUDIT_DDL)
+        return StructType.fromDDL(self.ddl + ", " + AUDIT_DDL)
 
     @property
     def business_columns(self) -> list[str]:

@@ -4,7 +4,9 @@ import json
 
 import pytest
 
-from lakeload.plans.entity_config import RecordKeysMismatch, entities_from_config, extract_snapshot
+from lakeload.plans.entity_config import RecordKeysMismatch, configured_changes, entities_from_config, extract_snapshot, load_configured
+from lakeload.plans.snapshot_load import EntityLoadErrors
+from lakeload.specs import RunContext
 
 # A made-up configuration and made-up responses for the test.
 CONFIG = {
@@ -43,3 +45,27 @@ def test_every_record_is_checked_and_bad_config_refused(spark):
     bad = {"crm": {"X": {**CONFIG["crm"]["Account"], "spark_schema": {"Id": {"data_type": "MapType"}}}}}
     with pytest.raises(ValueError, match="MapType"):
         entities_from_config(bad)
+
+
+def test_entities_load_on_their_own_and_all_have_statistics(spark, tmp_path):
+    shape = CONFIG["crm"]["Account"]
+    entities = entities_from_config({"crm": {name: shape for name in ("Good", "NoPath", "ExtraField", "Missing")}})
+    good = [{"Id": "a", "Amount": 1.5, "Active": True}, {"Id": None, "Amount": 2, "Active": True}, {"Active": False, "Id": "b", "Amount": "7"}]
+    responses = {
+        "Good": _responses(spark, good),
+        "NoPath": spark.createDataFrame([('{"items": []}',)], "body string"),
+        "ExtraField": _responses(spark, [good[0] | {"Extra": 1}]),
+    }
+    run = RunContext("run-1", "act-1", "2026-01-01T06:00:00Z", None)
+    with pytest.raises(EntityLoadErrors) as failed:
+        load_configured(spark, entities, responses, str(tmp_path), run, f"{tmp_path}/log")
+    assert sorted(failed.value.errors) == ["crm.ExtraField", "crm.Missing", "crm.NoPath"]
+    loaded = [e for e in entities if e.name == "Good"]
+    changes = configured_changes(spark, loaded, str(tmp_path), run).collect()
+    assert sorted(map(tuple, changes)) == [("Good", "a", "Insert"), ("Good", "b", "Insert")]
+    assert spark.read.parquet(loaded[0].snapshot_entity(str(tmp_path)).quarantine_path).count() == 1
+    (row,) = spark.read.parquet(f"{tmp_path}/log").collect()
+    recorded = {e["entityName"]: e for e in json.loads(row["stats"])[0]["bySystem"][0]["bySchema"][0]["byEntity"]}
+    assert sorted(recorded) == ["crm.ExtraField", "crm.Good", "crm.Missing", "crm.NoPath"]
+    assert recorded["crm.Good"]["inserted"] == 2 and "error" not in recorded["crm.Good"]
+    assert "lacks key 'result'" in recorded["crm.NoPath"]["error"] and "extra Extra" in recorded["crm.ExtraField"]["error"]
