@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.functions.text import blank_to_null, plain_decimal_text, value_text
 from lakeload.operators.combine import side_by_side
-from lakeload.operators.reconcile import CellReconciliation, _side_values
+from lakeload.operators.reconcile import CellReconciliation
 
 _BUCKETS = 1_000_000
 
@@ -24,8 +25,8 @@ def key_sampled(key_text: list[Column], fraction: float, seed: int) -> Column:
 
 
 def _restrict(rec: CellReconciliation, df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    vals = _side_values(df.select(*rec.keys), rec.numeric)
-    return df.where(key_sampled([vals[k][0] for k in rec.keys], fraction, seed))
+    shown = {k: blank_to_null(value_text(F.col(f"`{k}`"), df.schema[k].dataType)) for k in rec.keys}
+    return df.where(key_sampled([plain_decimal_text(c) if k in rec.numeric else c for k, c in shown.items()], fraction, seed))
 
 
 def sampled_key_share(rec: CellReconciliation, fraction: float = 0.1, seed: int = 42, z: float = 1.96) -> DataFrame:

@@ -38,3 +38,12 @@ def test_scope_and_route_filters_reach_the_scan(spark, sf_dir):
     assert "PushedFilters: [IsNotNull(country), IsNotNull(is_deleted), EqualTo(country," in scoped
     pages = _plan(P.successful_pages(report_jobs.read_pages(spark, sf_dir), ["sales"]))
     assert "EqualTo(http_status,200)" in pages and "route" in pages.split("PushedFilters")[1]
+
+
+def test_reconciliation_reads_each_normalised_side_a_few_times(spark, sf_dir):
+    recon = recon_jobs._recon(spark, sf_dir)
+    for result, scans in ((recon.cell_diff(), 6), (recon.summary(spark), 10)):
+        plan = _plan(result)
+        assert plan.count("FileScan parquet") <= scans
+        # Values were normalised when the sides were written.
+        assert "regexp" not in plan
