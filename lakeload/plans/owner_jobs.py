@@ -18,6 +18,7 @@ from lakeload.operators.changes import change_set, plan_changes, prepare_snapsho
 from lakeload.operators.quality import key_quality
 from lakeload.operators.schema import convert_text, not_null_violations
 from lakeload.operators.scope import scope_filter as apply_scope
+from lakeload.plans.bucketed_load import BucketedSnapshotLoad, current_rows
 from lakeload.plans.snapshot_load import (
     SnapshotEntity,
     SnapshotLoad,
@@ -200,6 +201,13 @@ def snapshot_load_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_table(spark, entity)
 
 
+def snapshot_load_bucketed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same load into a table partitioned by key bucket, of which only changed buckets are rewritten."""
+    entity = entity_with_current(spark, read_current(spark, tables_dir))
+    BucketedSnapshotLoad(spark, entity, run_context(2)).run(read_snapshot(spark, tables_dir))
+    return current_rows(spark, entity)
+
+
 def snapshot_history_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     entity, _ = _load_owners(spark, tables_dir)
     return history_table(spark, entity)

@@ -28,6 +28,7 @@ QUERIES: dict[str, str] = {
     "declared_schema_load": owner_jobs.DECLARED_SCHEMA_LOAD_SQL,
     "snapshot_load_scoped": owner_jobs.SNAPSHOT_LOAD_SCOPED_SQL,
     "snapshot_sequence_replay": owner_jobs.SNAPSHOT_SEQUENCE_REPLAY_SQL,
+    "snapshot_load_bucketed": owner_jobs.SNAPSHOT_LOAD_OWNERS_SQL,
     "owner_version_timeline": owner_jobs.OWNER_VERSION_TIMELINE_SQL,
     "history_append_two_runs": owner_jobs.HISTORY_APPEND_TWO_RUNS_SQL,
     "record_contract": report_jobs.RECORD_CONTRACT_SQL,

@@ -28,6 +28,7 @@ JOBS = {
     "declared_schema_load": owner_jobs.declared_schema_load,
     "snapshot_load_scoped": owner_jobs.snapshot_load_scoped,
     "snapshot_sequence_replay": owner_jobs.snapshot_sequence_replay,
+    "snapshot_load_bucketed": owner_jobs.snapshot_load_bucketed,
     "owner_version_timeline": owner_jobs.owner_version_timeline,
     "history_append_two_runs": owner_jobs.history_append_two_runs,
     "record_contract": report_jobs.record_contract,
