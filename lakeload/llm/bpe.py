@@ -28,13 +28,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.words import slices, utf8
+from lakeload.llm.words import blocks, slices, utf8, word_hashes
 
 WORD_END = "</w>"
 #: Stands for the word end while matching; the byte alphabet doesn't use it.
 _END = "\n"
-#: Words kept with their tokens by each worker.
-CACHED_WORDS = 250_000
+#: Words kept with their tokens by each worker, and words of which only the number of tokens is kept.
+CACHED_WORDS, COUNTED_WORDS = 250_000, 2_000_000
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
@@ -185,6 +185,37 @@ class Vocabulary:
             self._words.clear()
         return np.frombuffer(b"".join(map(self._words.__getitem__, utf8(text).split())), np.int32)
 
+    @cached_property
+    def _counts(self) -> dict[int, int]:
+        """Number of tokens by a word's hash."""
+        return {}
+
+    def count(self, texts: list[str | None]) -> np.ndarray:
+        """How many tokens each text has; each different word is encoded once.
+
+        Words are told apart by 64-bit hashes, so that many more fit into memory.
+        """
+        hashes, begin = word_hashes(texts)
+        if not len(hashes):
+            return np.zeros(len(texts), np.int64)
+        different, first, places = np.unique(hashes, return_index=True, return_inverse=True)
+        known = self._counts
+        if len(known) > COUNTED_WORDS:
+            known.clear()
+        keys, words = different.tolist(), None
+        for key, place in zip(keys, first.tolist()):
+            if key not in known:
+                words = words or b"\n".join(map(utf8, texts)).split()
+                known[key] = self._length(words[place])
+        sums = np.concatenate([[0], np.cumsum(np.array([known[key] for key in keys])[places])])
+        return sums[begin[1:]] - sums[begin[:-1]]
+
+    def _length(self, word: bytes) -> int:
+        """Tokens of one word."""
+        if word.isalpha():
+            return len(self.encode_piece(word.decode().lower() + _END))
+        return len(self.encode_word(word)) // 4
+
     @cached_property
     def _offsets(self) -> tuple[np.ndarray, np.ndarray]:
         """All tokens end to end, each with a space behind, and where each begins."""
@@ -247,7 +278,13 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids:
 def count_tokens(df: DataFrame, vocabulary: Vocabulary, text: str = "text", n_tokens: str = "n_tokens") -> DataFrame:
     """Put the number of its tokens in the place of every text."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    return _mapped(df.withColumnRenamed(text, n_tokens), n_tokens, {n_tokens: "long"}, lambda value: (len(shared.value.encode(value)),))
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(np.concatenate([shared.value.count(block) for block in blocks(texts)] or [[]]), dtype=np.int64)
+
+    counted = F.pandas_udf(run, "long")(F.coalesce(F.col(text), F.lit("")))
+    return df.withColumn("_counted", counted).drop(n_tokens, text).withColumnRenamed("_counted", n_tokens)
 
 
 def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str = "decoded") -> DataFrame:
