@@ -8,10 +8,11 @@ too much, when too little of either set follows the shared n-gram, or when the s
 are spread too differently over ranges of hashes. The rest is verified once per pair
 on the whole sets.
 
-Equal sets are one node from the start. Within an n-gram's bucket, nodes are first
-compared with a few leaders, and nodes already in one component are never compared
-again. So a group of thousands of near copies costs about as many comparisons as it
-has members. In the end, every pair of nodes from different components that share a
+Equal sets are one node from the start. Nodes that share an n-gram are first compared with
+a leader, round after round, as long as that joins many of them; nodes already in one
+component are never compared again. Each n-gram is finished on its own once few of its nodes are
+left apart or leaders no longer help. So a group of thousands of near copies costs
+about as many comparisons as it has members, whatever else the corpus holds. In the end, every pair of nodes from different components that share a
 prefix n-gram has been ruled out or compared.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. A document
@@ -29,15 +30,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.components import connected_components
-from lakeload.llm.tables import materialize, summed_table, temporary
+from lakeload.llm.tables import Versions, materialize, summed_table, temporary
 from lakeload.llm.words import blocks, ngram_hashes, slices, word_hashes
 
 #: Cells of the table that counts n-grams by hash, and of the one that marks sets to verify.
-COUNT_BITS, MARK_BITS = 18, 24
+COUNT_BITS, MARK_BITS = 24, 24
+#: Counts from here on make no difference to the order of n-grams.
+MOST_COUNTED = 255
 #: Ranges of hashes for comparing how two sets are spread.
 RANGES = 32
-#: Leader rounds at most, and the pairs per row at which no more are needed.
-ROUNDS, PAIRS_PER_ROW = 8, 10
+#: Leader rounds at most, and the nodes outside an n-gram's largest component that need none.
+ROUNDS, FEW = 8, 10
 
 
 def gram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
@@ -64,11 +67,12 @@ def _count_table(docs: DataFrame, n: int) -> np.ndarray:
         table = None
         for frame in frames:
             for grams in _joined(gram_sets(frame["text"], n)):
-                counts = np.bincount((grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=1 << COUNT_BITS)
-                table = counts if table is None else table + counts
+                table = np.zeros(1 << COUNT_BITS, np.int32) if table is None else table
+                cells, counts = np.unique((grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64), return_counts=True)
+                table[cells] += counts.astype(np.int32)
         return table
 
-    return summed_table(docs, tabulate, 1 << COUNT_BITS)
+    return summed_table(docs, tabulate, 1 << COUNT_BITS, most=MOST_COUNTED)
 
 
 def _joined(arrays: Iterator[np.ndarray], size: int = 1 << 20) -> Iterator[np.ndarray]:
@@ -185,39 +189,41 @@ def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for every node that shares a prefix n-gram with another."""
+    shared, labelled, opened, compared = map(Versions, ("shared-grams", "node-labels", "open-grams", "pairs"))
     rows = members.filter("size > 0").select("node", "size", F.posexplode("prefix").alias("place", "gram"))
     repeated = rows.groupBy("gram").count().filter("count > 1")
     rows = rows.join(repeated.select("gram"), "gram").dropDuplicates(["gram", "node"])
-    rows = materialize(rows, "shared-grams")
-    labels = materialize(rows.select("node").distinct().withColumn("component", F.col("node")), "node-labels")
+    rows = shared.replace(rows.withColumn("before", F.lit(None).cast("long")))
+    labels = labelled.replace(rows.select("node").distinct().withColumn("component", F.col("node")))
     spreads = members.select("node", "spread", F.xxhash64("doc_id").alias("holder")).join(labels, "node", "left_semi").dropDuplicates(["node"])
     spreads = materialize(spreads, "spreads")
-    before = float("inf")
     for turn in range(ROUNDS + 1):
         placed = rows.join(labels, "node")
-        parts = placed.groupBy("gram", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node")).alias("lead"))
-        grams = parts.groupBy("gram").agg(
-            F.sum("n").alias("n"), F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"), F.min("lead")["node"].alias("leader")
+        parts = placed.groupBy("gram", "component").agg(
+            F.count("*").alias("n"), F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node")).alias("lead"), F.max("before").alias("before")
         )
-        # A gram whose nodes are all in one component has nothing left to compare.
-        grams = materialize(
-            grams.filter("parts > 1").select("gram", "n", F.col("main.n").alias("main_n"), F.col("main.component").alias("main"), "leader"), "open-grams"
+        grams = parts.groupBy("gram").agg(
+            F.sum("n").alias("n"),
+            F.count("*").alias("parts"),
+            F.max(F.struct("n", "component")).alias("main"),
+            F.min("lead")["node"].alias("leader"),
+            F.max("before").alias("before"),
         )
-        size = grams.agg(F.sum("n").alias("rows"), F.sum(F.expr("(n - main_n) * n")).alias("pairs")).first()
-        if not size["rows"]:
-            break
-        rest = placed.join(grams.select("gram", "main", "leader"), "gram")
-        last = turn == ROUNDS or size["pairs"] <= PAIRS_PER_ROW * size["rows"]
+        # An n-gram whose nodes are all in one component has nothing left to compare.
+        apart = F.col("n") - F.col("main.n")
+        left = apart * F.col("n")
         # Leaders help as long as each round takes away a fifth of what is left to compare.
-        last, before = last or size["pairs"] > 0.8 * before, size["pairs"]
-        # Any two components meet through a node outside the gram's largest one.
-        chosen = rest.filter("component <> main") if last else rest.filter("node = leader")
-        pairs = materialize(_candidates(chosen, rest, percent), "pairs")
-        if not pairs.isEmpty():
-            links = _verified(pairs, spreads, docs, n, percent)
-            labels = materialize(_relabel(labels, links), "node-labels")
-        if last:
+        last = F.lit(turn == ROUNDS) | (apart <= FEW) | F.coalesce(left > 0.8 * F.col("before"), F.lit(False))
+        grams = opened.replace(grams.filter("parts > 1").select("gram", F.col("main.component").alias("main"), "leader", left.alias("left"), last.alias("last")))
+        if grams.isEmpty():
             break
+        rest = placed.drop("before").join(grams, "gram")
+        # In the end, any two components meet through a node outside the n-gram's largest one.
+        chosen = rest.filter(F.when(F.col("last"), F.col("component") != F.col("main")).otherwise(F.col("node") == F.col("leader")))
+        pairs = compared.replace(_candidates(chosen, rest, percent))
+        if not pairs.isEmpty():
+            labels = labelled.replace(_relabel(labels, _verified(pairs, spreads, docs, n, percent)))
+        rows = shared.replace(rows.drop("before").join(grams.filter("not last").select("gram", F.col("left").alias("before")), "gram"))
     return labels
 
 
@@ -229,8 +235,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     is sought; a group with null ids only has none.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    members = materialize(prefixes(docs, n, percent), "prefixes")
-    labels = link_components(members, docs, n, percent)
+    with temporary(prefixes(docs, n, percent), "prefixes") as described:
+        members = materialize(described.select("doc_id", "node", "size"), "set-sizes")
+        labels = link_components(described, docs, n, percent)
     firsts = members.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     named = firsts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))

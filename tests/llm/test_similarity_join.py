@@ -49,3 +49,19 @@ def test_near_copies_and_shared_passages_match_all_pairs(spark):
 def test_odd_rows(spark):
     check(spark, [])
     check(spark, [(1, None), (2, ""), (3, " \n"), (4, "two words"), (3000, "Two\tWORDS"), (6, "two word"), (7, "two words"), (None, "alone here"), (7, "two words")])
+
+
+def test_a_large_group_of_near_copies_among_small_ones(spark):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(5000)]
+    base = rng.choices(words, k=120)
+    rows = []
+    for _ in range(500):
+        copy = list(base)
+        for _ in range(rng.randrange(0, 5)):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        rows.append((len(rows), " ".join(copy)))
+    for _ in range(150):
+        other = rng.choices(words, k=60)
+        rows += [(len(rows), " ".join(other)), (len(rows) + 1, " ".join(other[:-2]))]
+    check(spark, rows)
