@@ -1,17 +1,20 @@
 """The main text of web pages, found by composite text density.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles
-and reader comments are left out by their elements, roles and class names. Names do not
-count on an element that holds an article, the main element or most of the text. For every
+and reader comments are left out by their elements, roles and class names. A name does not
+count where the main text can only be inside that element. For every
 other node, characters per tag, lowered by its share of links, give a density. The
 node whose children have the largest sum of densities is the heart of the page; an
 article or main element that holds it takes its place. The thinnest node on the way from
 the heart up to the body sets a threshold. The result is the heart, those neighbours on
-that way that are at least as dense, and every other article with a part that is.
+that way that are at least as dense, and every other article with a part that is. Without an
+article or main element, headings on the way and the heart's own neighbours stay, too, even
+short ones, unless they are mostly links.
 
 Character references are decoded and white space within a block becomes one space;
 blocks follow each other in page order, one per line. A null or empty page, or one
 without text, gives an empty text. Markup that is not closed ends where its parent does.
+Repeated rows give the same text.
 """
 
 from __future__ import annotations
@@ -19,15 +22,17 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A comment, a declaration, or a tag with its attributes.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S)
+#: A comment, a declaration, or a tag with its attributes. No part is tried in two ways, and a tag ends before the
+#: next one begins, so that the time for a page without closing brackets grows with its length only.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+(?=>)|[^<>]*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -44,7 +49,7 @@ ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsored sponsor promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs"
     " cookie cookies consent notice popup modal newsletter subscribe share sharing social related comment comments disqus reply replies footer masthead".split()
 )
-NEUTRAL_NAMES = set("area bar block body box button buttons container content item items left links list post posts right section top bottom widget wrapper".split())
+NEUTRAL_NAMES = set("area articles bar block body box button buttons container content item items left links list post posts reader readers right section stories thread top bottom user users widget wrapper".split())
 #: What an opening tag closes when it is still open, up to the elements that shield it.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -58,6 +63,7 @@ CLOSES = {
 }
 ENDS_PARAGRAPH = BLOCK - {"body", "caption", "head", "html", "tbody", "td", "tfoot", "th", "thead", "tr"}
 SHIELDS = {"table", "td", "th", "button", "object", "caption"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WORD = re.compile(r"[a-z0-9]+")
 
 
@@ -71,7 +77,8 @@ class Page:
         self.tags, self.parents, self.aside, self.named = ["#root"], [0], [False], [False]
         self.chars, self.link_chars, self.own = [0], [0], [0]
         self.blocks: list[tuple[int, list[tuple[int, str]]]] = []
-        self._open, self._counts, self._text = [0], Counter(), []
+        self._open, self._text = [0], []
+        self._depths: dict[str, list[int]] = defaultdict(list)  # where open elements lie in _open, by name
         self._read(source)
         if any(self.named):
             self._leave_out_named()
@@ -102,7 +109,7 @@ class Page:
             self._text.append((node, text))
             self.own[node] += count
             self.chars[node] += count
-            self.link_chars[node] += count if self._counts["a"] else 0
+            self.link_chars[node] += count if self._depths["a"] else 0
 
     def _flush(self) -> None:
         """End the current block."""
@@ -111,7 +118,7 @@ class Page:
             self._text = []
 
     def _start(self, name: str, attributes: str) -> None:
-        if name in ("html", "body") and self._counts[name]:
+        if name in ("html", "body") and self._depths[name]:
             return
         if name in BLOCK:
             self._flush()
@@ -124,14 +131,14 @@ class Page:
         parent = self._open[-1]
         self.tags.append(name)
         self.parents.append(parent)
-        within = self._counts["article"] or self._counts["main"]
+        within = self._depths["article"] or self._depths["main"]
         self.aside.append(self.aside[parent] or name in ASIDE or name == "header" and not within)
         self.named.append(not self.aside[-1] and name not in ("html", "body", "main") and (name == "form" or self._is_named(attributes)))
         for values in (self.chars, self.link_chars, self.own):
             values.append(0)
         if name not in VOID and not attributes.endswith("/"):
+            self._depths[name].append(len(self._open))
             self._open.append(len(self.tags) - 1)
-            self._counts[name] += 1
 
     def _is_named(self, attributes: str) -> bool:
         """Whether a role, or a whole class name or id, marks an aside."""
@@ -149,41 +156,41 @@ class Page:
     def _leave_out_named(self) -> None:
         """Make asides of the elements named so, unless the main text must be in them."""
         count = len(self.tags)
-        chars, articles, above, nested = self.own[:], [0] * count, [0] * count, [False] * count
+        chars, articles, hidden = self.own[:], [0] * count, [False] * count
+        free = clear = 0
         for node in range(1, count):
-            parent = self.parents[node]
-            above[node] = above[parent] + articles[parent]
-            nested[node] = nested[parent] or self.tags[parent] == "article"
-            articles[node] = int(self.tags[node] in ("article", "main") and not (nested[node] or self.aside[node] or self.named[node]))
+            hidden[node] = hidden[self.parents[node]] or self.named[node] or self.aside[node]
+            articles[node] = int(self.tags[node] in ("article", "main") and not self.aside[node])
+            if not hidden[node]:
+                free += self.own[node]
+                clear += articles[node]
         for node in range(count - 1, 0, -1):
             chars[self.parents[node]] += chars[node]
             articles[self.parents[node]] += articles[node]
+        outer = [k for k in range(1, count) if self.named[k] and not hidden[self.parents[k]]]
+        largest = max(outer, key=lambda k: (articles[k] > 0, chars[k]), default=0)
         for node in range(1, count):
-            elsewhere = articles[0] - articles[node] - above[node]
-            needed = articles[node] or 2 * chars[node] > chars[0] and not elsewhere
+            needed = not clear and (articles[node] or 10 * free < chars[node]) and (node == largest or 2 * chars[node] > chars[0])
             self.aside[node] = self.aside[node] or self.aside[self.parents[node]] or self.named[node] and not needed
 
     def _end(self, names: set[str], shields: set[str]) -> None:
         """Close the outermost open element of ``names`` that nothing shields."""
-        if not any(self._counts[name] for name in names):
-            return
-        for depth in range(len(self._open) - 1, 0, -1):
-            name = self.tags[self._open[depth]]
-            if name in shields:
-                break
-            if name in names:
-                self._cut(depth)
+        if any(self._depths[name] for name in names):
+            shield = max((self._depths[name][-1] for name in shields if self._depths[name]), default=0)
+            found = [self._depths[name] for name in names]
+            inside = [depths[k] for depths in found if (k := bisect_right(depths, shield)) < len(depths)]
+            if inside:
+                self._cut(min(inside))
 
     def _close(self, name: str) -> None:
         if name in BLOCK:
             self._flush()
-        for depth in range(len(self._open) - 1, 0, -1) if self._counts[name] else ():
-            if self.tags[self._open[depth]] == name:
-                self._cut(depth)
-                break
+        if self._depths[name]:
+            self._cut(self._depths[name][-1])
 
     def _cut(self, depth: int) -> None:
-        self._counts.subtract(self.tags[node] for node in self._open[depth:])
+        for node in self._open[depth:]:
+            self._depths[self.tags[node]].pop()
         del self._open[depth:]
 
 
@@ -225,11 +232,17 @@ def main_text(source: str | None) -> str:
     densest = dense[:]
     for node in range(count - 1, 0, -1):
         densest[page.parents[node]] = max(densest[page.parents[node]], densest[node])
-    kept = {widest} | {
-        k
-        for k in range(1, count)
-        if k not in path and (page.parents[k] in beside and dense[k] >= limit or page.tags[k] == "article" and densest[k] >= limit)
-    }
+
+    def belongs(k: int) -> bool:
+        if page.tags[k] == "article" and densest[k] >= limit:
+            return True
+        if page.parents[k] not in beside:
+            return False
+        near = not holders and (page.parents[k] == page.parents[widest] or page.tags[k] in HEADINGS)
+        return dense[k] >= limit or near and 2 * link_chars[k] <= chars[k]
+
+    on_path = set(path)
+    kept = {widest} | {k for k in range(1, count) if k not in on_path and belongs(k)}
     inside = [False] * count
     for node in range(count):
         inside[node] = node in kept or (node > 0 and inside[page.parents[node]])

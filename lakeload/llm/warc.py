@@ -8,7 +8,8 @@ text of the page. Both name the response by ``WARC-Refers-To`` with its address
 
 Ids of new records follow from the response's id, so a repeated run makes the same ones.
 A message without an end of its header has an empty body. A null content counts as empty,
-and a response without an id gives records that refer to none.
+and a response without an id gives records that refer to none. A header that was sent several
+times is kept as often. Repeated responses give repeated records with equal ids.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import html
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,10 +30,12 @@ from lakeload.llm.words import slices
 
 SCHEMA = "record_id string, type string, target_uri string, date string, headers map<string,string>, content binary"
 READABLE = ("text/html", "application/xhtml+xml", "text/plain")
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|td|th|section|article|nav|footer|header|aside|blockquote|pre|title|form|dd|dt)\b|br|hr)[^>]*>", re.I)
-TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
-TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
+#: Tags end before the next one begins, so that a page without closing brackets takes no longer than another.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*+>|\Z)", re.S | re.I)
+BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|td|th|section|article|nav|footer|header|aside|blockquote|pre|title|form|dd|dt)\b|br|hr)(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+>", re.I)
+TAG = re.compile(r"<[!/?a-zA-Z](?:(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^<>]*+>)")
+TITLE, TITLE_END = re.compile(r"<title[^<>]*+>", re.I), re.compile(r"</title", re.I)
+CHUNK = re.compile(rb"\s*+([0-9a-fA-F]++)[^\r\n]*+\r\n")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 
@@ -41,22 +44,21 @@ def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def parse_message(message: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers by lower-case name, and body of an HTTP message."""
+def parse_message(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, headers with lower-case names (repeated ones, too), and body of an HTTP message."""
     head, _, body = message.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     fields = (line.partition(":") for line in lines if ":" in line)
-    return status, {name.strip().lower(): value.strip() for name, _, value in fields}, body
+    return status, [(name.strip().lower(), value.strip()) for name, _, value in fields], body
 
 
 def decoded_body(headers: dict[str, str], body: bytes) -> bytes:
     """The body without chunks and compression; as it is where they are damaged."""
     if "chunked" in headers.get("transfer-encoding", "").lower():
-        parts, rest = [], body
-        while (size := re.match(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r\n", rest)) and int(size[1], 16):
+        parts, end = [], 0
+        while (size := CHUNK.match(body, end)) and int(size[1], 16):
             end = size.end() + int(size[1], 16)
-            parts.append(rest[size.end() : end])
-            rest = rest[end:]
+            parts.append(body[size.end() : end])
         body = b"".join(parts) or body
     if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
         try:
@@ -72,13 +74,20 @@ def page_text(page: str) -> str:
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
-def _fields(values: dict[str, str | None]) -> bytes:
-    return "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in values.items() if value).encode()
+def page_title(page: str) -> str | None:
+    start = TITLE.search(page)
+    end = start and TITLE_END.search(page, start.end())
+    return html.unescape(page[start.end() : end.start()]) if end else None
+
+
+def _fields(values: Iterable[tuple[str, str | None]]) -> bytes:
+    return "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in values if value).encode()
 
 
 def derive(record_id: str | None, uri: str | None, date: str | None, headers: dict[str, str], message: bytes) -> Iterator[tuple]:
     """The records derived from one response."""
-    status, fields, raw = parse_message(message)
+    status, sent, raw = parse_message(message)
+    fields = dict(sent)
     kind = fields.get("content-type", "").partition(";")[0].strip().lower()
     source = {"WARC-Refers-To": record_id, "WARC-Refers-To-Target-URI": uri, "WARC-Refers-To-Date": date}
     text = title = None
@@ -90,10 +99,10 @@ def derive(record_id: str | None, uri: str | None, date: str | None, headers: di
         except LookupError:
             page = body.decode("utf-8", "replace")
         text = page_text(page) if kind != "text/plain" else page
-        title = html.unescape(found[1]) if (found := TITLE.search(page)) else None
+        title = page_title(page)
     kept = {"http-status": status, "title": title, "payload-digest": headers.get("WARC-Payload-Digest") or digest(raw)}
     kept["block-digest"] = headers.get("WARC-Block-Digest") or digest(message)
-    contents = [("metadata", "application/warc-fields", _fields(kept | {f"http-header-{k}": v for k, v in fields.items()}))]
+    contents = [("metadata", "application/warc-fields", _fields([*kept.items(), *((f"http-header-{k}", v) for k, v in sent)]))]
     if text:
         contents.append(("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace")))
     for name, content_type, content in contents:
@@ -121,4 +130,4 @@ def to_bytes(record: tuple) -> bytes:
     """One record as it stands in an archive file."""
     record_id, kind, uri, date, headers, content = record
     fields = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Target-URI": uri, "WARC-Date": date} | dict(headers)
-    return b"WARC/1.1\r\n" + _fields(fields) + b"\r\n" + bytes(content) + b"\r\n\r\n"
+    return b"WARC/1.1\r\n" + _fields(fields.items()) + b"\r\n" + bytes(content) + b"\r\n\r\n"

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -133,3 +134,49 @@ def test_archive_records_refer_to_their_response():
     assert all(r[4]["WARC-Refers-To"] == "<urn:uuid:1>" and r[4]["WARC-Block-Digest"] == warc.digest(r[5]) for r in found)
     assert b"payload-digest: sha1:X" in found[0][5] and found[1][5].decode() == "A title\nSome text"
     assert [r[1] for r in warc.derive(None, None, None, {}, b"")] == ["metadata"]
+
+
+@pytest.mark.parametrize("piece", ["<a", "<p", "<a ", "<a '", '<a "x', "<!", "<title>", "</title", "<div>", "<td><p><div>", "<li><span>", "<script ", "<!--", "&"])
+def test_malformed_pages_take_no_longer_than_others(piece):
+    # A made-up megabyte of markup that never closes.
+    page = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    html_text.main_text(page)
+    warc.page_text(page)
+    warc.page_title(page)
+    assert time.process_time() - start < 30
+
+
+LONG = "A sentence that is long enough to count as the text of a page, with a second half. " * 6
+
+
+def test_comments_and_other_stories_are_no_main_text():
+    # Made-up pages; each comment and related story is an article of its own.
+    story = f"<article><h1>Title</h1><p>{LONG}</p></article>"
+    comment = f"<article><p>{LONG}{LONG}</p></article>"
+    for name in ("comments", "user-comments", "related", "related-stories", "comment-thread"):
+        page = f'<body>{story}<div class="{name}">{comment}{comment}</div></body>'
+        assert html_text.main_text(page) == f"Title\n{LONG.strip()}"
+    plain = f'<body><div id="content"><p>{LONG}</p></div><div class="comments"><p>{LONG}{LONG}</p></div></body>'
+    assert html_text.main_text(plain) == LONG.strip()
+
+
+def test_headings_and_short_paragraphs_stay_without_an_article():
+    # A made-up page.
+    page = f"<body><div><a href=/>Home</a> <a href=/b>News</a></div><div><h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p></div><p>The end.</p></div></body>"
+    assert html_text.main_text(page) == f"Title\n{LONG.strip()}\n{LONG.strip()}\nThe end."
+
+
+def test_archive_records_keep_repeated_headers_and_many_chunks():
+    body = b"1\r\nx\r\n" * 100_000 + b"0\r\n\r\n"
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nTransfer-Encoding: chunked\r\n\r\n"
+    metadata, conversion = warc.derive("<urn:uuid:1>", None, None, {}, head + body)
+    assert b"http-header-set-cookie: a=1\r\nhttp-header-set-cookie: b=2\r\n" in metadata[5]
+    assert conversion[5] == b"x" * 100_000
+
+
+def test_counted_tokens_equal_encoded_ones():
+    vocabulary = bpe.Vocabulary.read(bpe.vocabulary_file("word_bpe_49k.json", os.environ["TOKENIZER_DIR"]))
+    texts = [*TEXTS, "It's 2024 <|endoftext|>x Hello hello HELLO", "ΟΔΟΣ İ ﬁ 😀👍🏽 你好", "x" * 3000]
+    for _ in range(2):
+        assert vocabulary.count(texts).tolist() == [len(vocabulary.encode(text)) for text in texts]
