@@ -77,16 +77,16 @@ def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with ``text`` reduced to the kept lines, and with ``n_lines`` (before)
-    and ``n_dropped``."""
+    and ``n_dropped``; columns of these two names are replaced, others stay."""
     whole = F.coalesce(F.col(text), F.lit(""))
     joined = (
         _identified(docs, doc_id, text)
-        .join(bitmaps.select("_doc", "_copy", "keep", F.col("n_dropped").alias("_lost")), ["_doc", "_copy"], "left")
+        .join(bitmaps.select("_doc", "_copy", F.col("keep").alias("_keep"), F.col("n_dropped").alias("_lost")), ["_doc", "_copy"], "left")
         .withColumn("_lines", F.split(whole, "\n"))
     )
     lost = F.flatten(
         F.transform(
-            "keep",
+            "_keep",
             lambda word: F.filter(
                 F.sequence(word["word"] * 64, word["word"] * 64 + 63), lambda line: F.getbit(word["bits"], (line % 64).cast("int")) == 0
             ),
@@ -99,9 +99,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", t
         {
             "n_lines": count.cast("long"),
             "n_dropped": F.coalesce("_lost", F.lit(0)).cast("long"),
-            text: F.when(F.col("keep").isNull(), whole).otherwise(rest),
+            text: F.when(F.col("_keep").isNull(), whole).otherwise(rest),
         }
-    ).drop("_doc", "_copy", "keep", "_lost", "_lines")
+    ).drop("_doc", "_copy", "_keep", "_lost", "_lines")
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -63,3 +63,11 @@ def test_very_long_document_and_extra_columns(spark):
     assert rows[1].n_dropped == 0 and rows[1].line == "x"
     assert rows[2].text.count("\n") + 1 == rows[2].n_lines - rows[2].n_dropped
     assert rows[2].text.endswith("this is line 199999")
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    names = ["keep", "word", "bits", "lines", "first", "stripe"]
+    docs = spark.createDataFrame([(1, "a shared line", *names), (2, "a shared line\nnew", *names)], ["doc_id", "text", *names])
+    rows = drop_repeated_lines(docs).collect()
+    assert sorted(r["text"] for r in rows) == ["a shared line", "new"]
+    assert all([r[name] for name in names] == names for r in rows)
