@@ -13,6 +13,11 @@ from lakeload.llm import host_rules, jobs, line_dedup, packing, similarity_join
 from lakeload.llm.tables import materialize
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as one, which keeps them apart from those that an operator adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = jobs.fitted_quality_model(spark, docs, sf_dir)
@@ -21,14 +26,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose host does."""
-    measured = docs.withColumn("measures", host_rules.measures(F.col("text")))
-    return host_rules.judge(measured, host_rules.host_rates(measured)).filter("kept").select(docs.columns)
+    measured = docs.select(whole_row(docs), "source", host_rules.measures(F.col("text")).alias("measures"))
+    return host_rules.judge(measured, host_rules.host_rates(measured)).filter("kept").select("_row.*")
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one holds; those left empty go."""
-    kept = line_dedup.drop_repeated_lines(docs).filter("n_dropped = 0 or trim(text) <> ''")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    kept = line_dedup.drop_repeated_lines(docs.select(whole_row(docs.drop("text")), "doc_id", "text")).filter("n_dropped = 0 or trim(text) <> ''")
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return kept.select(*[changed.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def row_key(doc_id: Column, text: Column) -> Column:
