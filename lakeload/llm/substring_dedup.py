@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.fm_index import FMIndex
-from lakeload.llm.tables import materialize
+from lakeload.llm.tables import materialize, temporary
 from lakeload.llm.words import blocks, ngram_hashes, slices, utf8, word_hashes
 
 LENGTH, ANCHOR_WORDS = 20, 6
@@ -159,25 +159,32 @@ def search_shards(passages: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_stretches(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
-    """``doc``, ``copy``, ``start`` and ``n`` of successive windows that begin earlier."""
-    passages = materialize(cut_passages(docs, length), "passages")
+    """For each text (``doc``, ``copy``) the ``stretches`` of successive windows that begin
+    earlier, as ``start`` and ``n``. Large tables on the way are removed as soon as they are used."""
     found = ["doc", "copy", "start", "n"]
-    firsts = passages.filter("not again").groupBy("anchor", "words").agg(F.min("doc").alias("first"), F.count("*").alias("holders"))
-    parts = firsts.groupBy("anchor").agg(F.count("*").alias("parts"), F.max("holders").alias("most")).filter("parts > 1 or most > 1")
-    shared = firsts.join(parts.select("anchor", "parts"), "anchor").filter("parts > 1 or holders > 1").drop("holders")
-    shared = materialize(passages.filter("not again").join(shared, ["anchor", "words"]), "shared-passages")
-    leading = shared.filter("doc = first and parts > 1").withColumn("crowded", F.col("parts") > crowded)
-    words = materialize(passage_words(docs, leading, length), "passage-words")
-    single = words.filter("words is null").select("doc", "copy", "start", "window")
-    own = single.groupBy("window", "doc", "copy").agg(F.min("start").alias("own_first"))
-    origins = own.groupBy("window").agg(F.min("doc").alias("first"))
-    spread = single.join(own, ["window", "doc", "copy"]).join(origins, "window").filter("doc > first or start > own_first")
-    return (
-        passages.filter("again").select(found)
-        .union(shared.filter("doc > first").select(found))
-        .union(search_shards(words.filter("words is not null"), length))
-        .union(spread.select("doc", "copy", "start", F.lit(1).alias("n")))
-    )
+    with temporary(cut_passages(docs, length), "passages") as passages:
+        firsts = passages.filter("not again").groupBy("anchor", "words").agg(F.min("doc").alias("first"), F.count("*").alias("holders"))
+        parts = firsts.groupBy("anchor").agg(F.count("*").alias("parts"), F.max("holders").alias("most")).filter("parts > 1 or most > 1")
+        shared = firsts.join(parts.select("anchor", "parts"), "anchor").filter("parts > 1 or holders > 1").drop("holders")
+        # Written on its own, so that its shuffle files are gone before the passages are shuffled.
+        shared = materialize(shared, "shared-words")
+        placed = passages.filter("not again").join(shared, ["anchor", "words"]).drop("words")
+        again = passages.filter("again").drop("words").withColumns({"first": F.lit(None).cast("long"), "parts": F.lit(0).cast("long")})
+        shared = materialize(placed.unionByName(again), "shared-passages")
+    leading = shared.filter("not again and doc = first and parts > 1").withColumn("crowded", F.col("parts") > crowded)
+    with temporary(passage_words(docs, leading, length), "passage-words") as words:
+        single = words.filter("words is null").select("doc", "copy", "start", "window")
+        own = single.groupBy("window", "doc", "copy").agg(F.min("start").alias("own_first"))
+        origins = own.groupBy("window").agg(F.min("doc").alias("first"))
+        spread = single.join(own, ["window", "doc", "copy"]).join(origins, "window").filter("doc > first or start > own_first")
+        repeated = (
+            shared.filter("again or doc > first")
+            .select(found)
+            .union(search_shards(words.filter("words is not null"), length))
+            .union(spread.select("doc", "copy", "start", F.lit(1).alias("n")))
+        )
+        stretches = repeated.groupBy("doc", "copy").agg(F.collect_list(F.struct("start", "n")).alias("stretches"))
+        return materialize(stretches, "repeated-stretches")
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
@@ -185,8 +192,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     ``n_words`` (before) and ``n_removed``; columns of these names are replaced."""
     identity = {"doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), "copy": F.xxhash64(text)}
     texts = docs.select(*[value.alias(name) for name, value in identity.items()], F.col(text).alias("text"))
-    stretches = repeated_stretches(texts, length, crowded).groupBy("doc", "copy").agg(F.collect_list(F.struct("start", "n")).alias("_lost"))
-    stretches = materialize(stretches, "repeated-stretches").withColumnsRenamed({"doc": "_doc", "copy": "_copy"})
+    stretches = repeated_stretches(texts, length, crowded).withColumnsRenamed({"doc": "_doc", "copy": "_copy", "stretches": "_lost"})
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def kept(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
