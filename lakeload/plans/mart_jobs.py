@@ -9,6 +9,9 @@ from lakeload.plans.report_jobs import read_loaded
 from lakeload.sources.pages import day_date
 from lakeload.specs import DATED_ROUTES, ROUTE_TABLES
 
+#: Document types that count towards the rate of sale, and the days it is taken over.
+SALE, RETURN, COVER_DAYS = 1, 2, 28
+
 
 def sales_monthly_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales lines and totals by month, distributor channel, brand and document type.
@@ -61,6 +64,37 @@ def distributor_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock last reported for each distributor and product, and the days it lasts.
+
+    The rate of sale is that of the ``COVER_DAYS`` days that end with the report, returns
+    taken off. Both tables are added up by day first, so the join sees at most one row for
+    each pair and day.
+    """
+
+    def by_day(table: str, *doctypes: int) -> DataFrame:
+        rows = read_loaded(spark, tables_dir, table)
+        if doctypes:
+            rows = rows.filter(F.col("doctypeid").isin(*doctypes))
+        rows = rows.select("buyerid", "productid", day_date(F.col("day")).alias("date"), "qty").dropna(subset=["buyerid", "productid", "date"])
+        return rows.groupBy("buyerid", "productid", "date").agg(F.sum("qty").alias("qty"))
+
+    pair = ["buyerid", "productid"]
+    latest = by_day("stock_levels").groupBy(*pair).agg(F.max(F.struct("date", "qty")).alias("stock"))
+    sold = by_day("sell_out", SALE, RETURN).withColumnRenamed("qty", "sold")
+    recent = F.col("date").between(F.date_sub("stock.date", COVER_DAYS - 1), F.col("stock.date"))
+    covered = latest.join(sold, pair, "left").groupBy(*pair).agg(
+        F.first("stock").alias("stock"), F.coalesce(F.sum(F.when(recent, F.col("sold"))), F.lit(0)).alias("sold_qty")
+    )
+    return covered.select(
+        *pair,
+        F.col("stock.date").cast("string").alias("stock_date"),
+        F.col("stock.qty").alias("stock_qty"),
+        "sold_qty",
+        F.when(F.col("sold_qty") > 0, F.col("stock.qty") * COVER_DAYS / F.col("sold_qty")).alias("cover_days"),
+    )
+
+
 # -- reference SQL (DuckDB), over views named like the tables ------------------------
 
 SALES_MONTHLY_MART_SQL = """
@@ -87,3 +121,20 @@ m AS (
 SELECT route, buyerid, CAST(min(d) AS VARCHAR) AS dt_start, CAST(max(d) AS VARCHAR) AS dt_end, count(*) AS days
 FROM m GROUP BY route, buyerid, stretch
 """
+
+STOCK_COVER_SQL = """
+WITH k AS (
+  SELECT buyerid, productid, TRY_CAST(substr(day, 1, 10) AS DATE) AS d, qty FROM stock_levels
+  WHERE buyerid IS NOT NULL AND productid IS NOT NULL AND TRY_CAST(substr(day, 1, 10) AS DATE) IS NOT NULL),
+l AS (SELECT buyerid, productid, max(d) AS d FROM k GROUP BY ALL),
+q AS (SELECT buyerid, productid, d, CAST(sum(qty) AS BIGINT) AS stock_qty FROM k JOIN l USING (buyerid, productid, d) GROUP BY ALL),
+r AS (
+  SELECT q.*, coalesce((
+    SELECT CAST(sum(s.qty) AS BIGINT) FROM sell_out s
+    WHERE s.buyerid = q.buyerid AND s.productid = q.productid AND s.doctypeid IN (1, 2)
+      AND TRY_CAST(substr(s.day, 1, 10) AS DATE) > q.d - 28 AND TRY_CAST(substr(s.day, 1, 10) AS DATE) <= q.d), 0) AS sold_qty
+  FROM q)
+SELECT buyerid, productid, CAST(d AS VARCHAR) AS stock_date, stock_qty, sold_qty,
+       CASE WHEN sold_qty > 0 THEN CAST(stock_qty * 28 AS DOUBLE) / sold_qty END AS cover_days
+FROM r
+"""

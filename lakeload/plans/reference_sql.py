@@ -4,7 +4,7 @@ Each statement is DuckDB SQL over views named like the tables; it states what
 its job returns so that tests can compare the two on the same tables.
 """
 
-from lakeload.plans import mart_jobs, owner_jobs, quality_jobs, recon_jobs, report_jobs, table_jobs
+from lakeload.plans import mart_jobs, outlet_jobs, owner_jobs, page_jobs, quality_jobs, recon_jobs, report_jobs, table_jobs
 
 QUERIES: dict[str, str] = {
     "change_classification": owner_jobs.CHANGE_CLASSIFICATION_SQL,
@@ -65,4 +65,9 @@ QUERIES: dict[str, str] = {
     "csv_export": recon_jobs.CSV_EXPORT_SQL,
     "sales_monthly_mart": mart_jobs.SALES_MONTHLY_MART_SQL,
     "distributor_missing_days": mart_jobs.DISTRIBUTOR_MISSING_DAYS_SQL,
+    "report_load_held_days": report_jobs.REPORT_LOAD_HELD_DAYS_SQL,
+    "stock_cover": mart_jobs.STOCK_COVER_SQL,
+    "outlet_duplicates": outlet_jobs.OUTLET_DUPLICATES_SQL,
+    "outlet_churn_monthly": outlet_jobs.OUTLET_CHURN_MONTHLY_SQL,
+    "url_labels": page_jobs.URL_LABELS_SQL,
 }

@@ -9,6 +9,8 @@ checkpoint root, partitioned by ``day`` like the lakehouse tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +81,20 @@ def report_load_reps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load(spark, tables_dir, "emp")
 
 
+def load_complete_days(spark: SparkSession, tables_dir: str) -> ReportRoute:
+    """The sales load with partial days held back; the route names the tables it wrote."""
+    r = route_target(spark, tables_dir, "sales")
+    r = replace(r, waiting_path=r.stage_path.removesuffix("stage") + "waiting")
+    log = scratch_path(spark, "run-log")
+    load_report(spark, read_pages(spark, tables_dir), [r], RUN, REQUESTED_START, REQUESTED_END, RUN_DATE, log)
+    return r
+
+
+def report_load_held_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sales load judged each day of its batch: replaced, or held because a distributor is missing."""
+    return spark.read.parquet(load_complete_days(spark, tables_dir).day_check_path).drop("run_id")
+
+
 def report_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales load run twice on the same pages, as after a restart."""
     r = route_target(spark, tables_dir, "sales")
@@ -432,6 +448,17 @@ def _valid_sql(route: str) -> str:
     return _route_records_sql(route) + f", valid AS (SELECT page_id, ordinal, dt_start, dt_end, {_converted_sql(route)} FROM checked WHERE reason IS NULL)\n"
 
 
+REPORT_LOAD_HELD_DAYS_SQL = _valid_sql("sales") + """, b AS (SELECT day, count(*) AS batch_rows FROM valid GROUP BY day),
+l AS (SELECT day, count(*) AS loaded_rows FROM sell_out GROUP BY day),
+m AS (
+  SELECT day, count(DISTINCT buyerid) AS missing_buyers
+  FROM sell_out s WHERE buyerid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM valid v WHERE v.day = s.day AND v.buyerid = s.buyerid)
+  GROUP BY day)
+SELECT day, batch_rows, coalesce(loaded_rows, 0) AS loaded_rows, coalesce(missing_buyers, 0) AS missing_buyers, coalesce(missing_buyers, 0) > 0 AS held
+FROM b LEFT JOIN l USING (day) LEFT JOIN m USING (day)
+"""
+
+
 _DAY_DATE = "TRY_CAST(substr(day, 1, 10) AS DATE)"
 
 LATE_RECORD_REPORT_SQL = "\nUNION ALL\n".join(

@@ -4,7 +4,8 @@ Per route: choose the request window (a full backfill when the target is empty),
 take the route's successful responses, parse and check every record against the
 target table, quarantine refused records with their reason, stamp and stage the
 valid ones, align the stage to the target's schema and replace only the ``day``
-partitions the batch holds. Dimension routes replace their table whole.
+partitions the batch holds. Dimension routes replace their table whole. A dated route
+may hold back days that arrived only in part; their records wait in a table of their own.
 
 The parsed records feed three writes (quarantine, stage, statistics), so they are
 persisted once; the target is written from the re-read stage, never from a plan
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators import audit
+from lakeload.operators.held_days import check_days
 from lakeload.operators.schema import align
 from lakeload.sources import pages as P
 from lakeload.sources import tables
@@ -40,6 +42,13 @@ class ReportRoute:
     target_path: str
     stage_path: str
     quarantine_path: str | None = None
+    #: Where records of days that arrived in part wait, and how each day was judged. Without
+    #: it, every day of a batch is replaced.
+    waiting_path: str | None = None
+
+    @property
+    def day_check_path(self) -> str:
+        return f"{self.waiting_path}-days"
 
     @property
     def dated(self) -> bool:
@@ -121,11 +130,26 @@ class ReportLoad:
 
     def publish(self, staged: DataFrame) -> None:
         aligned = align(staged, self.route.spec.schema, where=self.route.route)
+        if self.route.waiting_path:
+            aligned = self.hold_partial_days(aligned)
         if self.route.dated:
             tables.overwrite_partitions(aligned, self.route.target_path, list(self.route.spec.partition_by))
         else:
             tables.replace_by_swap(self.spark, aligned, self.route.target_path)
 
+    def hold_partial_days(self, batch: DataFrame) -> DataFrame:
+        """The records of complete days; the others are written to the waiting table.
+
+        Both the waiting records and the check of days are kept by run. The check is
+        written before the target changes, and a retry after that finds the same held days.
+        """
+        loaded = tables.read_table(self.spark, self.route.target_path, self.route.spec)
+        run_id = F.lit(self.run_ctx.executor_run_id).alias("run_id")
+        tables.overwrite_partitions(check_days(batch, loaded).select("*", run_id), self.route.day_check_path, ["run_id"])
+        held = self.spark.read.parquet(self.route.day_check_path).filter((F.col("run_id") == run_id) & F.col("held")).select("day")
+        tables.overwrite_partitions(batch.join(held, "day", "left_semi").select("*", run_id), self.route.waiting_path, ["run_id"])
+        return batch.join(held, "day", "left_anti").select(batch.columns)
+
     def run(
         self,
         pages: DataFrame,

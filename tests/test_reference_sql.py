@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeload.plans import mart_jobs, owner_jobs, quality_jobs, recon_jobs, report_jobs, table_jobs
+from lakeload.plans import mart_jobs, outlet_jobs, owner_jobs, page_jobs, quality_jobs, recon_jobs, report_jobs, table_jobs
 from lakeload.plans.reference_sql import QUERIES
 from tests.compare import assert_same
 
@@ -65,6 +65,11 @@ JOBS = {
     "csv_export": recon_jobs.csv_export,
     "sales_monthly_mart": mart_jobs.sales_monthly_mart,
     "distributor_missing_days": mart_jobs.distributor_missing_days,
+    "report_load_held_days": report_jobs.report_load_held_days,
+    "stock_cover": mart_jobs.stock_cover,
+    "outlet_duplicates": outlet_jobs.outlet_duplicates,
+    "outlet_churn_monthly": outlet_jobs.outlet_churn_monthly,
+    "url_labels": page_jobs.url_labels,
 }
 
 
