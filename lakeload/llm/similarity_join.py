@@ -29,9 +29,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.components import connected_components
-from lakeload.llm.tables import Versions, materialize, summed_table, temporary
+from lakeload.llm.tables import Versions, summed_table, temporary
 from lakeload.llm.words import blocks, ngram_hashes, slices, word_hashes
+from lakeload.operators.components import connected_components
+from lakeload.sources.scratch import materialize
 
 #: Cells of the table that counts n-grams by hash, and of the one that marks sets to verify.
 COUNT_BITS, MARK_BITS = 24, 24

@@ -32,8 +32,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.fm_index import FMIndex
-from lakeload.llm.tables import materialize, temporary
+from lakeload.llm.tables import temporary
 from lakeload.llm.words import blocks, ngram_hashes, slices, utf8, word_hashes
+from lakeload.sources.scratch import materialize
 
 LENGTH, ANCHOR_WORDS = 20, 6
 #: Different passages around one anchor that a shard takes; with more, single windows are spread.

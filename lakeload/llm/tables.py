@@ -9,32 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.session import scratch_path
-
-#: Has Spark delete a query's shuffle files when the query ends.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def _written(df: DataFrame, name: str) -> str:
-    """Write a frame to a new scratch folder. Its shuffle files go once the table stands,
-    as nothing reads them any more."""
-    conf, path = df.sparkSession.conf, scratch_path(df.sparkSession, name)
-    before = conf.get(SHUFFLE_CLEANUP, "false")
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
-    return path
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write a frame to the shared scratch folder and read it back.
-
-    Later jobs read the files instead of recomputing the frame, also after an
-    executor is lost.
-    """
-    return df.sparkSession.read.schema(df.schema).parquet(_written(df, name))
+from lakeload.sources.scratch import written
 
 
 def _removed(spark: SparkSession, path: str) -> None:
@@ -46,7 +21,7 @@ def _removed(spark: SparkSession, path: str) -> None:
 @contextmanager
 def temporary(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for a large table that is removed when the block ends."""
-    path = _written(df, name)
+    path = written(df, name)
     try:
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:
@@ -61,7 +36,7 @@ class Versions:
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Write a new version, which may read the one before, and remove that."""
-        path = _written(df, self.name)
+        path = written(df, self.name)
         if self.path:
             _removed(df.sparkSession, self.path)
         self.path = path
