@@ -7,7 +7,7 @@ clearly differs from their siblings'. Those without labelled urls have a wildcar
 their own, ``?``, beside labelled ones. A path's branches together are its template; what
 lies deeper than the tree belongs to its last branch.
 
-The urls that rules decide are the labelled ones. A template is rejected when its share
+The urls that rules decide are labelled ones, and so are those that people have judged. A template is rejected when its share
 of blocked urls among them is high, both as it is and smoothed; it is smoothed towards its
 host's share, and that towards even odds. Templates without labelled urls are allowed.
 
@@ -92,14 +92,18 @@ def _templates(shapes: DataFrame) -> DataFrame:
     return tree
 
 
-def judge_urls(urls: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
+def judge_urls(urls: DataFrame, rules: dict[str, str], url: str = "url", allowed: str | None = None) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, the ``template`` and the ``verdict``.
 
-    ``rules`` maps each rule, like ``example.org/en/``, to ``allow`` or ``block``.
+    ``rules`` maps each rule, like ``example.org/en/``, to ``allow`` or ``block``. The column
+    ``allowed``, if named, holds people's judgements: 1 for allow, 0 for block, anything else for
+    none. A rule goes before a url's own judgement, and that before its template.
     """
     found = urls.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     found = found.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), list(rules))).withColumn("shape", path_shape(F.col("path")))
     verdicts = [F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()]
+    if allowed:
+        verdicts.append(F.when(F.col(allowed) == 1, F.lit("allow")).when(F.col(allowed) == 0, F.lit("block")))
     found = found.withColumn("_ruled", F.coalesce(*verdicts, F.lit(None).cast("string")))
     shapes = found.groupBy("host", "shape").agg(
         F.count("*").alias("n"), F.count_if(F.col("_ruled") == "block").alias("blocked"), F.count("_ruled").alias("labelled")

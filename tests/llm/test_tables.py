@@ -63,6 +63,17 @@ def test_rules_win_over_templates(spark):
     assert rows["http://xcom/de/1"][2:] == (None, "allow")
 
 
+def test_a_template_is_rejected_for_what_people_judged(spark):
+    judged = [(f"http://a.com/{part}/{k}", allowed) for part, allowed in (("cart", 0), ("item", 1)) for k in range(30)]
+    others = [(f"http://a.com/{part}/{k}", None) for part in ("cart", "item") for k in range(100, 110)]
+    odd = [("http://a.com/item/200", 0), ("http://a.com/cart/200", 1), ("http://a.com/cart/keep/1", 0), (None, 0)]
+    urls = spark.createDataFrame(judged + others + odd, "url string, allowed int")
+    found = {r.url: r.verdict for r in url_templates.judge_urls(urls, {"a.com/cart/keep/": "allow"}, allowed="allowed").collect()}
+    for url, allowed in judged + others:
+        assert found[url] == ("block" if "/cart/" in url else "allow")
+    assert [found[url] for url, _ in odd] == ["block", "allow", "allow", "block"]
+
+
 def test_urls_are_not_blocked_for_what_their_siblings_are(spark):
     urls = [f"http://a.com/{part}/{k}" for part in ("de", "en") for k in range(5)]
     urls += [f"http://b.com/de/{k}" for k in range(50)] + ["http://b.com/fr/1", "http://b.com/en/1", "http://b.com/about", "http://b.com"]
