@@ -42,6 +42,8 @@ MOST_COUNTED = 255
 RANGES = 32
 #: Leader rounds at most, and the nodes outside an n-gram's largest component that need none.
 ROUNDS, FEW = 8, 10
+#: Passes in which n-grams are grouped.
+PASSES = 4
 
 
 def gram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
@@ -188,16 +190,28 @@ def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(merged, "component", "left").select("node", F.coalesce("_into", "component").alias("component"))
 
 
-def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``node`` and ``component`` for every node that shares a prefix n-gram with another."""
-    shared, labelled, opened, compared = map(Versions, ("shared-grams", "node-labels", "open-grams", "pairs"))
+def shared_grams(members: DataFrame) -> DataFrame:
+    """``gram``, ``node``, ``size`` and ``place`` for prefix n-grams found in two or more nodes.
+
+    Most n-grams are in one node only, and all of them have to be shuffled to find that
+    out. They are taken in passes by their hash, so that only one pass's shuffle files exist at
+    a time.
+    """
     rows = members.filter("size > 0").select("node", "size", F.posexplode("prefix").alias("place", "gram"))
-    repeated = rows.groupBy("gram").count().filter("count > 1")
-    rows = rows.join(repeated.select("gram"), "gram").dropDuplicates(["gram", "node"])
-    rows = shared.replace(rows.withColumn("before", F.lit(None).cast("long")))
+    found = None
+    for turn in range(PASSES):
+        some = rows.filter(F.pmod("gram", F.lit(PASSES)) == turn)
+        nodes = some.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("greatest")).filter("least < greatest")
+        some = materialize(some.join(nodes.select("gram"), "gram").dropDuplicates(["gram", "node"]), "shared-grams")
+        found = some if found is None else found.unionByName(some)
+    return found
+
+
+def link_components(rows: DataFrame, spreads: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` for every node of ``rows``, the shared prefix n-grams."""
+    shared, labelled, opened, compared = map(Versions, ("open-rows", "node-labels", "open-grams", "pairs"))
+    rows = rows.withColumn("before", F.lit(None).cast("long"))
     labels = labelled.replace(rows.select("node").distinct().withColumn("component", F.col("node")))
-    spreads = members.select("node", "spread", F.xxhash64("doc_id").alias("holder")).join(labels, "node", "left_semi").dropDuplicates(["node"])
-    spreads = materialize(spreads, "spreads")
     for turn in range(ROUNDS + 1):
         placed = rows.join(labels, "node")
         parts = placed.groupBy("gram", "component").agg(
@@ -213,8 +227,9 @@ def link_components(members: DataFrame, docs: DataFrame, n: int, percent: int) -
         # An n-gram whose nodes are all in one component has nothing left to compare.
         apart = F.col("n") - F.col("main.n")
         left = apart * F.col("n")
-        # Leaders help as long as each round takes away a fifth of what is left to compare.
-        last = F.lit(turn == ROUNDS) | (apart <= FEW) | F.coalesce(left > 0.8 * F.col("before"), F.lit(False))
+        # Leaders help as long as each round takes away a fifth of what is left to compare. In the
+        # first round every n-gram has one: it joins most copies, whose rarer n-grams then need nothing.
+        last = F.lit(turn == ROUNDS) | F.lit(turn > 0) & (apart <= FEW) | F.coalesce(left > 0.8 * F.col("before"), F.lit(False))
         grams = opened.replace(grams.filter("parts > 1").select("gram", F.col("main.component").alias("main"), "leader", left.alias("left"), last.alias("last")))
         if grams.isEmpty():
             break
@@ -238,7 +253,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     with temporary(prefixes(docs, n, percent), "prefixes") as described:
         members = materialize(described.select("doc_id", "node", "size"), "set-sizes")
-        labels = link_components(described, docs, n, percent)
+        rows = shared_grams(described)
+        spreads = described.select("node", "spread", F.xxhash64("doc_id").alias("holder")).join(rows.select("node").distinct(), "node", "left_semi")
+        spreads = materialize(spreads.dropDuplicates(["node"]), "spreads")
+    labels = link_components(rows, spreads, docs, n, percent)
     firsts = members.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     named = firsts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
