@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.fingerprint import fingerprint, framed
+from lakeload.sources.scratch import materialize
+
+#: Hashes of repeated lines are broadcast up to this many; beyond, the lines are shuffled to them.
+BROADCAST_HASHES = 1_000_000
+#: Lines that one task counts, on average.
+TASK_LINES = 500_000
 
 
 def key_quality(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,9 +45,20 @@ def key_quality(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def repeated_lines(df: DataFrame, compare: Sequence[str], show: Sequence[str]) -> DataFrame:
     """Distinct lines (compared on ``compare``, NULL equal to NULL) occurring more
-    than once: the ``show`` columns and ``copies``."""
-    compare = list(compare)
-    grouped = df.groupBy(*[F.col(f"`{c}`") for c in compare]).agg(F.count("*").alias("copies"))
+    than once: the ``show`` columns and ``copies``.
+
+    Lines are counted by a hash first, and only those whose hash repeats are grouped on all
+    their values. Tasks grow in number with the lines, so that what one holds does not grow.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in compare]))
+    tasks = df.count() // TASK_LINES + 1
+    counted = hashed.select("_hash").repartition(tasks, "_hash").groupBy("_hash").agg(F.count("*").alias("n"))
+    repeated = materialize(counted.where("n > 1").select("_hash"), "repeated-hashes")
+    if repeated.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
+        found = hashed.join(F.broadcast(repeated), "_hash", "left_semi")
+    else:
+        found = hashed.repartition(tasks, "_hash").join(repeated.hint("shuffle_hash"), "_hash", "left_semi")
+    grouped = found.groupBy("_hash", *[F.col(f"`{c}`") for c in compare]).agg(F.count("*").alias("copies"))
     return grouped.where(F.col("copies") > 1).select(*[F.col(f"`{c}`") for c in show], "copies")
 
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from lakeload.operators import quality
 from lakeload.operators.quality import dangling_references
 from lakeload.operators.reconcile import CellReconciliation
 from lakeload.plans import owner_jobs
@@ -48,3 +49,15 @@ def test_change_sets_shuffle_narrow_columns_only(spark, sf_dir, job):
     inputs = re.findall(r"Exchange\s*\nInput \[\d+\]: \[(.*?)\]", plan)
     columns = {name.split("#")[0].strip() for found in inputs for name in found.split(",")}
     assert inputs and columns <= {"id", "_cv", "_sv", "_conflict", "min", "max"}
+
+
+@pytest.mark.parametrize("broadcast", [quality.BROADCAST_HASHES, 0])
+def test_only_lines_with_a_repeated_hash_are_grouped_whole(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(quality, "BROADCAST_HASHES", broadcast)
+    # A null leaves a hash as it is, so the first two lines share one.
+    rows = [("x", None, 1), (None, "x", 1), ("y", "z", 2), ("y", "z", 2), (None, None, 3), (None, None, 3), (None, None, 3)]
+    rows += [(f"line {k}", "once", k) for k in range(200)]
+    found = quality.repeated_lines(spark.createDataFrame(rows, "a string, `b.c` string, n int"), ["a", "b.c", "n"], ["a", "b.c"])
+    assert sorted(map(tuple, found.collect()), key=str) == [("y", "z", 2), (None, None, 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [_hash") < plan.index("Join LeftSemi") < plan.index("xxhash64")
