@@ -6,12 +6,31 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm import host_rules, jobs, line_dedup, packing, similarity_join
 from lakeload.sources.scratch import materialize
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Whole texts that Spark and Python hold at once per task, at most.
+BATCH_ROWS = 1000
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Passes rows to Python in small batches, for tables written in the block."""
+    before = spark.conf.get(BATCH_SETTING)
+    if not 0 < int(before) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
 
 def whole_row(docs: DataFrame) -> Column:
     """All columns as one, which keeps them apart from those that an operator adds."""
@@ -20,14 +39,17 @@ def whole_row(docs: DataFrame) -> Column:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = jobs.fitted_quality_model(spark, docs, sf_dir)
-    return docs.filter(model.score(F.col("text")) >= jobs.MIN_QUALITY)
+    with small_batches(spark):
+        model = jobs.fitted_quality_model(spark, docs, sf_dir)
+        return materialize(docs.filter(model.score(F.col("text")) >= jobs.MIN_QUALITY), "good-quality")
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose host does."""
     measured = docs.select(whole_row(docs), "source", host_rules.measures(F.col("text")).alias("measures"))
-    return host_rules.judge(measured, host_rules.host_rates(measured)).filter("kept").select("_row.*")
+    with small_batches(spark):
+        kept = host_rules.judge(measured, host_rules.host_rates(measured)).filter("kept")
+        return materialize(kept.select("_row.*"), "kept-by-rules")
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,10 +91,15 @@ STAGES = [
     ("packing", pack),
 ]
 
+#: Stages that return a written table.
+WRITTEN = (keep_good_quality, keep_by_rules)
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stage(spark, docs, sf_dir)
+        if stage not in WRITTEN:
+            docs = materialize(docs, name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, sf_dir)

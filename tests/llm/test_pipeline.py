@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on rows built here."""
 
+import pandas as pd
+
 import corpus_pipeline
+from lakeload.llm import host_rules
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -36,3 +39,18 @@ def test_quality_stage_and_packing(spark, tmp_path):
     packed = corpus_pipeline.pack(spark, docs, "").collect()
     assert sorted(r["doc_id"] for r in packed) == sorted(r[0] for r in good + bad)
     assert all(r["offset"] + r["n_tokens"] <= r["sequence_length"] for r in packed)
+
+
+def test_python_gets_whole_texts_in_small_batches(spark, monkeypatch):
+    measure, most = host_rules._measure, corpus_pipeline.BATCH_ROWS
+
+    def measure_few(texts: pd.Series) -> pd.DataFrame:
+        assert len(texts) <= most
+        return measure(texts)
+
+    monkeypatch.setattr(host_rules, "_measure", measure_few)
+    before = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    text = " ".join(f"word{k}" for k in range(40))
+    docs = spark.range(3 * most, numPartitions=1).selectExpr("id as doc_id", f"'{text}' as text", "'http://a' as source")
+    assert corpus_pipeline.keep_by_rules(spark, docs, "").count() == 3 * most
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == before
