@@ -4,9 +4,8 @@ Two documents link when the Jaccard similarity of their sets of n-grams reaches
 threshold. The join is exact. Every set is sorted by how common its n-grams are in
 the corpus, rarest first; two similar sets then share an n-gram in their first part,
 the prefix. Only prefixes are joined. Pairs are dropped early when the sizes differ
-too much, when too little of either set follows the shared n-gram, or when the sets
-are spread too differently over ranges of hashes. The rest is verified once per pair
-on the whole sets.
+too much, when too little of either set follows the shared n-gram, or when sketches of
+the sets differ too much. The rest is verified once per pair on the whole sets.
 
 Equal sets are one node from the start. Nodes that share an n-gram are first compared with
 a leader, round after round, as long as that joins many of them; nodes already in one
@@ -38,8 +37,8 @@ from lakeload.sources.scratch import materialize
 COUNT_BITS, MARK_BITS = 24, 24
 #: Counts from here on make no difference to the order of n-grams.
 MOST_COUNTED = 255
-#: Ranges of hashes for comparing how two sets are spread.
-RANGES = 32
+#: A set's sketch has 2 ** SKETCH_BITS bits.
+SKETCH_BITS = 10
 #: Leader rounds at most, and the nodes outside an n-gram's largest component that need none.
 ROUNDS, FEW = 8, 10
 #: Passes in which n-grams are grouped.
@@ -63,6 +62,15 @@ def set_hash(grams: np.ndarray) -> np.ndarray:
     return (ngram_hashes(np.array([len(grams), grams.sum(dtype=np.uint64), np.bitwise_xor.reduce(grams)], np.uint64), 3)).view(np.int64)[0]
 
 
+def set_sketch(grams: np.ndarray) -> np.ndarray:
+    """For every range of hashes, whether the set has an odd number there, as bits of long numbers.
+
+    Two sketches differ in at most as many bits as there are n-grams in only one of the sets.
+    """
+    counts = np.bincount((grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=1 << SKETCH_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def _count_table(docs: DataFrame, n: int) -> np.ndarray:
     """How often n-grams occur in the corpus, by the first bits of their hash."""
 
@@ -92,24 +100,24 @@ def _joined(arrays: Iterator[np.ndarray], size: int = 1 << 20) -> Iterator[np.nd
 
 
 def prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id``, ``node`` (hash of the set), ``size``, how the set is spread over ranges of
-    hashes, and its rarest n-grams, by rarity."""
+    """``doc_id``, ``node`` (hash of the set), ``size``, ``sketch`` and the set's rarest n-grams,
+    by rarity."""
     counts = _count_table(docs, n)
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
-            nodes, sizes, spreads, firsts = [], [], [], []
+            nodes, sizes, sketches, firsts = [], [], [], []
             for grams in gram_sets(frame["text"], n):
                 size = len(grams)
                 needed = (percent * size + 99) // 100
                 order = np.argsort(counts[(grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], kind="stable")
                 nodes.append(set_hash(grams) if size else 0)
                 sizes.append(size)
-                spreads.append(np.bincount((grams >> np.uint64(59)).astype(np.int64), minlength=RANGES))
+                sketches.append(set_sketch(grams))
                 firsts.append(grams[order[: size - needed + 1]].view(np.int64))
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "node": nodes, "size": sizes, "spread": spreads, "prefix": firsts})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "node": nodes, "size": sizes, "sketch": sketches, "prefix": firsts})
 
-    return docs.mapInPandas(describe, f"doc_id {dict(docs.dtypes)['doc_id']}, node long, size int, spread array<int>, prefix array<long>")
+    return docs.mapInPandas(describe, f"doc_id {dict(docs.dtypes)['doc_id']}, node long, size int, sketch array<long>, prefix array<long>")
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
@@ -155,25 +163,23 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough.
 
-    Sets are made only for pairs that may be: what two sets share in each range of hashes
-    is at most the smaller of their counts there.
+    Sets are made only for pairs that may be: at least as many n-grams as bits of the
+    sketches differ are in one set only, and half of the rest at most is shared.
     """
 
-    def sides(left: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    def sides(left: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
         for side in ("a", "b"):
-            left = left.join(table.select(F.col("node").alias(side), F.col(column).alias(f"{side}_{column}")), side)
+            left = left.join(table.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
         return left
 
-    def total(counts: Column | str) -> Column:
-        return F.aggregate(counts, F.lit(0), lambda s, x: s + x)
-
-    most = total(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)))
-    near = sides(pairs, spreads, "spread").filter(_similar(most, total("a_spread"), total("b_spread"), percent))
+    differing = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    sizes = (F.col("a_size"), F.col("b_size"))
+    near = sides(pairs, sketches, "size", "sketch").filter(_similar((sizes[0] + sizes[1] - differing) / 2, *sizes, percent))
     near = materialize(near.select("a", "b"), "near-pairs")
-    nodes = spreads.select("node", "holder").join(near.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
+    nodes = sketches.select("node", "holder").join(near.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
     overlap = F.size(F.array_intersect("a_grams", "b_grams"))
     with temporary(whole_sets(docs, nodes, n), "gram-sets") as sets:
         similar = sides(near, sets, "grams").filter(_similar(overlap, F.size("a_grams"), F.size("b_grams"), percent))
@@ -207,7 +213,7 @@ def shared_grams(members: DataFrame) -> DataFrame:
     return found
 
 
-def link_components(rows: DataFrame, spreads: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def link_components(rows: DataFrame, sketches: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for every node of ``rows``, the shared prefix n-grams."""
     shared, labelled, opened, compared = map(Versions, ("open-rows", "node-labels", "open-grams", "pairs"))
     rows = rows.withColumn("before", F.lit(None).cast("long"))
@@ -238,7 +244,7 @@ def link_components(rows: DataFrame, spreads: DataFrame, docs: DataFrame, n: int
         chosen = rest.filter(F.when(F.col("last"), F.col("component") != F.col("main")).otherwise(F.col("node") == F.col("leader")))
         pairs = compared.replace(_candidates(chosen, rest, percent))
         if not pairs.isEmpty():
-            labels = labelled.replace(_relabel(labels, _verified(pairs, spreads, docs, n, percent)))
+            labels = labelled.replace(_relabel(labels, _verified(pairs, sketches, docs, n, percent)))
         rows = shared.replace(rows.drop("before").join(grams.filter("not last").select("gram", F.col("left").alias("before")), "gram"))
     return labels
 
@@ -254,9 +260,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     with temporary(prefixes(docs, n, percent), "prefixes") as described:
         members = materialize(described.select("doc_id", "node", "size"), "set-sizes")
         rows = shared_grams(described)
-        spreads = described.select("node", "spread", F.xxhash64("doc_id").alias("holder")).join(rows.select("node").distinct(), "node", "left_semi")
-        spreads = materialize(spreads.dropDuplicates(["node"]), "spreads")
-    labels = link_components(rows, spreads, docs, n, percent)
+        sketches = described.select("node", "size", "sketch", F.xxhash64("doc_id").alias("holder")).join(rows.select("node").distinct(), "node", "left_semi")
+        sketches = materialize(sketches.dropDuplicates(["node"]), "sketches")
+    labels = link_components(rows, sketches, docs, n, percent)
     firsts = members.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     named = firsts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))

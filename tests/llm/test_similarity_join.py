@@ -1,6 +1,8 @@
 import random
 
-from lakeload.llm.similarity_join import similar_groups
+import numpy as np
+
+from lakeload.llm.similarity_join import set_sketch, similar_groups
 
 
 def shingles(text):
@@ -65,3 +67,11 @@ def test_a_large_group_of_near_copies_among_small_ones(spark):
         other = rng.choices(words, k=60)
         rows += [(len(rows), " ".join(other)), (len(rows) + 1, " ".join(other[:-2]))]
     check(spark, rows)
+
+
+def test_sketches_differ_in_nearly_as_many_bits_as_sets_in_ngrams():
+    rng = np.random.default_rng(3)
+    for size in (0, 10, 150, 5000):
+        shared, a, b = (rng.integers(0, 1 << 64, n, np.uint64) for n in (size, 25, 25))
+        one, other = (set_sketch(np.concatenate([shared, own])).view(np.uint64) for own in (a, b))
+        assert 40 <= np.bitwise_count(one ^ other).sum() <= 50
