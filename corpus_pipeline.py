@@ -6,31 +6,15 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm import host_rules, jobs, line_dedup, packing, similarity_join
+from lakeload.llm.tables import BATCH_ROWS as BATCH_ROWS
+from lakeload.llm.tables import BATCH_SETTING as BATCH_SETTING
+from lakeload.llm.tables import small_batches
 from lakeload.sources.scratch import materialize
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
-#: Whole texts that Spark and Python hold at once per task, at most.
-BATCH_ROWS = 1000
-
-
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Passes rows to Python in small batches, for tables written in the block."""
-    before = spark.conf.get(BATCH_SETTING)
-    if not 0 < int(before) <= BATCH_ROWS:
-        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
-    try:
-        yield
-    finally:
-        spark.conf.set(BATCH_SETTING, before)
-
 
 def whole_row(docs: DataFrame) -> Column:
     """All columns as one, which keeps them apart from those that an operator adds."""

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.tables import Versions, summed_table, temporary
+from lakeload.llm.tables import Versions, small_batches, summed_table, temporary
 from lakeload.llm.words import blocks, ngram_hashes, slices, word_hashes
 from lakeload.operators.components import connected_components
 from lakeload.sources.scratch import materialize
@@ -43,11 +43,13 @@ SKETCH_BITS = 10
 ROUNDS, FEW = 8, 10
 #: Passes in which n-grams are grouped.
 PASSES = 4
+#: Characters hashed in one go, or one longer text.
+BLOCK_CHARS = 1 << 18
 
 
 def gram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
-    for block in blocks(texts):
+    for block in blocks(texts, BLOCK_CHARS):
         hashes, begin = word_hashes(block, lower=True)
         grams = ngram_hashes(hashes, n)
         for start, stop in zip(begin, begin[1:]):
@@ -78,15 +80,15 @@ def _count_table(docs: DataFrame, n: int) -> np.ndarray:
         table = None
         for frame in frames:
             for grams in _joined(gram_sets(frame["text"], n)):
-                table = np.zeros(1 << COUNT_BITS, np.int32) if table is None else table
+                table = np.zeros(1 << COUNT_BITS, np.uint8) if table is None else table
                 cells, counts = np.unique((grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64), return_counts=True)
-                table[cells] += counts.astype(np.int32)
+                table[cells] = np.minimum(table[cells] + counts, MOST_COUNTED)
         return table
 
     return summed_table(docs, tabulate, 1 << COUNT_BITS, most=MOST_COUNTED)
 
 
-def _joined(arrays: Iterator[np.ndarray], size: int = 1 << 20) -> Iterator[np.ndarray]:
+def _joined(arrays: Iterator[np.ndarray], size: int = 1 << 18) -> Iterator[np.ndarray]:
     """The arrays end to end, in pieces of about ``size`` values."""
     held, count = [], 0
     for array in arrays:
@@ -257,12 +259,13 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     is sought; a group with null ids only has none.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    with temporary(prefixes(docs, n, percent), "prefixes") as described:
-        members = materialize(described.select("doc_id", "node", "size"), "set-sizes")
-        rows = shared_grams(described)
-        sketches = described.select("node", "size", "sketch", F.xxhash64("doc_id").alias("holder")).join(rows.select("node").distinct(), "node", "left_semi")
-        sketches = materialize(sketches.dropDuplicates(["node"]), "sketches")
-    labels = link_components(rows, sketches, docs, n, percent)
+    with small_batches(docs.sparkSession):
+        with temporary(prefixes(docs, n, percent), "prefixes") as described:
+            members = materialize(described.select("doc_id", "node", "size"), "set-sizes")
+            rows = shared_grams(described)
+            sketches = described.select("node", "size", "sketch", F.xxhash64("doc_id").alias("holder")).join(rows.select("node").distinct(), "node", "left_semi")
+            sketches = materialize(sketches.dropDuplicates(["node"]), "sketches")
+        labels = link_components(rows, sketches, docs, n, percent)
     firsts = members.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     named = firsts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))

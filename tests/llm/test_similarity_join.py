@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 
+from lakeload.llm import similarity_join
 from lakeload.llm.similarity_join import set_sketch, similar_groups
+from lakeload.llm.tables import BATCH_ROWS, BATCH_SETTING
 
 
 def shingles(text):
@@ -75,3 +77,17 @@ def test_sketches_differ_in_nearly_as_many_bits_as_sets_in_ngrams():
         shared, a, b = (rng.integers(0, 1 << 64, n, np.uint64) for n in (size, 25, 25))
         one, other = (set_sketch(np.concatenate([shared, own])).view(np.uint64) for own in (a, b))
         assert 40 <= np.bitwise_count(one ^ other).sum() <= 50
+
+
+def test_python_gets_whole_texts_in_small_batches(spark, monkeypatch):
+    gram_sets, most = similarity_join.gram_sets, BATCH_ROWS
+
+    def few_sets(texts, n):
+        assert len(texts) <= most
+        return gram_sets(texts, n)
+
+    monkeypatch.setattr(similarity_join, "gram_sets", few_sets)
+    before = spark.conf.get(BATCH_SETTING)
+    docs = spark.range(3 * most, numPartitions=1).selectExpr("id as doc_id", "concat('text number ', id) as text")
+    assert similar_groups(docs).count() == 3 * most
+    assert spark.conf.get(BATCH_SETTING) == before
