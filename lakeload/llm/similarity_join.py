@@ -10,9 +10,12 @@ the sets differ too much. The rest is verified once per pair on the whole sets.
 Equal sets are one node from the start. Nodes that share an n-gram are first compared with
 a leader, round after round, as long as that joins many of them; nodes already in one
 component are never compared again. Each n-gram is finished on its own once few of its nodes are
-left apart or leaders no longer help. So a group of thousands of near copies costs
-about as many comparisons as it has members, whatever else the corpus holds. In the end, every pair of nodes from different components that share a
-prefix n-gram has been ruled out or compared.
+left apart or leaders no longer help. Nodes that then stay apart from a large component, as
+among copies about as similar as the threshold asks, are not compared with all of it, but
+with those nodes that differ from its common n-grams in the same way (see ``around_centers``).
+So a group of thousands of near copies costs about as many comparisons as it has members,
+whatever else the corpus holds. In the end, every pair of nodes from different components that
+share a prefix n-gram has been ruled out or compared.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. A document
 with fewer words than n has its whole sequence as one n-gram; one without words links
@@ -22,6 +25,7 @@ with nothing. N-grams and sets are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -152,12 +156,18 @@ def _similar(overlap: Column, a: Column, b: Column, percent: int) -> Column:
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes of different components that share a prefix n-gram and pass the
-    filters on length and position."""
-    a = left.select("gram", *[F.col(c).alias(f"a_{c}") for c in ("node", "size", "place", "component")])
-    b = right.select("gram", *[F.col(c).alias(f"b_{c}") for c in ("node", "size", "place", "component")])
+    filters on size and position.
+
+    ``place`` is the n-gram's in a list of ``length``: the whole set, or its differences
+    from a set that is the same for both nodes.
+    """
+    a = left.select("gram", *[F.col(c).alias(f"a_{c}") for c in ("node", "size", "length", "place", "component")])
+    b = right.select("gram", *[F.col(c).alias(f"b_{c}") for c in ("node", "size", "length", "place", "component")])
     sizes = (F.col("a_size"), F.col("b_size"))
-    rest = 1 + F.least(F.col("a_size") - F.col("a_place") - 1, F.col("b_size") - F.col("b_place") - 1)
-    near = (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & _similar(rest, *sizes, percent)
+    # The lists share no more than this if the n-gram is the first that they share.
+    rest = F.least(F.col("a_length") - F.col("a_place"), F.col("b_length") - F.col("b_place"))
+    differing = F.col("a_length") + F.col("b_length") - 2 * rest
+    near = (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing * (100 + percent) <= (100 - percent) * (sizes[0] + sizes[1]))
     return (
         a.join(b, (a["gram"] == b["gram"]) & (F.col("a_component") != F.col("b_component")) & near)
         .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
@@ -215,10 +225,51 @@ def shared_grams(members: DataFrame) -> DataFrame:
     return found
 
 
+def around_centers(crowd: DataFrame, sketches: DataFrame, docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Certain links between nodes that share an n-gram with the component ``main``, and the
+    other pairs of them that may be similar.
+
+    A component's center is the set of n-grams that most of its nodes have. Two nodes differ
+    in what sets either of them apart from the center, less twice what does so for both. Nodes
+    close enough to it are similar to the closest one for certain. Any other node must share
+    differences with every node that it is similar to, so only such nodes meet. Of the lists
+    of differences again only the first part is needed.
+    """
+    members = crowd.select("main", "node", "component").distinct()
+    nodes = sketches.select("node", "holder").join(members.select("node").distinct(), "node", "left_semi")
+    with temporary(whole_sets(docs, nodes, n), "gram-sets") as sets:
+        inside = members.filter("component = main")
+        common = inside.join(sets, "node").select("main", F.explode("grams").alias("gram")).groupBy("main", "gram").count()
+        common = common.join(inside.groupBy("main").agg(F.count("*").alias("nodes")), "main").filter("2 * count > nodes")
+        centers = common.groupBy("main").agg(F.sort_array(F.collect_list(F.struct("count", "gram")), asc=False)["gram"].alias("center"))
+        centers = materialize(centers, "centers")
+        # Rare differences come first: what the center lacks, then what fewest nodes lack.
+        center = F.coalesce("center", F.array().cast("array<long>"))
+        differences = F.concat(F.array_except("grams", center), F.array_except(center, "grams"))
+        apart = members.join(sets, "node").join(centers, "main", "left")
+        apart = materialize(apart.select("main", "node", "component", F.size("grams").alias("size"), differences.alias("differences")), "differences")
+
+    # Two nodes are similar when their slacks and ``each`` of their shared differences add up to 0 or more.
+    each = 2 * (100 + percent)
+    apart = apart.withColumn("length", F.size("differences"))
+    apart = apart.withColumn("slack", (100 - percent) * F.col("size") - (100 + percent) * F.col("length"))
+    apart = apart.join(apart.groupBy("main").agg(F.max(F.struct("slack", "node", "component")).alias("closest")), "main")
+    most, certain, among = F.col("closest.slack"), F.col("slack") + F.col("closest.slack") >= 0, F.col("component") == F.col("closest.component")
+    links = apart.filter(certain & ~among).select(F.col("closest.node").alias("a"), F.col("node").alias("b"))
+
+    # Nodes in the closest one's component are only compared with those that are not.
+    shared = F.when(certain | among, F.floor((most - F.col("slack")) / each) + 1).otherwise(F.ceil((-F.col("slack") - most) / each))
+    first = F.slice("differences", F.lit(1), F.greatest(F.lit(0), F.col("length") - shared + 1).cast("int"))
+    component = F.when(certain, F.col("closest.component")).otherwise(F.col("component")).alias("component")
+    rows = apart.select("main", "node", component, F.col("closest.component").alias("joined"), "size", "length", F.posexplode(first).alias("place", "difference"))
+    rows = rows.withColumn("gram", F.xxhash64("main", "difference"))
+    return links, _candidates(rows.filter("component <> joined"), rows, percent)
+
+
 def link_components(rows: DataFrame, sketches: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for every node of ``rows``, the shared prefix n-grams."""
     shared, labelled, opened, compared = map(Versions, ("open-rows", "node-labels", "open-grams", "pairs"))
-    rows = rows.withColumn("before", F.lit(None).cast("long"))
+    rows = rows.withColumn("length", F.col("size")).withColumn("before", F.lit(None).cast("long"))
     labels = labelled.replace(rows.select("node").distinct().withColumn("component", F.col("node")))
     for turn in range(ROUNDS + 1):
         placed = rows.join(labels, "node")
@@ -237,17 +288,29 @@ def link_components(rows: DataFrame, sketches: DataFrame, docs: DataFrame, n: in
         left = apart * F.col("n")
         # Leaders help as long as each round takes away a fifth of what is left to compare. In the
         # first round every n-gram has one: it joins most copies, whose rarer n-grams then need nothing.
-        last = F.lit(turn == ROUNDS) | F.lit(turn > 0) & (apart <= FEW) | F.coalesce(left > 0.8 * F.col("before"), F.lit(False))
-        grams = opened.replace(grams.filter("parts > 1").select("gram", F.col("main.component").alias("main"), "leader", left.alias("left"), last.alias("last")))
+        few = F.lit(turn > 0) & (apart <= FEW)
+        stuck = F.coalesce(left > 0.8 * F.col("before"), F.lit(False)) | F.lit(turn == ROUNDS)
+        # Around a large component, nodes are compared by their differences from its center.
+        way = F.when(few, "all").when(stuck & (5 * F.col("main.n") >= F.col("n")), "center").when(stuck, "all").otherwise("leader")
+        grams = grams.filter("parts > 1").select("gram", F.col("main.component").alias("main"), "leader", left.alias("left"), way.alias("way"))
+        grams = opened.replace(grams)
         if grams.isEmpty():
             break
         rest = placed.drop("before").join(grams, "gram")
         # In the end, any two components meet through a node outside the n-gram's largest one.
-        chosen = rest.filter(F.when(F.col("last"), F.col("component") != F.col("main")).otherwise(F.col("node") == F.col("leader")))
-        pairs = compared.replace(_candidates(chosen, rest, percent))
+        outside = (F.col("way") == "all") & (F.col("component") != F.col("main"))
+        pairs = _candidates(rest.filter(F.when(F.col("way") == "leader", F.col("node") == F.col("leader")).otherwise(outside)), rest, percent)
+        links = []
+        if not grams.filter("way = 'center'").isEmpty():
+            certain, others = around_centers(rest.filter("way = 'center'"), sketches, docs, n, percent)
+            links.append(certain)
+            pairs = pairs.union(others).distinct()
+        pairs = compared.replace(pairs)
         if not pairs.isEmpty():
-            labels = labelled.replace(_relabel(labels, _verified(pairs, sketches, docs, n, percent)))
-        rows = shared.replace(rows.drop("before").join(grams.filter("not last").select("gram", F.col("left").alias("before")), "gram"))
+            links.append(_verified(pairs, sketches, docs, n, percent))
+        if links:
+            labels = labelled.replace(_relabel(labels, reduce(DataFrame.union, links)))
+        rows = shared.replace(rows.drop("before").join(grams.filter("way = 'leader'").select("gram", F.col("left").alias("before")), "gram"))
     return labels
 
 

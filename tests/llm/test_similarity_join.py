@@ -71,6 +71,46 @@ def test_a_large_group_of_near_copies_among_small_ones(spark):
     check(spark, rows)
 
 
+def test_copies_about_as_similar_as_asked_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    words = [f"w{k}" for k in range(100000)]
+    base = rng.choices(words, k=120)
+    rows = []
+    for _ in range(600):
+        copy = list(base)
+        for _ in range(rng.choice((1, 2, 2, 3, 4, 5))):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        rows.append((len(rows), " ".join(copy)))
+    verified, compared = similarity_join._verified, []
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(similarity_join, "_verified", counted)
+    check(spark, rows)
+    assert sum(compared) < 10 * len(rows)
+
+
+def test_differences_from_a_center_leave_no_link_out(spark, monkeypatch):
+    # After one leader, every n-gram with a large component is compared by its center.
+    monkeypatch.setattr(similarity_join, "FEW", -1)
+    monkeypatch.setattr(similarity_join, "ROUNDS", 1)
+    rng = random.Random(6)
+    words = [f"w{k}" for k in range(300)]
+    rows = []
+    for _ in range(12):
+        base = rng.choices(words, k=rng.randrange(8, 90))
+        for _ in range(15):
+            copy = list(base)
+            for _ in range(rng.randrange(0, 6)):
+                place = rng.randrange(len(copy))
+                copy[place : place + rng.randrange(0, 3)] = rng.choices(words[:20], k=rng.randrange(1, 3))
+            base = copy if rng.random() < 0.3 else base
+            rows.append((len(rows), " ".join(copy)))
+    check(spark, rows)
+
+
 def test_sketches_differ_in_nearly_as_many_bits_as_sets_in_ngrams():
     rng = np.random.default_rng(3)
     for size in (0, 10, 150, 5000):
